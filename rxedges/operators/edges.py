@@ -213,3 +213,15 @@ def renormalize(edges: DataFrame, equivalents: DataFrame) -> DataFrame:
     return edges.join(drug_eq, "drug_id", "left").join(disease_eq, "disease_id", "left").select(
         *edges.columns, "new_drug_id", "new_drug_label", "new_disease_id", "new_disease_label"
     )
+
+
+def override_conflicts(overrides: DataFrame) -> DataFrame:
+    """Names of one source mapped two or more times, with the winning (latest) mapping."""
+    return overrides.groupBy("source", "name").agg(
+        F.count(F.lit(1)).alias("mappings"),
+        F.size(F.collect_set(F.struct("curie"))).cast("bigint").alias("distinct_ids"),
+        F.max_by(F.struct("curie", "curie_label"), "row_no").alias("w"),
+    ).where(F.col("mappings") >= 2).select(
+        "source", "name", "mappings", "distinct_ids",
+        F.col("w.curie").alias("winner_curie"), F.col("w.curie_label").alias("winner_label"),
+    )

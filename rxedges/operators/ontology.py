@@ -66,6 +66,15 @@ def dangling_edges(h: DataFrame, nodes: DataFrame) -> DataFrame:
     return ends.join(known, "id", "left_anti").groupBy("id", "role").agg(F.count(F.lit(1)).alias("edges"))
 
 
+# Largest hierarchy (edge rows) joined by broadcast; above it the walk shuffles.
+BROADCAST_EDGE_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def reach(starts: DataFrame, h: DataFrame, expandable: DataFrame | None = None,
           include_start: bool = False) -> DataFrame:
     """Breadth-first closure: (src, node, depth) for every node reachable from src.
@@ -75,19 +84,28 @@ def reach(starts: DataFrame, h: DataFrame, expandable: DataFrame | None = None,
     always when ``expandable`` is None; unexpanded nodes are still emitted.
     depth is the least number of steps. With ``include_start`` the start
     itself is emitted at depth 0 and never re-emitted.
+
+    The hierarchy is reference data; when its size check passes it is
+    broadcast, so a round shuffles only the new frontier. Each round is one
+    reliable checkpoint, and the visited set is the union of all rounds.
     """
     edges = h.select(F.col("parent").alias("node"), "child")
+    gate = expandable.select("node").distinct() if expandable is not None else None
+    if gate is not None:
+        edges = edges.join(gate, "node", "left_semi")
+    edges = edges.checkpoint()
+    if fits_broadcast(edges, BROADCAST_EDGE_ROWS):
+        edges = F.broadcast(edges)
     starts = starts.select("src", "node").distinct()
     levels: list[DataFrame] = []
     if include_start:
         levels.append(starts.withColumn("depth", F.lit(0)).checkpoint())
     frontier = starts
     for depth in range(1, MAX_ROUNDS + 1):
-        if expandable is not None:
-            frontier = frontier.join(expandable.select("node"), "node", "left_semi")
         step = frontier.join(edges, "node").select("src", F.col("child").alias("node")).distinct()
-        for seen in levels:
-            step = step.join(seen.select("src", "node"), ["src", "node"], "left_anti")
+        if levels:
+            visited = reduce(DataFrame.unionByName, [lv.select("src", "node") for lv in levels])
+            step = step.join(visited, ["src", "node"], "left_anti")
         new = step.withColumn("depth", F.lit(depth)).checkpoint()
         if new.isEmpty():
             break

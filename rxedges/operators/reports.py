@@ -11,6 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxedges.functions.text import tokens
+from rxedges.sources.label_archives import is_junk
+
 PAIR = ["drug_id", "disease_id"]
 
 
@@ -219,3 +222,59 @@ def evaluation_sample(indications: DataFrame, n: int = 100, seed: int = 17) -> D
 def status_counts(stage: str, df: DataFrame, status) -> DataFrame:
     """(stage, status, rows) for one stage of a job."""
     return df.groupBy(F.lit(stage).alias("stage"), status.alias("status")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def ontology_sufficiency(indications: DataFrame) -> DataFrame:
+    """Whether the linked disease label keeps every token of the disease name."""
+    missing = F.array_sort(F.array_except(tokens("disease_name"), tokens("disease_label")))
+    known = F.col("disease_label").isNotNull()
+    return indications.select(
+        *PAIR, "disease_name", "disease_label",
+        F.when(known, F.size(missing) == 0).alias("sufficient"),
+        F.when(known, missing).alias("missing_tokens"),
+    )
+
+
+def stage_yield(label_files: DataFrame, parsed: DataFrame, labels: DataFrame, passages: DataFrame,
+                current: DataFrame, links: DataFrame) -> DataFrame:
+    """(stage, status, rows) for archives, sections, replies and links."""
+    archive = label_files.select("path").join(parsed.select("path", "status"), "path", "left").select(
+        F.when(is_junk("path"), F.lit("skipped")).otherwise(F.col("status")).alias("status"))
+
+    def found(c: str):
+        return F.when(F.col(c).isNotNull() & (F.col(c) != ""), "found").otherwise("missing")
+
+    task = F.when(F.col("polarity") == "indication", "indication_list").otherwise("contraindication_list")
+    replied = passages.select("source", F.col("passage_key").alias("subject"), task.alias("task")).join(
+        current.select("task", "source", "subject", F.lit(True).alias("has")), ["task", "source", "subject"], "left")
+    parts = [
+        status_counts("archive", archive, F.col("status")),
+        status_counts("indication_section", labels, found("indications_text")),
+        status_counts("contraindication_section", labels, found("contraindications_text")),
+        status_counts("reply", replied, F.when(F.col("has"), "replied").otherwise("pending")),
+        status_counts("link_disease", links.where(F.col("concept_type") == "disease"), F.col("status")),
+        status_counts("link_drug", links.where(F.col("concept_type") == "drug"), F.col("status")),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def headline_counts(ind_downfilled: DataFrame, con_downfilled: DataFrame, signed: DataFrame,
+                    uncovered: DataFrame, novel: DataFrame, overlap: DataFrame) -> DataFrame:
+    """The ten headline metrics of the publishing stage as (metric, value)."""
+    def count(name: str, df: DataFrame, cond=None) -> DataFrame:
+        agg = F.count(F.lit(1)) if cond is None else F.count_if(cond)
+        return df.agg(agg.alias("value")).select(F.lit(name).alias("metric"), F.col("value").cast("bigint"))
+
+    parts = [
+        count("indications_asserted", ind_downfilled, ~F.col("inferred")),
+        count("indications_inferred", ind_downfilled, F.col("inferred")),
+        count("contraindications_asserted", con_downfilled, ~F.col("inferred")),
+        count("contraindications_inferred", con_downfilled, F.col("inferred")),
+        count("signed_edges", signed),
+        count("uncovered_target_diseases", uncovered),
+        count("novel_pairs", novel),
+        count("drugs_ours_only", overlap, F.col("region") == "ours_only"),
+        count("drugs_list_only", overlap, F.col("region") == "list_only"),
+        count("drugs_both", overlap, F.col("region") == "both"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
