@@ -88,25 +88,18 @@ def candidate_concepts(names: DataFrame, synonyms: DataFrame, concept_type: str
     The per-name top-k is a window limit that Spark applies before its
     shuffle as well as after it.
     """
-    n = names.select("name", normal_form("name").alias("nnf"), distinct_tokens("name").alias("nt"))
-    n = n.where(F.col("nnf") != "").distinct()
-    n_tok = n.select("name", "nnf", F.size("nt").alias("nsize"), F.explode("nt").alias("tok"))
+    n = names.select("name", distinct_tokens("name").alias("nt")).where(F.size("nt") > 0).distinct()
+    n_tok = n.select("name", F.size("nt").alias("nsize"), F.explode("nt").alias("tok"))
 
     forms = synonym_forms(synonyms.where(F.col("concept_type") == concept_type))
-    s = forms.select("nf").distinct().select(
-        F.col("nf").alias("snf"), F.array_distinct(F.split("nf", " ")).alias("st")
-    )
+    s = forms.select(F.col("nf").alias("snf")).distinct().select("snf", F.array_distinct(F.split("snf", " ")).alias("st"))
     s_tok = s.select("snf", F.size("st").alias("ssize"), F.explode("st").alias("tok"))
 
-    shared = n_tok.join(s_tok, "tok").groupBy("name", "snf").agg(
-        F.count(F.lit(1)).alias("inter"), F.first("nnf").alias("nnf"),
-        F.first("nsize").alias("nsize"), F.first("ssize").alias("ssize"),
-    )
+    # Equal normal forms have equal token sets, so their Jaccard index is already 1.0.
+    shared = n_tok.join(s_tok, "tok").groupBy("name", "nsize", "snf", "ssize").agg(F.count(F.lit(1)).alias("inter"))
     scored = shared.select(
         "name", "snf",
-        F.when(F.col("nnf") == F.col("snf"), F.lit(1.0)).otherwise(
-            F.col("inter").cast("double") / (F.col("nsize") + F.col("ssize") - F.col("inter")).cast("double")
-        ).alias("score"),
+        (F.col("inter") / (F.col("nsize") + F.col("ssize") - F.col("inter"))).cast("double").alias("score"),
     )
     by_curie = (
         scored.join(forms.select(F.col("nf").alias("snf"), "curie").distinct(), "snf")

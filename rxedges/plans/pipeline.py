@@ -45,8 +45,8 @@ class Pipeline:
 
     @cached_property
     def labels(self) -> DataFrame:
-        """The written label table: one row per readable label."""
-        return self.ws.stage("labels", lambda: LA.label_rows(self.parsed_labels))
+        """One row per readable label, a projection of the written decoded table."""
+        return LA.label_rows(self.parsed_labels)
 
     @cached_property
     def label_quarantine(self) -> DataFrame:

@@ -7,10 +7,13 @@ job's result as a lazy DataFrame over written or derived tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxedges.operators import edges as E
+from rxedges.operators import enrich as EN
 from rxedges.operators import intake as I
 from rxedges.operators import labels as LB
 from rxedges.operators import linking as LK
@@ -46,7 +49,7 @@ def label_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per readable label: ids, ingredient set and three section texts."""
     p = _p(spark, data_dir)
     p.label_quarantine
-    return p.labels
+    return p.ws.stage("labels", lambda: p.labels)
 
 
 def label_sections(spark: SparkSession, data_dir: str, codes=LA.DEFAULT_CODES) -> DataFrame:
@@ -538,3 +541,144 @@ def reply_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
     SR.run_reply_stream(spark, data_dir, out, ws.path("current_reply_stream_checkpoint"),
                         name_glob="model_replies.parquet")
     return SR.current_reply_table(spark, out)
+
+
+# ---- model-backed enrichment ---------------------------------------------------------------
+
+OFFLINE_MODEL = "offline-rules"
+
+
+def _pending_inputs(p: Pipeline, tasks: tuple[str, ...]) -> DataFrame:
+    """Pending requests of the given tasks with their input text (passage text or drug name)."""
+    pending = R.pending_requests(p.passages, p.tables.model_replies).where(F.col("task").isin(*tasks))
+    texts = p.passages.select(
+        F.when(F.col("polarity") == I.INDICATION, "indication_list").otherwise("contraindication_list").alias("task"),
+        "source", F.col("passage_key").alias("subject"), "text")
+    rows = pending.join(texts, ["task", "source", "subject"], "left")
+    return rows.withColumn("input_text", F.when(F.col("task").isin(*R.TAG_TASKS), F.col("drug_name"))
+                           .otherwise(F.col("text")))
+
+
+def model_requests(spark: SparkSession, data_dir: str, model: str = OFFLINE_MODEL,
+                   instructions: dict[str, str] | None = None) -> DataFrame:
+    """One rendered request per pending passage or name, with a stable request key."""
+    p = _p(spark, data_dir)
+    rows = _pending_inputs(p, tuple(R.LIST_TASKS) + R.TAG_TASKS)
+    req = EN.render_requests(rows, F.col("task"), "input_text", model, instructions)
+    return req.select("task", "source", "subject", "model", "request_text", "request_key")
+
+
+def _backend(p: Pipeline, backend):
+    return backend if backend is not None else EN.OfflineBackend(p.tables.concept_synonyms)
+
+
+def model_list_extraction(spark: SparkSession, data_dir: str, backend=None, model: str = OFFLINE_MODEL) -> DataFrame:
+    """Disease lists for every pending passage from the text model; successful replies stored once."""
+    p = _p(spark, data_dir)
+    req = EN.render_requests(_pending_inputs(p, tuple(R.LIST_TASKS)), F.col("task"), "input_text", model)
+    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    return out.select("task", "source", "subject", "drug_name", "request_key", "reply")
+
+
+def model_entity_tags(spark: SparkSession, data_dir: str, backend=None, model: str = OFFLINE_MODEL) -> DataFrame:
+    """Allergen and diagnostic-agent verdicts for every pending ingredient set."""
+    p = _p(spark, data_dir)
+    req = EN.render_requests(_pending_inputs(p, R.TAG_TASKS), F.col("task"), "input_text", model)
+    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    return out.select("task", "subject", "request_key", "reply", R.parse_tag("reply").alias("verdict"))
+
+
+def model_context_extraction(spark: SparkSession, data_dir: str, backend=None,
+                             model: str = OFFLINE_MODEL) -> DataFrame:
+    """Hyper-relational JSON context per FDA indication passage lacking a current context reply."""
+    p = _p(spark, data_dir)
+    fda = p.passages.where((F.col("source") == "FDA") & (F.col("polarity") == I.INDICATION)).select(
+        "source", F.col("passage_key").alias("subject"), "drug_name", "text")
+    done = p.current_replies.where(F.col("task") == "indication_context").select("source", "subject")
+    rows = fda.join(done, ["source", "subject"], "left_anti")
+    req = EN.render_requests(rows, "indication_context", "text", model)
+    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    return R.indication_context(out.select("task", "subject", "reply"))
+
+
+def _verification(p: Pipeline, backend, model: str) -> DataFrame:
+    ok = p.links.where(F.col("status") == LK.OK)
+    req = EN.render_requests(ok, "link_verification", F.concat_ws("\t", "name", "hit_label"), model)
+    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    return out.select("concept_type", "name", "hit_id", "hit_label", "canonical_id", "canonical_label",
+                      "reply", F.coalesce(R.parse_tag("reply"), F.lit(False)).alias("verified"))
+
+
+def model_link_verification(spark: SparkSession, data_dir: str, backend=None,
+                            model: str = OFFLINE_MODEL) -> DataFrame:
+    """Whether each mention and its first-hit label name the same concept, per the model."""
+    return _verification(_p(spark, data_dir), backend, model)
+
+
+def model_rerank_links(spark: SparkSession, data_dir: str, backend=None, model: str = OFFLINE_MODEL,
+                       audit: bool = False, k: int = 30) -> DataFrame:
+    """Unverified links re-chosen by the model among k candidates; NONE and unknown ids dropped.
+
+    With ``audit`` every link is kept with its candidate ids and labels and the choice made.
+    """
+    p = _p(spark, data_dir)
+    verified = _verification(p, backend, model)
+    t = p.tables
+    unverified = verified.where(~F.col("verified"))
+    cands = reduce(DataFrame.unionByName, [
+        LK.candidate_concepts(unverified.where(F.col("concept_type") == ct).select("name"), t.concept_synonyms,
+                              ct, k).withColumn("concept_type", F.lit(ct))
+        for ct in ("disease", "drug")])
+    listed = cands.groupBy("concept_type", "name").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "curie", "label", "score"))).alias("c"))
+    lines = F.array_join(F.transform("c", lambda x: F.format_string("%d: %s (%s) [%.3f]", x["rank"], x["curie"],
+                                                                     F.coalesce(x["label"], F.lit("")),
+                                                                     x["score"])), "\n")
+    rows = unverified.join(listed, ["concept_type", "name"], "left").withColumn(
+        "input_text", F.concat_ws("\n", "name", lines))
+    req = EN.render_requests(rows.drop("reply"), "rerank", "input_text", model)
+    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    choice = F.trim(F.col("reply"))
+    member = F.exists(F.coalesce("c", F.array().cast(listed.schema["c"].dataType)),
+                      lambda x: x["curie"] == choice)
+    chosen = out.select("concept_type", "name", "hit_id", "c", F.when(member, choice).alias("chosen_id"),
+                        "reply")
+    eq = t.concept_equivalents.select(F.col("curie").alias("chosen_id"), "canonical_id", "canonical_label")
+    result = chosen.join(eq, "chosen_id", "left")
+    if not audit:
+        return result.where(F.col("chosen_id").isNotNull()).select(
+            "concept_type", "name", "hit_id", "chosen_id", "canonical_id", "canonical_label")
+    first_ok = verified.where(F.col("verified")).select(
+        "concept_type", "name", "hit_id", F.col("hit_id").alias("chosen_id"), "canonical_id", "canonical_label",
+        F.lit(None).cast("string").alias("candidate_ids"), F.lit(None).cast("string").alias("candidate_labels"),
+        F.lit("first option correct").alias("choice"))
+    reranked = result.select(
+        "concept_type", "name", "hit_id", "chosen_id", "canonical_id", "canonical_label",
+        F.array_join(F.transform("c", lambda x: x["curie"]), "|").alias("candidate_ids"),
+        F.array_join(F.transform("c", lambda x: F.coalesce(x["label"], F.lit(""))), "|").alias("candidate_labels"),
+        F.when(F.col("chosen_id").isNotNull(), "reranked").otherwise("dropped").alias("choice"))
+    return first_ok.unionByName(reranked)
+
+
+def model_propose_ids(spark: SparkSession, data_dir: str, backend=None, model: str = OFFLINE_MODEL) -> DataFrame:
+    """The model confirms or proposes an ontology id per linked disease name; checked against the nodes."""
+    p = _p(spark, data_dir)
+    linked = p.links.where((F.col("status") == LK.OK) & (F.col("concept_type") == "disease"))
+    req = EN.render_requests(linked, "propose_id", F.concat_ws("\t", "name", "canonical_id"), model)
+    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    ids = p.disease_nodes.select(F.col("id").alias("proposed_id"), F.lit(True).alias("known"))
+    proposed = out.select("name", F.col("canonical_id").alias("linked_id"),
+                          F.trim("reply").alias("proposed_id")).join(ids, "proposed_id", "left")
+    return proposed.select("name", "linked_id", "proposed_id",
+                           (F.col("proposed_id") == F.col("linked_id")).alias("confirmed"),
+                           F.coalesce("known", F.lit(False)).alias("in_ontology"))
+
+
+def model_sufficiency(spark: SparkSession, data_dir: str, backend=None, model: str = OFFLINE_MODEL) -> DataFrame:
+    """Whether each indication's canonical disease label keeps every critical detail of the mention."""
+    p = _p(spark, data_dir)
+    rows = p.indication_list.where(F.col("disease_label").isNotNull())
+    req = EN.render_requests(rows, "sufficiency", F.concat_ws("\t", "disease_name", "disease_label"), model)
+    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    return out.select("drug_id", "disease_id", "disease_name", "disease_label", "reply",
+                      R.parse_tag("reply").alias("sufficient"))

@@ -88,6 +88,11 @@ def decode_archives(label_files: DataFrame, codes=DEFAULT_CODES, keep_xml: bool
     Lazy; ``write_parsed`` runs it with small Arrow batches and writes it once.
     """
     kept = label_files.where(~is_junk("path")).select("path", "content")
+    cores = kept.sparkSession.sparkContext.defaultParallelism
+    if kept.rdd.getNumPartitions() < cores:
+        # A few large input files give fewer scan tasks than cores; spread the
+        # decoding over all of them. Inputs with many splits are left as they are.
+        kept = kept.repartition(cores)
     return kept.mapInArrow(partial(_decode_batches, codes=tuple(codes), keep_xml=keep_xml), PARSED_SCHEMA)
 
 
