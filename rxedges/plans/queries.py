@@ -682,3 +682,28 @@ def model_sufficiency(spark: SparkSession, data_dir: str, backend=None, model: s
     out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
     return out.select("drug_id", "disease_id", "disease_name", "disease_label", "reply",
                       R.parse_tag("reply").alias("sufficient"))
+
+
+def legacy_ground_truth_merge(spark: SparkSession, data_dir: str, max_seed_children: int = 2,
+                              max_children: int = 2) -> DataFrame:
+    """Earlier end-to-end merge: per-source lists outer-joined, rolled up by names, downfilled with paths.
+
+    Asserted rows carry each source's text and the rolled-up ingredient and disease names; each
+    path found by the older downfill adds a row for the reached disease with its label chain.
+    The result is written as one ground-truth table.
+    """
+    p = _p(spark, data_dir)
+    linked = p.surviving_indication_mentions
+    merged = E.outer_merge_sources(linked)
+    names = E.rollup_edge_names(linked).select("drug_id", "disease_id", "ingredient_names", "disease_names")
+    asserted = merged.join(names, ["drug_id", "disease_id"], "left").withColumn(
+        "path_labels", F.lit(None).cast("string")).withColumn("downfilled", F.lit(False))
+    paths = O.downfill_with_path(merged.select("drug_id", "disease_id").distinct(), p.hierarchy, p.disease_nodes,
+                                 max_seed_children, max_children)
+    drug_labels = merged.groupBy("drug_id").agg(F.min("drug_label").alias("drug_label"))
+    inferred = paths.join(drug_labels, "drug_id", "left").select(
+        "drug_id", "drug_label", F.col("reached_id").alias("disease_id"), F.col("reached_label").alias("disease_label"),
+        F.lit(None).cast("string").alias("ema_text"), F.lit(None).cast("string").alias("pmda_text"),
+        F.lit(None).cast("string").alias("fda_text"), F.lit(None).cast("array<string>").alias("ingredient_names"),
+        F.lit(None).cast("array<string>").alias("disease_names"), "path_labels", F.lit(True).alias("downfilled"))
+    return p.ws.write(asserted.unionByName(inferred), "ground_truth_legacy")
