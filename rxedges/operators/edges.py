@@ -225,3 +225,14 @@ def override_conflicts(overrides: DataFrame) -> DataFrame:
         "source", "name", "mappings", "distinct_ids",
         F.col("w.curie").alias("winner_curie"), F.col("w.curie_label").alias("winner_label"),
     )
+
+
+# SQL over the input tables stating the same result, used to test the job above.
+OVERRIDE_CONFLICTS_SQL = """
+SELECT source, name, count(*) AS mappings, count(DISTINCT coalesce(curie, chr(0))) AS distinct_ids,
+       max(CASE WHEN rn = 1 THEN curie END) AS winner_curie,
+       max(CASE WHEN rn = 1 THEN curie_label END) AS winner_label
+FROM (SELECT *, row_number() OVER (PARTITION BY source, name ORDER BY row_no DESC) AS rn FROM drug_overrides)
+GROUP BY source, name
+HAVING count(*) >= 2
+"""

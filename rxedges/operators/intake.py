@@ -135,3 +135,49 @@ def source_profile(ema: DataFrame, pmda: DataFrame) -> DataFrame:
         F.count_if(~missing("active_ingredient") & ~missing("indications")).alias("kept_rows"),
     ).select(F.lit("PMDA").alias("source"), "*")
     return e.unionByName(p)
+
+
+# SQL over the input tables stating the same results, used to test the jobs above.
+EMA_INTAKE_SQL = """
+SELECT row_no, product_number AS passage_key, inn_common_name AS drug_name, condition_indication AS text
+FROM ema_medicines
+WHERE category = 'Human' AND authorisation_status = 'Authorised'
+"""
+
+EMA_NOT_REFUSED_SQL = """
+SELECT row_no, product_number AS passage_key, upper(inn_common_name) AS drug_name,
+       coalesce(condition_indication, 'NA') AS text
+FROM ema_medicines
+WHERE category = 'Human' AND authorisation_status IS DISTINCT FROM 'Refused'
+"""
+
+PMDA_INTAKE_SQL = """
+SELECT row_no, approval_id AS passage_key, active_ingredient AS drug_name, indications AS text
+FROM pmda_approvals
+WHERE active_ingredient IS NOT NULL AND indications IS NOT NULL
+  AND active_ingredient NOT IN ('', '#N/A', '#N/A N/A', '#NA', '<NA>', 'N/A', 'n/a', 'NA', 'NULL', 'null',
+                                'NaN', '-NaN', 'nan', '-nan', 'None')
+  AND indications NOT IN ('', '#N/A', '#N/A N/A', '#NA', '<NA>', 'N/A', 'n/a', 'NA', 'NULL', 'null',
+                          'NaN', '-NaN', 'nan', '-nan', 'None')
+"""
+
+SOURCE_PROFILE_SQL = """
+SELECT 'EMA' AS source, count(*) AS rows, count(DISTINCT upper(trim(inn_common_name))) AS distinct_drugs,
+       count(*) FILTER (WHERE category = 'Human') AS human_rows,
+       count(*) FILTER (WHERE category = 'Human' AND authorisation_status IS DISTINCT FROM 'Refused')
+           AS not_refused_rows,
+       count(*) FILTER (WHERE category = 'Human' AND authorisation_status = 'Authorised') AS kept_rows
+FROM ema_medicines
+UNION ALL
+SELECT 'PMDA', count(*),
+       count(DISTINCT CASE WHEN active_ingredient NOT IN ('', '#N/A', '#N/A N/A', '#NA', '<NA>', 'N/A', 'n/a',
+                      'NA', 'NULL', 'null', 'NaN', '-NaN', 'nan', '-nan', 'None')
+                      THEN upper(trim(active_ingredient)) END),
+       NULL, NULL,
+       count(*) FILTER (WHERE active_ingredient IS NOT NULL AND indications IS NOT NULL
+           AND active_ingredient NOT IN ('', '#N/A', '#N/A N/A', '#NA', '<NA>', 'N/A', 'n/a', 'NA', 'NULL',
+                                         'null', 'NaN', '-NaN', 'nan', '-nan', 'None')
+           AND indications NOT IN ('', '#N/A', '#N/A N/A', '#NA', '<NA>', 'N/A', 'n/a', 'NA', 'NULL', 'null',
+                                   'NaN', '-NaN', 'nan', '-nan', 'None'))
+FROM pmda_approvals
+"""

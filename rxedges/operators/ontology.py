@@ -274,3 +274,35 @@ def drugs_for_disease(queries: DataFrame, h: DataFrame, indications: DataFrame)
     return hits.groupBy("query", "drug_id").agg(
         (~F.bool_or(F.col("disease_id") == F.col("query"))).alias("via_subclass")
     ).select(F.col("query").alias("disease_id"), "drug_id", "via_subclass")
+
+
+# SQL over the input tables stating the same results, used to test the jobs above.
+_HIERARCHY_SQL = """
+SELECT DISTINCT object AS parent, subject AS child FROM disease_edges
+WHERE predicate = 'biolink:subclass_of' AND contains(subject, 'MONDO') AND contains(object, 'MONDO')
+"""
+
+ONTOLOGY_FILTER_SQL = """
+SELECT subject, predicate, object, knowledge_source FROM disease_edges
+WHERE predicate = 'biolink:subclass_of' AND contains(subject, 'MONDO') AND contains(object, 'MONDO')
+"""
+
+ONTOLOGY_CHILDREN_SQL = f"""
+WITH h AS ({_HIERARCHY_SQL})
+SELECT parent, child, count(*) OVER (PARTITION BY parent) AS fanout FROM h
+"""
+
+HUB_NODES_SQL = f"""
+WITH h AS ({_HIERARCHY_SQL})
+SELECT parent AS id, count(*) AS children, any_value(n.name) AS label
+FROM h LEFT JOIN disease_nodes n ON n.id = h.parent
+GROUP BY parent HAVING count(*) >= 100
+"""
+
+DANGLING_ONTOLOGY_EDGES_SQL = f"""
+WITH h AS ({_HIERARCHY_SQL}),
+ends AS (SELECT child AS id, 'child' AS role FROM h UNION ALL SELECT parent, 'parent' FROM h)
+SELECT id, role, count(*) AS edges FROM ends
+WHERE id NOT IN (SELECT id FROM disease_nodes)
+GROUP BY id, role
+"""

@@ -202,3 +202,54 @@ def indication_context(current: DataFrame) -> DataFrame:
         F.col("kv.key").alias("context_key"), F.col("kv.value").alias("context_value"),
     )
     return unparsed.unionByName(ok)
+
+
+# SQL over the input tables stating the same results, used to test the jobs above.
+CURRENT_REPLIES_SQL = """
+SELECT task, source, subject, drug_name, reply, model, requested_at, reply_id
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY task, source, subject
+                               ORDER BY requested_at DESC, reply_id DESC) AS rn
+  FROM model_replies WHERE status = 'ok' AND reply IS NOT NULL
+) WHERE rn = 1
+"""
+
+FAILED_REPLY_QUARANTINE_SQL = """
+SELECT reply_id, task, source, subject, drug_name, reply, status, model, requested_at, received_at,
+       coalesce(reply = 'LLM EXTRACTION ERROR', false) AS rejected
+FROM model_replies
+"""
+
+REPLY_HEALTH_SQL = """
+WITH r AS (SELECT DISTINCT reply_id, task, model, source, subject, status FROM model_replies),
+rows_ AS (SELECT task, model, count(*) AS rows FROM model_replies GROUP BY task, model),
+per_req AS (SELECT task, model, source, subject, count(*) AS n FROM r GROUP BY ALL)
+SELECT r.task, r.model, any_value(rows_.rows) AS rows, count(*) AS replies,
+       count(*) FILTER (WHERE status = 'ok') AS ok, count(*) FILTER (WHERE status = 'error') AS error,
+       count(*) FILTER (WHERE status = 'timeout') AS timeout,
+       (SELECT count(*) FROM per_req p WHERE p.task = r.task AND p.model = r.model) AS requests,
+       (SELECT count(*) FROM per_req p WHERE p.task = r.task AND p.model = r.model AND n >= 2) AS retried,
+       any_value(rows_.rows) - count(*) AS redelivered
+FROM r JOIN rows_ USING (task, model)
+GROUP BY r.task, r.model
+"""
+
+EXPLODE_BRACKET_LIST_SQL = """
+WITH cur AS (
+  SELECT task, source, subject, reply FROM (
+    SELECT *, row_number() OVER (PARTITION BY task, source, subject
+                                 ORDER BY requested_at DESC, reply_id DESC) AS rn
+    FROM model_replies WHERE status = 'ok' AND reply IS NOT NULL) WHERE rn = 1
+), items AS (
+  SELECT task, source, subject,
+         unnest(string_split(translate(reply, '[]''', ''), ',')) AS raw,
+         generate_subscripts(string_split(translate(reply, '[]''', ''), ','), 1) AS item_no
+  FROM cur
+  WHERE task IN ('indication_list', 'contraindication_list')
+    AND starts_with(regexp_replace(reply, '^\\s+', ''), '[')
+)
+SELECT task, source, subject, item_no,
+       replace(upper(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')), ' (PREVENTATIVE)', '') AS item
+FROM items
+WHERE replace(upper(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')), ' (PREVENTATIVE)', '') <> 'NONE'
+"""
