@@ -56,13 +56,21 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in book.namelist():
         return []
     root = ET.fromstring(book.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{MAIN}t")) for si in root.iter(f"{MAIN}si")]
+    return [_unescape("".join(t.text or "" for t in si.iter(f"{MAIN}t"))) for si in root.iter(f"{MAIN}si")]
+
+
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+
+def _unescape(text: str) -> str:
+    """Decode the ``_xHHHH_`` escapes spreadsheet writers use for control characters."""
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text)
 
 
 def _cell_text(cell, shared: list[str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(f"{MAIN}t"))
+        return _unescape("".join(t.text or "" for t in cell.iter(f"{MAIN}t")))
     value = cell.find(f"{MAIN}v")
     if value is None or value.text is None:
         return None
