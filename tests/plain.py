@@ -259,3 +259,46 @@ def downfill(lst: pd.DataFrame, children: dict, limit: int = 99) -> set:
             if (d, node) not in asserted:
                 out.add((d, node, True))
     return out
+
+
+def candidates(names, syn: pd.DataFrame, concept_type: str = "disease", k: int = 30) -> dict:
+    """name -> [(rank, curie, score)] by shared-token Jaccard (1.0 for equal normal forms)."""
+    syn = syn[syn.concept_type == concept_type]
+    forms = defaultdict(set)
+    for r in syn.itertuples():
+        f = nf(r.synonym)
+        if f:
+            forms[f].add(r.curie)
+    out = {}
+    for name in names:
+        f = nf(name)
+        if not f:
+            continue
+        nt = set(f.split(" "))
+        best = {}
+        for sf, curies in forms.items():
+            st = set(sf.split(" "))
+            inter = len(nt & st)
+            if not inter:
+                continue
+            score = 1.0 if sf == f else inter / len(nt | st)
+            for c in curies:
+                best[c] = max(best.get(c, 0.0), score)
+        ranked = sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        out[name] = [(i + 1, c, s) for i, (c, s) in enumerate(ranked)]
+    return out
+
+
+def longest_matches(text: str, vocab: set, max_n: int) -> list[str]:
+    t = toks(text)
+    i, out = 0, []
+    while i < len(t):
+        for n in range(min(max_n, len(t) - i), 0, -1):
+            g = " ".join(t[i:i + n])
+            if g in vocab:
+                out.append(g)
+                i += n
+                break
+        else:
+            i += 1
+    return out
