@@ -75,6 +75,14 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def _level_store(spark):
+    """A fresh folder below the checkpoint directory for the levels of one walk."""
+    import uuid
+
+    from rxedges.session import checkpoint_dir
+    return f"{checkpoint_dir(spark).rstrip('/')}/walks/{uuid.uuid4().hex}"
+
+
 def reach(starts: DataFrame, h: DataFrame, expandable: DataFrame | None = None,
           include_start: bool = False) -> DataFrame:
     """Breadth-first closure: (src, node, depth) for every node reachable from src.
@@ -86,27 +94,33 @@ def reach(starts: DataFrame, h: DataFrame, expandable: DataFrame | None = None,
     itself is emitted at depth 0 and never re-emitted.
 
     The hierarchy is reference data; when its size check passes it is
-    broadcast, so a round shuffles only the new frontier. Each round is one
-    reliable checkpoint, and the visited set is the union of all rounds.
+    broadcast, so a level shuffles only the new frontier and the visited
+    pairs. Each level is written once to the checkpoint directory and read
+    back, which cuts the lineage; the visited set is the union of all levels.
     """
+    spark = starts.sparkSession
+    store = _level_store(spark)
     edges = h.select(F.col("parent").alias("node"), "child")
-    gate = expandable.select("node").distinct() if expandable is not None else None
-    if gate is not None:
-        edges = edges.join(gate, "node", "left_semi")
-    edges = edges.checkpoint()
+    if expandable is not None:
+        edges = edges.join(expandable.select("node").distinct(), "node", "left_semi")
+    edges.write.parquet(f"{store}/edges")
+    edges = spark.read.parquet(f"{store}/edges")
     if fits_broadcast(edges, BROADCAST_EDGE_ROWS):
         edges = F.broadcast(edges)
     starts = starts.select("src", "node").distinct()
     levels: list[DataFrame] = []
     if include_start:
-        levels.append(starts.withColumn("depth", F.lit(0)).checkpoint())
+        starts.withColumn("depth", F.lit(0)).write.parquet(f"{store}/level=0")
+        levels.append(spark.read.parquet(f"{store}/level=0"))
     frontier = starts
     for depth in range(1, MAX_ROUNDS + 1):
         step = frontier.join(edges, "node").select("src", F.col("child").alias("node")).distinct()
         if levels:
             visited = reduce(DataFrame.unionByName, [lv.select("src", "node") for lv in levels])
             step = step.join(visited, ["src", "node"], "left_anti")
-        new = step.withColumn("depth", F.lit(depth)).checkpoint()
+        target = f"{store}/level={depth}"
+        step.withColumn("depth", F.lit(depth)).write.parquet(target)
+        new = spark.read.parquet(target)
         if new.isEmpty():
             break
         levels.append(new)
@@ -114,7 +128,7 @@ def reach(starts: DataFrame, h: DataFrame, expandable: DataFrame | None = None,
     else:
         raise RuntimeError(f"hierarchy walk did not finish within {MAX_ROUNDS} rounds")
     empty = starts.limit(0).withColumn("depth", F.lit(0))
-    return reduce(DataFrame.unionByName, levels, empty)
+    return reduce(DataFrame.unionByName, levels, empty).select("src", "node", F.col("depth").cast("int"))
 
 
 def descendants(queries: DataFrame, h: DataFrame) -> DataFrame:
