@@ -79,3 +79,33 @@ def corpus_profile(label_files: DataFrame, parsed: DataFrame, labels: DataFrame)
         F.countDistinct("set_id").alias("distinct_sets"),
         F.sum("length").cast("bigint").alias("bytes"),
     )
+
+
+def ingredient_drift(labels: DataFrame) -> DataFrame:
+    """Versions whose active-ingredient set differs from the next lower version of the same set id."""
+    per_version = labels.where(F.col("set_id").isNotNull() & F.col("version").isNotNull()).groupBy(
+        "set_id", "version").agg(F.min_by("ingredients", "path").alias("ingredients"))
+    w = Window.partitionBy("set_id").orderBy("version")
+    with_prev = per_version.select(
+        "set_id", "version", "ingredients",
+        F.lag("version").over(w).alias("previous_version"),
+        F.lag("ingredients").over(w).alias("previous"),
+    ).where(F.col("previous_version").isNotNull())
+    return with_prev.select(
+        "set_id", "version", "previous_version",
+        F.array_sort(F.array_except("ingredients", "previous")).alias("added"),
+        F.array_sort(F.array_except("previous", "ingredients")).alias("removed"),
+    ).where((F.size("added") > 0) | (F.size("removed") > 0))
+
+
+def section_lengths(sections: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per section code: labels having it, empty ones, and its length in tokens (estimated quantiles)."""
+    found = sections.where(F.col("section_id").isNotNull() | F.col("text").isNotNull()).select(
+        "code", F.size(F.split(F.col("text"), " ")).alias("n"), (F.col("text") == "").alias("empty"))
+    tokens = F.when(F.col("empty"), F.lit(0)).otherwise(F.col("n"))
+    q = F.percentile_approx(tokens, [0.5, 0.95], accuracy)
+    return found.groupBy("code").agg(
+        F.count(F.lit(1)).alias("labels"), F.count_if("empty").alias("empty"),
+        F.min(tokens).alias("min_tokens"), q[0].alias("median_tokens"), q[1].alias("p95_tokens"),
+        F.max(tokens).alias("max_tokens"),
+    )

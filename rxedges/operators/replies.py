@@ -253,3 +253,15 @@ SELECT task, source, subject, item_no,
 FROM items
 WHERE replace(upper(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')), ' (PREVENTATIVE)', '') <> 'NONE'
 """
+
+
+def reply_coverage(corpus: DataFrame, current: DataFrame) -> DataFrame:
+    """Per source and list task: passages, how many have a current reply, and from which models."""
+    needed = required_requests(corpus).where(F.col("task").isin(*LIST_TASKS))
+    joined = needed.join(current.select(*REPLY_KEY, "model"), REPLY_KEY, "left")
+    return joined.groupBy("source", "task").agg(
+        F.count(F.lit(1)).alias("passages"),
+        F.count_if(F.col("model").isNotNull()).alias("replied"),
+        F.count_if(F.col("model").isNull()).alias("pending"),
+        F.array_sort(F.collect_set("model")).alias("models"),
+    )

@@ -707,3 +707,22 @@ def legacy_ground_truth_merge(spark: SparkSession, data_dir: str, max_seed_child
         F.lit(None).cast("string").alias("fda_text"), F.lit(None).cast("array<string>").alias("ingredient_names"),
         F.lit(None).cast("array<string>").alias("disease_names"), "path_labels", F.lit(True).alias("downfilled"))
     return p.ws.write(asserted.unionByName(inferred), "ground_truth_legacy")
+
+
+# ---- further monitoring jobs --------------------------------------------------------------
+
+def passage_reply_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per regulator and list task: passages, replied, pending, and the models that replied."""
+    p = _p(spark, data_dir)
+    return R.reply_coverage(p.passages, p.current_replies)
+
+
+def ingredient_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label versions whose active-ingredient set changed from the previous version."""
+    return LB.ingredient_drift(_p(spark, data_dir).labels)
+
+
+def label_section_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per section code: labels with it, empty ones, and its length in tokens."""
+    p = _p(spark, data_dir)
+    return LB.section_lengths(LA.section_rows(p.parsed_labels))
