@@ -78,3 +78,18 @@ def file_name(path: Column | str) -> Column:
 def folder_name(path: Column | str) -> Column:
     """Text before the last '/'; empty when there is none."""
     return F.regexp_extract(col(path), r"^(.*)/[^/]*$", 1)
+
+
+def strip_markup(c: Column | str) -> Column:
+    """Replace each tag with a space and collapse Unicode white space; entities stay escaped."""
+    return collapse_ws(F.regexp_replace(col(c), "<[^>]*>", " "))
+
+
+def pair_key(drug: Column | str, disease: Column | str) -> Column:
+    """``drug|disease``; null when either end is null (unlike concat_ws, which skips nulls)."""
+    return F.concat(col(drug), F.lit("|"), col(disease))
+
+
+def split_pair_key(key: Column | str) -> tuple[Column, Column]:
+    """The drug and disease of a pair key built by ``pair_key``."""
+    return F.split_part(col(key), F.lit("|"), F.lit(1)), F.split_part(col(key), F.lit("|"), F.lit(2))

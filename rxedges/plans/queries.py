@@ -568,6 +568,14 @@ def model_requests(spark: SparkSession, data_dir: str, model: str = OFFLINE_MODE
     return req.select("task", "source", "subject", "model", "request_text", "request_key")
 
 
+REPLY_STORE_CONF = "spark.rxedges.reply.store"
+
+
+def _store(p: Pipeline) -> str:
+    """The reply store: a shared path from the session conf, so reruns skip answered requests."""
+    return p.spark.conf.get(REPLY_STORE_CONF, None) or p.ws.path("model_reply_store")
+
+
 def _backend(p: Pipeline, backend):
     return backend if backend is not None else EN.OfflineBackend(p.tables.concept_synonyms)
 
@@ -576,7 +584,7 @@ def model_list_extraction(spark: SparkSession, data_dir: str, backend=None, mode
     """Disease lists for every pending passage from the text model; successful replies stored once."""
     p = _p(spark, data_dir)
     req = EN.render_requests(_pending_inputs(p, tuple(R.LIST_TASKS)), F.col("task"), "input_text", model)
-    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    out = EN.enrich(req, _store(p), _backend(p, backend))
     return out.select("task", "source", "subject", "drug_name", "request_key", "reply")
 
 
@@ -584,7 +592,7 @@ def model_entity_tags(spark: SparkSession, data_dir: str, backend=None, model: s
     """Allergen and diagnostic-agent verdicts for every pending ingredient set."""
     p = _p(spark, data_dir)
     req = EN.render_requests(_pending_inputs(p, R.TAG_TASKS), F.col("task"), "input_text", model)
-    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    out = EN.enrich(req, _store(p), _backend(p, backend))
     return out.select("task", "subject", "request_key", "reply", R.parse_tag("reply").alias("verdict"))
 
 
@@ -597,14 +605,14 @@ def model_context_extraction(spark: SparkSession, data_dir: str, backend=None,
     done = p.current_replies.where(F.col("task") == "indication_context").select("source", "subject")
     rows = fda.join(done, ["source", "subject"], "left_anti")
     req = EN.render_requests(rows, "indication_context", "text", model)
-    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    out = EN.enrich(req, _store(p), _backend(p, backend))
     return R.indication_context(out.select("task", "subject", "reply"))
 
 
 def _verification(p: Pipeline, backend, model: str) -> DataFrame:
     ok = p.links.where(F.col("status") == LK.OK)
     req = EN.render_requests(ok, "link_verification", F.concat_ws("\t", "name", "hit_label"), model)
-    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    out = EN.enrich(req, _store(p), _backend(p, backend))
     return out.select("concept_type", "name", "hit_id", "hit_label", "canonical_id", "canonical_label",
                       "reply", F.coalesce(R.parse_tag("reply"), F.lit(False)).alias("verified"))
 
@@ -637,7 +645,7 @@ def model_rerank_links(spark: SparkSession, data_dir: str, backend=None, model:
     rows = unverified.join(listed, ["concept_type", "name"], "left").withColumn(
         "input_text", F.concat_ws("\n", "name", lines))
     req = EN.render_requests(rows.drop("reply"), "rerank", "input_text", model)
-    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    out = EN.enrich(req, _store(p), _backend(p, backend))
     choice = F.trim(F.col("reply"))
     member = F.exists(F.coalesce("c", F.array().cast(listed.schema["c"].dataType)),
                       lambda x: x["curie"] == choice)
@@ -665,7 +673,7 @@ def model_propose_ids(spark: SparkSession, data_dir: str, backend=None, model: s
     p = _p(spark, data_dir)
     linked = p.links.where((F.col("status") == LK.OK) & (F.col("concept_type") == "disease"))
     req = EN.render_requests(linked, "propose_id", F.concat_ws("\t", "name", "canonical_id"), model)
-    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    out = EN.enrich(req, _store(p), _backend(p, backend))
     ids = p.disease_nodes.select(F.col("id").alias("proposed_id"), F.lit(True).alias("known"))
     proposed = out.select("name", F.col("canonical_id").alias("linked_id"),
                           F.trim("reply").alias("proposed_id")).join(ids, "proposed_id", "left")
@@ -679,7 +687,7 @@ def model_sufficiency(spark: SparkSession, data_dir: str, backend=None, model: s
     p = _p(spark, data_dir)
     rows = p.indication_list.where(F.col("disease_label").isNotNull())
     req = EN.render_requests(rows, "sufficiency", F.concat_ws("\t", "disease_name", "disease_label"), model)
-    out = EN.enrich(req, p.ws.path("model_reply_store"), _backend(p, backend))
+    out = EN.enrich(req, _store(p), _backend(p, backend))
     return out.select("drug_id", "disease_id", "disease_name", "disease_label", "reply",
                       R.parse_tag("reply").alias("sufficient"))
 

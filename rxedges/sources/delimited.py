@@ -39,3 +39,23 @@ def read_tsv(spark, path: str, columns: list[str]) -> DataFrame:
     schema = ", ".join(f"`{c}` string" for c in columns)
     df = spark.read.options(**TSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
+
+
+# Tokens a delimited-file reader treats as missing values (compared exactly).
+NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "<NA>", "N/A", "n/a", "NA", "NULL", "null", "NaN", "-NaN", "nan",
+             "-nan", "None"]
+
+
+def read_delimited(spark, path: str, schema: str, sep: str = ",", na_tokens: list[str] | None = None) -> DataFrame:
+    """Headed CSV or TSV files with a declared schema; missing-value tokens in string columns read as null.
+
+    Quoted fields may span lines. Nothing is inferred: columns come from ``schema`` in file order.
+    """
+    tokens = NA_TOKENS if na_tokens is None else na_tokens
+    df = (spark.read.schema(schema).option("header", "true").option("sep", sep).option("multiLine", "true")
+          .option("quote", '"').option("escape", '"').csv(path))
+    return df.select(*[
+        F.when(~F.col(f"`{name}`").isin(tokens), F.col(f"`{name}`")).alias(name) if dtype == "string"
+        else F.col(f"`{name}`")
+        for name, dtype in df.dtypes
+    ])

@@ -105,6 +105,18 @@ def write_parsed(ws: Workspace, label_files: DataFrame, codes=DEFAULT_CODES,
         return ws.write(decode_archives(label_files, codes, keep_xml), name)
 
 
+def read_label_folder(spark, folder: str) -> DataFrame:
+    """Every file below ``folder`` (recursively) as label_files rows: path, modification_time, length, content.
+
+    Paths are made relative to ``folder`` so that folder names (such as prescription_1) stay readable.
+    Spark's file listing hides names starting with '.' or '_', so AppleDouble files never appear.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    root = folder.rstrip("/") + "/"
+    rel = F.regexp_replace("path", "^.*?\\Q" + root.split("://")[-1] + "\\E", "")
+    return files.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
+
+
 def archive_scan(parsed: DataFrame) -> DataFrame:
     """path, status, xml_member, xml: the archive scan result."""
     return parsed.select("path", "status", "xml_member", "xml")

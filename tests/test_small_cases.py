@@ -14,6 +14,7 @@ from rxedges.operators import replies as R
 from rxedges.operators import reports as RP
 from rxedges.sources import label_archives as LA
 
+# A made-up label for the tests, not a real product.
 LABEL = """<document xmlns="urn:hl7-org:v3">
   <activeMoiety><activeMoiety><name>Alphazol</name></activeMoiety></activeMoiety>
   <activeMoiety><activeMoiety><name>alphazol</name></activeMoiety></activeMoiety>
@@ -37,6 +38,7 @@ def zipped(members):
 
 @pytest.fixture(scope="module")
 def archives(spark):
+    # Made up for the test: good, truncated, empty, malformed and junk archives.
     rows = [
         ("d/p1/a.zip", zipped([("img.jpg", b"x"), ("a.xml", LABEL)])),
         ("d/p1/two.zip", zipped([("first.xml", "<broken"), ("last.xml", LABEL)])),
@@ -104,6 +106,7 @@ def test_tags_parse(spark):
 
 
 def test_indication_context_unpacking(spark):
+    # Made-up model replies for the test, one fenced, one cut short, one not an array.
     cur = spark.createDataFrame([
         ("s1", '```json\n[{"drug": "A", "disease": "b", "context": [{"stage": "late", "patient_type": "adult"}]},'
                ' {"drug": "A", "disease": "c", "context": []}]\n```'),
@@ -223,3 +226,36 @@ def test_evaluation_sample_raises_when_short(spark):
     df = spark.range(150).select(F.col("id").cast("string").alias("drug_id"), F.lit("d").alias("disease_id"))
     sample = RP.evaluation_sample(df, 100).collect()
     assert len({r.drug_id for r in sample}) == 100
+
+
+def test_label_folder_reader_matches_table_rows(spark, tmp_path_factory, archives):
+    folder = tmp_path_factory.mktemp("labels")
+    for r in archives.collect():
+        target = folder / r.path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(r.content)
+    files = LA.read_label_folder(spark, str(folder))
+    visible = [r.path for r in archives.collect() if not r.path.rsplit("/", 1)[-1].startswith((".", "_"))]
+    assert sorted(r.path for r in files.collect()) == sorted(visible)
+    statuses = {r.path: r.status for r in LA.decode_archives(files).collect()}
+    assert statuses["d/p1/a.zip"] == "ok" and "d/p1/._a.zip" not in statuses
+
+
+def test_delimited_reader_reads_missing_tokens_as_null(spark, tmp_path_factory):
+    from rxedges.sources.delimited import read_delimited
+    folder = tmp_path_factory.mktemp("csv")
+    # A made-up file for the test.
+    (folder / "a.csv").write_text('id,name,text\n1,NA,"two\nlines"\n2,-,N/A\n3,None,ok\n')
+    rows = read_delimited(spark, str(folder), "id long, name string, text string").orderBy("id").collect()
+    assert [(r.id, r.name, r.text) for r in rows] == [(1, None, "two\nlines"), (2, "-", None), (3, None, "ok")]
+
+
+def test_markup_and_pair_keys(spark):
+    from rxedges.functions.text import pair_key, split_pair_key, strip_markup
+    df = spark.createDataFrame([("<p>Treats&amp;<b>gout</b></p>\n x", "A", "B"), ("", None, "B")],
+                               "html string, d string, s string")
+    out = df.select(strip_markup("html").alias("t"), pair_key("d", "s").alias("k")).collect()
+    assert out[0].t == "Treats&amp; gout x" and out[0].k == "A|B"
+    assert out[1].k is None
+    d, s = split_pair_key(F.lit("A|B"))
+    assert spark.range(1).select(d, s).first() == ("A", "B")
