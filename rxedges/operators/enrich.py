@@ -177,7 +177,7 @@ class OfflineBackend:
         rows = requests.where(F.col("task").isin("rerank", "propose_id"))
         first = F.regexp_extract("input_text", r"\n1: (\S+) .*\[([0-9.]+)\]", 1)
         score = F.regexp_extract("input_text", r"\n1: (\S+) .*\[([0-9.]+)\]", 2)
-        ok = (first != "") & (score != "") & (score.cast("double") >= F.lit(self.threshold))
+        ok = (first != "") & F.coalesce(score.try_cast("double") >= F.lit(self.threshold), F.lit(False))
         proposed = F.regexp_extract("input_text", r"\t(\S+)$", 1)
         reply = F.when(F.col("task") == "propose_id",
                        F.when(proposed != "", proposed).otherwise("NONE")).otherwise(
