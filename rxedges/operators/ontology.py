@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 SUBCLASS = "biolink:subclass_of"
@@ -119,12 +119,12 @@ def reach(starts: DataFrame, h: DataFrame, expandable: DataFrame | None = None,
             visited = reduce(DataFrame.unionByName, [lv.select("src", "node") for lv in levels])
             step = step.join(visited, ["src", "node"], "left_anti")
         target = f"{store}/level={depth}"
-        step.withColumn("depth", F.lit(depth)).write.parquet(target)
-        new = spark.read.parquet(target)
-        if new.isEmpty():
+        seen = Observation(f"walk_level_{depth}")
+        step.withColumn("depth", F.lit(depth)).observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(target)
+        if seen.get["rows"] == 0:
             break
-        levels.append(new)
-        frontier = new.select("src", "node")
+        levels.append(spark.read.parquet(target))
+        frontier = levels[-1].select("src", "node")
     else:
         raise RuntimeError(f"hierarchy walk did not finish within {MAX_ROUNDS} rounds")
     empty = starts.limit(0).withColumn("depth", F.lit(0))
@@ -180,22 +180,35 @@ def disease_labels(nodes: DataFrame) -> DataFrame:
     return filter_nodes(nodes).select(F.col("id").alias("disease_id"), F.col("name").alias("disease_label"))
 
 
+def seed_closure(seeds: DataFrame, h: DataFrame, max_seed_children: int = 99,
+                 max_children: int = 99) -> DataFrame:
+    """(src, node, depth): nodes reached from each seed disease under the fan-out gate.
+
+    ``seeds`` has a ``disease_id`` column; seeds with more than ``max_seed_children``
+    children reach nothing. One closure can serve several lists.
+    """
+    counts = fanout(h)
+    expandable = counts.where(F.col("children") <= max_children).select("node")
+    seedable = counts.where(F.col("children") <= max_seed_children).select("node")
+    starts = seeds.select(F.col("disease_id").alias("node")).distinct().join(seedable, "node", "left_semi")
+    return reach(starts.select(F.col("node").alias("src"), "node"), h, expandable)
+
+
 def downfill(edges: DataFrame, h: DataFrame, nodes: DataFrame, max_seed_children: int = 99,
-             max_children: int = 99) -> DataFrame:
+             max_children: int = 99, closure: DataFrame | None = None) -> DataFrame:
     """Copy each (drug, disease) row to the disease's descendants, marked inferred.
 
     A node is expanded only when it has at most ``max_children`` children, and
     a disease seeds the walk only with at most ``max_seed_children``. Reached
     nodes that are already asserted for the drug keep their asserted row.
     Inferred rows carry the drug id and label, the node's disease label and
-    false flags; every other column is null.
+    false flags; every other column is null. ``closure`` may be a
+    ``seed_closure`` covering at least this list's diseases, computed once for
+    several lists.
     """
-    counts = fanout(h)
-    expandable = counts.where(F.col("children") <= max_children).select("node")
-    seedable = counts.where(F.col("children") <= max_seed_children).select("node")
+    if closure is None:
+        closure = seed_closure(edges, h, max_seed_children, max_children)
     asserted = edges.select("drug_id", "drug_label", "disease_id")
-    seeds = asserted.select(F.col("disease_id").alias("node")).distinct().join(seedable, "node", "left_semi")
-    closure = reach(seeds.select(F.col("node").alias("src"), "node"), h, expandable)
     reached = (
         asserted.join(closure.select(F.col("src").alias("disease_id"), F.col("node").alias("reached")), "disease_id")
         .groupBy("drug_id", F.col("reached").alias("disease_id"))

@@ -36,6 +36,8 @@ class Pipeline:
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self.ws = workspace or Workspace(spark)
+        # Jobs that downfill both lists set this so one closure serves both.
+        self.share_closure = False
 
     # ---- labels -------------------------------------------------------------------------
     @cached_property
@@ -140,15 +142,27 @@ class Pipeline:
     def disease_nodes(self) -> DataFrame:
         return self.tables.disease_nodes
 
+    @cached_property
+    def closure(self) -> DataFrame:
+        """One gated closure from the diseases of both lists, shared by both downfills."""
+        seeds = self.indication_list.select("disease_id").unionByName(
+            self.contraindication_list.select("disease_id"))
+        return O.seed_closure(seeds, self.hierarchy)
+
+    def _closure_for(self, edges: DataFrame) -> DataFrame:
+        return self.closure if self.share_closure else O.seed_closure(edges, self.hierarchy)
+
     @cached_property
     def downfilled_indications(self) -> DataFrame:
         return self.ws.stage("indications_downfilled",
-                             lambda: O.downfill(self.indication_list, self.hierarchy, self.disease_nodes))
+                             lambda: O.downfill(self.indication_list, self.hierarchy, self.disease_nodes,
+                                                closure=self._closure_for(self.indication_list)))
 
     @cached_property
     def downfilled_contraindications(self) -> DataFrame:
         return self.ws.stage("contraindications_downfilled",
-                             lambda: O.downfill(self.contraindication_list, self.hierarchy, self.disease_nodes))
+                             lambda: O.downfill(self.contraindication_list, self.hierarchy, self.disease_nodes,
+                                                closure=self._closure_for(self.contraindication_list)))
 
     @cached_property
     def target_disease_ids(self) -> DataFrame:

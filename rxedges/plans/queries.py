@@ -380,7 +380,14 @@ def downfill_with_path(spark: SparkSession, data_dir: str, max_seed_children: in
 
 # ---- reports -----------------------------------------------------------------------------
 
+def _both_downfilled(p: Pipeline) -> Pipeline:
+    """Mark a pipeline whose job downfills both lists, so they share one hierarchy walk."""
+    p.share_closure = True
+    return p
+
+
 def _lists(p: Pipeline) -> dict[str, DataFrame]:
+    _both_downfilled(p)
     return {
         "indications": p.indication_list,
         "contraindications": p.contraindication_list,
@@ -403,7 +410,7 @@ def approx_edge_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polarity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indication and contraindication totals before and after downfill."""
-    p = _p(spark, data_dir)
+    p = _both_downfilled(_p(spark, data_dir))
     return RP.polarity_counts({"indication": p.downfilled_indications,
                                "contraindication": p.downfilled_contraindications})
 
@@ -445,7 +452,7 @@ def regulator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indication_contraindication_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs listed both as indication and contraindication."""
-    p = _p(spark, data_dir)
+    p = _both_downfilled(_p(spark, data_dir))
     return RP.conflicts(p.downfilled_indications, p.downfilled_contraindications)
 
 
@@ -501,7 +508,7 @@ def tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_and_assess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write downfilled lists, signed export, reports and sample; return headline counts."""
-    p = _p(spark, data_dir)
+    p = _both_downfilled(_p(spark, data_dir))
     ind, con = p.downfilled_indications, p.downfilled_contraindications
     signed = p.ws.write(E.signed_edges(p.indication_list, p.contraindication_list), "signed_edges", "overwrite")
     uncovered = p.ws.write(RP.uncovered_diseases(p.tables.target_entities, ind), "uncovered_diseases")
