@@ -93,3 +93,14 @@ def pair_key(drug: Column | str, disease: Column | str) -> Column:
 def split_pair_key(key: Column | str) -> tuple[Column, Column]:
     """The drug and disease of a pair key built by ``pair_key``."""
     return F.split_part(col(key), F.lit("|"), F.lit(1)), F.split_part(col(key), F.lit("|"), F.lit(2))
+
+
+def bracket_list(values: Column | str) -> Column:
+    """An array rendered as ``[a, b]`` (nulls left out)."""
+    return F.concat(F.lit("["), F.array_join(col(values), ", "), F.lit("]"))
+
+
+def numbered_candidates(candidates: Column | str) -> Column:
+    """Candidates (array of rank, curie, label, score) as ``n: id (label) [score]`` lines."""
+    return F.array_join(F.transform(col(candidates), lambda x: F.format_string(
+        "%d: %s (%s) [%.3f]", x["rank"], x["curie"], F.coalesce(x["label"], F.lit("")), x["score"])), "\n")

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxedges.functions.text import numbered_candidates
 from rxedges.operators import edges as E
 from rxedges.operators import enrich as EN
 from rxedges.operators import intake as I
@@ -646,9 +647,7 @@ def model_rerank_links(spark: SparkSession, data_dir: str, backend=None, model:
         for ct in ("disease", "drug")])
     listed = cands.groupBy("concept_type", "name").agg(
         F.array_sort(F.collect_list(F.struct("rank", "curie", "label", "score"))).alias("c"))
-    lines = F.array_join(F.transform("c", lambda x: F.format_string("%d: %s (%s) [%.3f]", x["rank"], x["curie"],
-                                                                     F.coalesce(x["label"], F.lit("")),
-                                                                     x["score"])), "\n")
+    lines = numbered_candidates("c")
     rows = unverified.join(listed, ["concept_type", "name"], "left").withColumn(
         "input_text", F.concat_ws("\n", "name", lines))
     req = EN.render_requests(rows.drop("reply"), "rerank", "input_text", model)

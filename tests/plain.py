@@ -302,3 +302,31 @@ def longest_matches(text: str, vocab: set, max_n: int) -> list[str]:
         else:
             i += 1
     return out
+
+
+def contraindication_list(data_dir: str) -> pd.DataFrame:
+    link = link_table(data_dir)
+    cur = current_replies(data_dir)
+    tags = {}
+    for r in cur.itertuples():
+        if r.task in ("allergen_tag", "diagnostic_tag"):
+            v = r.reply.strip().upper()
+            tags[(r.task, r.subject)] = True if v == "TRUE" else False if v == "FALSE" else None
+    pairs: dict = {}
+    for r in mentions(data_dir, "contraindication").itertuples():
+        _, _, dis_id, dis_label, _ = link("disease", r.disease_name)
+        _, _, drug_id, drug_label, _ = link("drug", r.drug_name)
+        if drug_id is None or dis_id is None:
+            continue
+        order = (r.passage_key, r.item_no)
+        cur_first = pairs.get((drug_id, dis_id))
+        if cur_first is None or order < cur_first[0]:
+            pairs[(drug_id, dis_id)] = (order, drug_label, dis_label, clean(r.drug_name), r.text, r.disease_name,
+                                        r.drug_name)
+    rows = []
+    for (drug, dis), (_, dl, disl, ai, text, dn, name) in pairs.items():
+        rows.append({"drug_id": drug, "drug_label": dl, "disease_id": dis, "disease_label": disl,
+                     "active_ingredient": ai, "contraindications_text": text, "disease_name": dn,
+                     "is_allergen": tags.get(("allergen_tag", name)),
+                     "is_diagnostic_agent": tags.get(("diagnostic_tag", name))})
+    return pd.DataFrame(rows)

@@ -142,3 +142,11 @@ def test_three_way_regions_sum_to_union(spark, small_dir):
     kg = p.tables.reference_pairs.where(F.col("kg").isin("kg_a", "kg_b")).select(F.col("drug").alias("d"))
     ours = p.indication_list.select(F.col("drug_id").alias("d"))
     assert df[df.level == "drug"]["items"].sum() == kg.unionByName(ours).distinct().count()
+
+
+def test_contraindication_list_matches_plain(pipe, medium_dir):
+    cols = ["drug_id", "drug_label", "disease_id", "disease_label", "active_ingredient", "contraindications_text",
+            "disease_name", "is_allergen", "is_diagnostic_agent"]
+    want = plain.contraindication_list(medium_dir)[cols]
+    assert rows(pipe.contraindication_list, cols) == sorted(
+        tuple(None if pd.isna(v) else v for v in t) for t in want.itertuples(index=False, name=None))

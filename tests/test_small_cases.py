@@ -259,3 +259,12 @@ def test_markup_and_pair_keys(spark):
     assert out[1].k is None
     d, s = split_pair_key(F.lit("A|B"))
     assert spark.range(1).select(d, s).first() == ("A", "B")
+
+
+def test_list_rendering(spark):
+    from rxedges.functions.text import bracket_list, numbered_candidates
+    df = spark.createDataFrame([(["a", None, "b"], [(1, "X:1", "x", 1.0), (2, "X:2", None, 0.5)])],
+                               "v array<string>, c array<struct<rank:int,curie:string,label:string,score:double>>")
+    r = df.select(bracket_list("v").alias("b"), numbered_candidates("c").alias("n")).first()
+    assert r.b == "[a, b]"
+    assert r.n == "1: X:1 (x) [1.000]\n2: X:2 () [0.500]"
