@@ -54,67 +54,81 @@ def is_linked() -> Column:
     return F.col("drug_id").isNotNull() & F.col("disease_id").isNotNull()
 
 
-def indication_pairs(linked: DataFrame) -> DataFrame:
+def with_text(rows: DataFrame, texts: DataFrame, out: str) -> DataFrame:
+    """Attach passage text by the (t_source, t_key) columns of ``rows``, then drop them.
+
+    Lists aggregate narrow mention rows and fetch each pair's text once,
+    instead of carrying full passage texts through every item and shuffle.
+    """
+    t = texts.select(F.col("source").alias("t_source"), F.col("passage_key").alias("t_key"),
+                     F.col("text").alias(out))
+    return rows.join(t, ["t_source", "t_key"], "left").drop("t_source", "t_key")
+
+
+def _first_struct(*extra: str):
+    return F.struct("drug_label", "disease_label", "disease_name", *extra,
+                    F.col("source").alias("t_source"), F.col("passage_key").alias("t_key"))
+
+
+def indication_pairs(linked: DataFrame, texts: DataFrame) -> DataFrame:
     """One row per pair with a flag per source; labels and text from the first mention."""
-    first = F.min_by(
-        F.struct("drug_label", "disease_label", "disease_name", F.col("text").alias("indications_text")),
-        mention_order(),
-    )
     agg = linked.groupBy(*PAIR).agg(
-        first.alias("f"),
+        F.min_by(_first_struct(), mention_order()).alias("f"),
         F.bool_or(F.col("source") == "FDA").alias("fda"),
         F.bool_or(F.col("source") == "EMA").alias("ema"),
         F.bool_or(F.col("source") == "PMDA").alias("pmda"),
     )
-    return agg.select("drug_id", "f.drug_label", "disease_id", "f.disease_label", "f.disease_name",
-                      "f.indications_text", "fda", "ema", "pmda")
+    rows = agg.select("drug_id", "f.drug_label", "disease_id", "f.disease_label", "f.disease_name",
+                      "f.t_source", "f.t_key", "fda", "ema", "pmda")
+    return with_text(rows, texts, "indications_text").select(*INDICATION_COLUMNS)
 
 
-def first_source_flags(linked: DataFrame) -> DataFrame:
+def first_source_flags(linked: DataFrame, texts: DataFrame) -> DataFrame:
     """As ``indication_pairs`` but only the first source's flag is set."""
-    first = F.min_by(
-        F.struct("drug_label", "disease_label", "disease_name", F.col("text").alias("indications_text"),
-                 F.col("source")),
-        mention_order(),
-    )
-    agg = linked.groupBy(*PAIR).agg(first.alias("f"))
-    return agg.select(
-        "drug_id", "f.drug_label", "disease_id", "f.disease_label", "f.disease_name", "f.indications_text",
-        (F.col("f.source") == "FDA").alias("fda"), (F.col("f.source") == "EMA").alias("ema"),
-        (F.col("f.source") == "PMDA").alias("pmda"),
+    agg = linked.groupBy(*PAIR).agg(F.min_by(_first_struct(), mention_order()).alias("f"))
+    rows = agg.select(
+        "drug_id", "f.drug_label", "disease_id", "f.disease_label", "f.disease_name", "f.t_source", "f.t_key",
+        (F.col("f.t_source") == "FDA").alias("fda"), (F.col("f.t_source") == "EMA").alias("ema"),
+        (F.col("f.t_source") == "PMDA").alias("pmda"),
     )
+    return with_text(rows, texts, "indications_text").select(*INDICATION_COLUMNS)
 
 
-def contraindication_pairs(linked: DataFrame, tags: DataFrame) -> DataFrame:
+def contraindication_pairs(linked: DataFrame, tags: DataFrame, texts: DataFrame) -> DataFrame:
     """One row per pair: first mention's labels and text, plus allergen and diagnostic tags."""
     first = F.min_by(
-        F.struct("drug_label", "disease_label", "active_ingredient",
-                 F.col("text").alias("contraindications_text"), "disease_name", "drug_name"),
+        F.struct("drug_label", "disease_label", "active_ingredient", "disease_name", "drug_name",
+                 F.lit("FDA").alias("t_source"), F.col("passage_key").alias("t_key")),
         F.struct("passage_key", "item_no"),
     )
     agg = linked.groupBy(*PAIR).agg(first.alias("f")).select(
         "drug_id", "f.drug_label", "disease_id", "f.disease_label", "f.active_ingredient",
-        "f.contraindications_text", "f.disease_name", "f.drug_name",
+        "f.disease_name", "f.drug_name", "f.t_source", "f.t_key",
     )
-    return agg.join(tags, "drug_name", "left").select(*CONTRAINDICATION_COLUMNS)
+    rows = with_text(agg, texts, "contraindications_text")
+    return rows.join(tags, "drug_name", "left").select(*CONTRAINDICATION_COLUMNS)
 
 
-def combine_evidence(linked: DataFrame) -> DataFrame:
+def combine_evidence(linked: DataFrame, texts: DataFrame) -> DataFrame:
     """Per pair: distinct names and texts in order of first appearance, joined by '; '.
 
     Each value is first reduced to its first position per pair, so only
-    distinct values, not every mention, are gathered for a pair.
+    distinct values, not every mention, are gathered for a pair; passage texts
+    are fetched once per (pair, passage).
     """
     order = mention_order()
-    values = linked.select(
+    names = linked.select(
         *PAIR, order.alias("o"),
         F.explode(F.array(
             F.struct(F.lit("drug").alias("k"), F.col("drug_name").alias("v")),
             F.struct(F.lit("disease").alias("k"), F.col("disease_name").alias("v")),
-            F.struct(F.lit("text").alias("k"), F.col("text").alias("v")),
         )).alias("kv"),
-    ).where(F.col("kv.v").isNotNull())
-    firsts = values.groupBy(*PAIR, "kv.k", "kv.v").agg(F.min("o").alias("o"))
+    ).select(*PAIR, "o", "kv.k", "kv.v")
+    passages = linked.groupBy(*PAIR, F.col("source").alias("t_source"), F.col("passage_key").alias("t_key")).agg(
+        F.min(order).alias("o"))
+    passage_texts = with_text(passages, texts, "v").select(*PAIR, "o", F.lit("text").alias("k"), "v")
+    values = names.unionByName(passage_texts).where(F.col("v").isNotNull())
+    firsts = values.groupBy(*PAIR, "k", "v").agg(F.min("o").alias("o"))
 
     def joined(kind: str) -> Column:
         vals = F.array_sort(F.collect_list(F.when(F.col("k") == kind, F.struct("o", "v"))))
@@ -130,6 +144,7 @@ def combine_evidence(linked: DataFrame) -> DataFrame:
         F.bool_or(F.col("source") == "EMA").alias("ema"),
         F.bool_or(F.col("source") == "PMDA").alias("pmda"),
     )
+
     def blank(c: str) -> Column:
         return F.when(F.col(c) != "", F.col(c))
 
@@ -151,20 +166,22 @@ def rollup_edge_names(linked: DataFrame) -> DataFrame:
     return agg.select(*PAIR, "drug_label", "disease_label", "ingredient_names", "disease_names")
 
 
-def source_list(linked: DataFrame, source: str) -> DataFrame:
+def source_list(linked: DataFrame, source: str, texts: DataFrame) -> DataFrame:
     """The list built from one source's mentions: (drug_id, drug_label, disease_id, disease_label, text)."""
-    first = F.min_by(F.struct("drug_label", "disease_label", "text"), F.struct("passage_key", "item_no"))
-    return linked.where(F.col("source") == source).groupBy(*PAIR).agg(first.alias("f")).select(
-        "drug_id", "f.drug_label", "disease_id", "f.disease_label", "f.text"
+    first = F.min_by(F.struct("drug_label", "disease_label", F.col("source").alias("t_source"),
+                              F.col("passage_key").alias("t_key")), F.struct("passage_key", "item_no"))
+    rows = linked.where(F.col("source") == source).groupBy(*PAIR).agg(first.alias("f")).select(
+        "drug_id", "f.drug_label", "disease_id", "f.disease_label", "f.t_source", "f.t_key"
     )
+    return with_text(rows, texts, "text")
 
 
-def outer_merge_sources(linked: DataFrame) -> DataFrame:
+def outer_merge_sources(linked: DataFrame, texts: DataFrame) -> DataFrame:
     """Full outer join of the EMA, PMDA and FDA lists on all four shared columns, nulls equal."""
     keys = ["drug_id", "drug_label", "disease_id", "disease_label"]
 
     def side(source: str, prefix: str) -> DataFrame:
-        lst = source_list(linked, source)
+        lst = source_list(linked, source, texts)
         return lst.select(*[F.col(k).alias(f"{prefix}_{k}") for k in keys],
                           F.col("text").alias(f"{source.lower()}_text"))
 

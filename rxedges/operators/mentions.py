@@ -26,29 +26,40 @@ def explode_pipe_list(rows: DataFrame, reply_col: str = "reply") -> DataFrame:
     )
 
 
-def _replied_passages(corpus: DataFrame, current: DataFrame, polarity: str, task: str) -> DataFrame:
-    passages = corpus.where(F.col("polarity") == polarity).select("source", "passage_key", "drug_name", "text")
+def _replied_passages(corpus: DataFrame, current: DataFrame, polarity: str, task: str,
+                      with_text: bool = True) -> DataFrame:
+    cols = ["source", "passage_key", "drug_name"] + (["text"] if with_text else [])
+    passages = corpus.where(F.col("polarity") == polarity).select(*cols)
     replies = current.where(F.col("task") == task).select(
         "source", F.col("subject").alias("passage_key"), "reply"
     )
     return passages.join(replies, ["source", "passage_key"])
 
 
-def indication_mentions(corpus: DataFrame, current: DataFrame) -> DataFrame:
-    """Disease mentions of every indication passage that has a current list reply."""
-    items = explode_pipe_list(_replied_passages(corpus, current, INDICATION, "indication_list"))
+def indication_mentions(corpus: DataFrame, current: DataFrame, with_text: bool = True) -> DataFrame:
+    """Disease mentions of every indication passage that has a current list reply.
+
+    ``with_text=False`` leaves the passage text out; the list jobs fetch it per
+    pair instead of carrying it on every item.
+    """
+    items = explode_pipe_list(_replied_passages(corpus, current, INDICATION, "indication_list", with_text))
     return items.select(
-        "source", "passage_key", "item_no", "drug_name", "text", "raw_item",
+        "source", "passage_key", "item_no", "drug_name", *(["text"] if with_text else []), "raw_item",
         clean_item("raw_item").alias("disease_name"),
     )
 
 
-def contraindication_mentions(corpus: DataFrame, current: DataFrame) -> DataFrame:
+def contraindication_mentions(corpus: DataFrame, current: DataFrame, with_text: bool = True) -> DataFrame:
     """Disease mentions of every FDA contraindication passage with a current reply."""
     fda = corpus.where(F.col("source") == "FDA")
-    items = explode_pipe_list(_replied_passages(fda, current, CONTRAINDICATION, "contraindication_list"))
+    items = explode_pipe_list(_replied_passages(fda, current, CONTRAINDICATION, "contraindication_list", with_text))
     return items.select(
         "passage_key", "item_no", "drug_name",
         clean_item("drug_name").alias("active_ingredient"),
-        "text", "raw_item", clean_item("raw_item").alias("disease_name"),
+        *(["text"] if with_text else []), "raw_item", clean_item("raw_item").alias("disease_name"),
     )
+
+
+def passage_texts(corpus: DataFrame, polarity: str) -> DataFrame:
+    """(source, passage_key, text) of one polarity, for fetching text per pair."""
+    return corpus.where(F.col("polarity") == polarity).select("source", "passage_key", "text")

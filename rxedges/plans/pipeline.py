@@ -66,13 +66,23 @@ class Pipeline:
 
     @cached_property
     def indication_mentions(self) -> DataFrame:
+        """Written mention items without passage text (lists fetch text per pair)."""
         return self.ws.stage("indication_mentions",
-                             lambda: M.indication_mentions(self.passages, self.current_replies))
+                             lambda: M.indication_mentions(self.passages, self.current_replies, with_text=False))
 
     @cached_property
     def contraindication_mentions(self) -> DataFrame:
         return self.ws.stage("contraindication_mentions",
-                             lambda: M.contraindication_mentions(self.passages, self.current_replies))
+                             lambda: M.contraindication_mentions(self.passages, self.current_replies,
+                                                                 with_text=False))
+
+    @cached_property
+    def indication_texts(self) -> DataFrame:
+        return M.passage_texts(self.passages, I.INDICATION)
+
+    @cached_property
+    def contraindication_texts(self) -> DataFrame:
+        return M.passage_texts(self.passages, I.CONTRAINDICATION)
 
     @cached_property
     def tags(self) -> DataFrame:
@@ -113,7 +123,8 @@ class Pipeline:
     @cached_property
     def indication_list(self) -> DataFrame:
         self.indication_rejects
-        return self.ws.stage("indication_list", lambda: E.indication_pairs(self.surviving_indication_mentions))
+        return self.ws.stage("indication_list", lambda: E.indication_pairs(self.surviving_indication_mentions,
+                                                       self.indication_texts))
 
     # ---- contraindication list ----------------------------------------------------------
     @cached_property
@@ -131,7 +142,8 @@ class Pipeline:
         linked = self.linked_contraindication_mentions
         self.ws.stage("contraindication_rejects", lambda: linked.where(~E.is_linked()))
         return self.ws.stage("contraindication_list",
-                             lambda: E.contraindication_pairs(linked.where(E.is_linked()), self.tags))
+                             lambda: E.contraindication_pairs(linked.where(E.is_linked()), self.tags,
+                                                             self.contraindication_texts))
 
     # ---- hierarchy -----------------------------------------------------------------------
     @cached_property

@@ -18,6 +18,7 @@ from rxedges.operators import enrich as EN
 from rxedges.operators import intake as I
 from rxedges.operators import labels as LB
 from rxedges.operators import linking as LK
+from rxedges.operators import mentions as M
 from rxedges.operators import offline as OF
 from rxedges.operators import ontology as O
 from rxedges.operators import replies as R
@@ -171,12 +172,14 @@ def ingredient_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indication_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disease mentions of the indication passages, one row per list item."""
-    return _p(spark, data_dir).indication_mentions
+    p = _p(spark, data_dir)
+    return M.indication_mentions(p.passages, p.current_replies)
 
 
 def contraindication_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disease mentions of the FDA contraindication passages, one row per list item."""
-    return _p(spark, data_dir).contraindication_mentions
+    p = _p(spark, data_dir)
+    return M.contraindication_mentions(p.passages, p.current_replies)
 
 
 def link_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +271,8 @@ def indication_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indication_list_first_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indication list with only the first regulator's flag set."""
-    return E.first_source_flags(_p(spark, data_dir).surviving_indication_mentions)
+    p = _p(spark, data_dir)
+    return E.first_source_flags(p.surviving_indication_mentions, p.indication_texts)
 
 
 def contraindication_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +282,8 @@ def contraindication_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per indication pair: distinct names and texts in order of appearance."""
-    return E.combine_evidence(_p(spark, data_dir).surviving_indication_mentions)
+    p = _p(spark, data_dir)
+    return E.combine_evidence(p.surviving_indication_mentions, p.indication_texts)
 
 
 def rollup_edge_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +293,8 @@ def rollup_edge_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outer_merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older merge: per-source lists full-outer-joined on all shared columns."""
-    return E.outer_merge_sources(_p(spark, data_dir).surviving_indication_mentions)
+    p = _p(spark, data_dir)
+    return E.outer_merge_sources(p.surviving_indication_mentions, p.indication_texts)
 
 
 def ground_truth_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -708,7 +714,7 @@ def legacy_ground_truth_merge(spark: SparkSession, data_dir: str, max_seed_child
     """
     p = _p(spark, data_dir)
     linked = p.surviving_indication_mentions
-    merged = E.outer_merge_sources(linked)
+    merged = E.outer_merge_sources(linked, p.indication_texts)
     names = E.rollup_edge_names(linked).select("drug_id", "disease_id", "ingredient_names", "disease_names")
     asserted = merged.join(names, ["drug_id", "disease_id"], "left").withColumn(
         "path_labels", F.lit(None).cast("string")).withColumn("downfilled", F.lit(False))

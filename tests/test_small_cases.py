@@ -199,12 +199,14 @@ def test_override_last_mapping_wins(spark):
 
 def test_combine_evidence_order(spark):
     linked = spark.createDataFrame(
-        [("FDA", "p", 1, "b", "d1", "t1"), ("FDA", "p", 2, None, "d2", "t1"), ("EMA", "q", 1, "a", "d1", "t2"),
-         ("EMA", "r", 1, "b", "d1", None)],
-        "source string, passage_key string, item_no int, drug_name string, disease_name string, text string",
+        [("FDA", "p", 1, "b", "d1"), ("FDA", "p", 2, None, "d2"), ("EMA", "q", 1, "a", "d1"),
+         ("EMA", "r", 1, "b", "d1"), ("EMA", "s", 1, "b", "d1")],
+        "source string, passage_key string, item_no int, drug_name string, disease_name string",
     ).withColumn("drug_id", F.lit("X")).withColumn("disease_id", F.lit("Y"))
-    r = E.combine_evidence(linked).first()
-    assert (r.drug_names, r.disease_names, r.texts, r.mentions) == ("b; a", "d1; d2", "t1; t2", 4)
+    texts = spark.createDataFrame([("FDA", "p", "t1"), ("EMA", "q", "t2"), ("EMA", "r", None), ("EMA", "s", "t1")],
+                                  "source string, passage_key string, text string")
+    r = E.combine_evidence(linked, texts).first()
+    assert (r.drug_names, r.disease_names, r.texts, r.mentions) == ("b; a", "d1; d2", "t1; t2", 5)
     assert (r.fda, r.ema, r.pmda) == (True, True, False)
 
 
