@@ -20,7 +20,12 @@ OUTPUT_DIR_CONF = "spark.rxedges.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint directory of the session; raises when unset."""
+    """The reliable checkpoint directory of the session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``, a shared
+    folder); a cluster session without one is refused. A local-mode session,
+    whose only machine is the driver, gets a fresh folder of its own.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -29,6 +34,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rxedges-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint directory: set spark.checkpoint.dir to a shared folder "
         "(for example an object-store prefix) before running rxedges jobs"
