@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from rxedges.functions.text import distinct_tokens, jaccard, tokens
 from rxedges.operators.offline import ALLERGY_TOKENS, longest_matches, synonym_vocabulary
+from rxedges.session import ship_code
 
 # Our own instructions, one per task; the request is the instruction, a space, then the input.
 INSTRUCTIONS = {
@@ -93,6 +94,7 @@ class PandasBackend:
                 except Exception:
                     yield pd.DataFrame({"request_key": batch["request_key"], "reply": None, "status": "error"})
 
+        ship_code(requests.sparkSession)
         cols = requests.select("request_key", "task", "request_text", "input_text")
         return cols.repartition(self.partitions, "request_key").mapInPandas(run, REPLY_SCHEMA)
 

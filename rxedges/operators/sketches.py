@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxedges.session import ship_code
+
 _SUMMARY = T.StructType([
     T.StructField("item", T.StringType()),
     T.StructField("est", T.LongType()),
@@ -60,6 +62,7 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, error: float) ->
     min_share - error is. Null values count as rows but are never reported.
     """
     k = math.ceil(2.0 / error)
+    ship_code(df.sparkSession)
     summaries = df.select(F.col(column).cast("string")).mapInArrow(_summarize(k), _SUMMARY)
     merged = summaries.groupBy("item").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows")).checkpoint()
     n = merged.where(F.col("item").isNull()).select("rows").first()

@@ -122,6 +122,9 @@ def ship_code(spark: SparkSession) -> None:
     if getattr(sc, "_rxedges_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" in package_dir or "dist-packages" in package_dir:
+        sc._rxedges_shipped = True
+        return
     target = os.path.join(tempfile.mkdtemp(prefix="rxedges-code-"), "rxedges.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
         for folder, _, files in os.walk(package_dir):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxedges.functions.text import file_name
-from rxedges.session import Workspace, session_conf
+from rxedges.session import Workspace, session_conf, ship_code
 from rxedges.sources import spl
 
 DEFAULT_CODES = spl.DEFAULT_CODES
@@ -88,6 +88,7 @@ def decode_archives(label_files: DataFrame, codes=DEFAULT_CODES, keep_xml: bool
     Lazy; ``write_parsed`` runs it with small Arrow batches and writes it once.
     """
     kept = label_files.where(~is_junk("path")).select("path", "content")
+    ship_code(label_files.sparkSession)
     cores = kept.sparkSession.sparkContext.defaultParallelism
     if kept.rdd.getNumPartitions() < cores:
         # A few large input files give fewer scan tasks than cores; spread the

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxedges.session import ship_code
+
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -134,6 +136,7 @@ def _scan(skip_rows: int):
 
 def scan_workbooks(files: DataFrame, skip_rows: int = 0) -> DataFrame:
     """(path, content) workbook rows to (path, row_no, cells, status) sheet rows."""
+    ship_code(files.sparkSession)
     return files.select("path", "content").mapInArrow(_scan(skip_rows), ROW_SCHEMA)
 
 
