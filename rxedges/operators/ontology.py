@@ -4,12 +4,13 @@ The hierarchy is the distinct set of ``biolink:subclass_of`` edges whose ends
 are both MONDO ids; ``object`` is the parent and ``subject`` the child.
 
 Reachability is a breadth-first frontier loop: each round joins the newest
-frontier to the edges, removes pairs already visited and writes the round as a
-reliable checkpoint, so lineage never grows with depth and a lost executor
-recomputes one round only. Closures are computed once per distinct start node
-(not once per drug or list row) and joined back to the lists afterwards. The
-number of rounds is the depth of the hierarchy; cycles end because visited
-pairs are never revisited.
+frontier to the (broadcast, size-checked) edges, removes pairs already
+visited and writes the new level as Parquet below the checkpoint directory,
+so lineage never grows with depth and a lost executor recomputes one level
+only. Closures are computed once per distinct start node (not once per drug
+or list row) and joined back to the lists afterwards. The number of rounds is
+the depth of the hierarchy; cycles end because visited pairs are never
+revisited.
 """
 
 from __future__ import annotations
