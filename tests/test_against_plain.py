@@ -150,3 +150,10 @@ def test_contraindication_list_matches_plain(pipe, medium_dir):
     want = plain.contraindication_list(medium_dir)[cols]
     assert rows(pipe.contraindication_list, cols) == sorted(
         tuple(None if pd.isna(v) else v for v in t) for t in want.itertuples(index=False, name=None))
+
+
+def test_archive_scan_statuses_match_plain(spark, medium_dir):
+    files = plain.load(medium_dir, "label_files")
+    want = {p: plain.mine(c)[0] for p, c in zip(files.path, files.content) if not plain.junk(p)}
+    got = {r.path: r.status for r in Q.label_archive_scan(spark, medium_dir).select("path", "status").collect()}
+    assert got == want
