@@ -330,3 +330,22 @@ def contraindication_list(data_dir: str) -> pd.DataFrame:
                      "is_allergen": tags.get(("allergen_tag", name)),
                      "is_diagnostic_agent": tags.get(("diagnostic_tag", name))})
     return pd.DataFrame(rows)
+
+
+def paths_from(children: dict, names: dict, seed: str, limit: int = 2) -> list[tuple[str, str]]:
+    """(reached, 'a-->b') for every simple path from seed, expanding nodes with at most ``limit`` children."""
+    out = []
+    if len(children.get(seed, ())) > limit:
+        return out
+
+    def walk(node, trail, labels):
+        for child in sorted(children.get(node, ())):
+            if child in trail:
+                continue
+            label = names.get(node)
+            chain = labels + ([label.lower()] if label is not None else [])
+            out.append((child, "-->".join(chain)))
+            if len(children.get(child, ())) <= limit:
+                walk(child, trail | {child}, chain)
+    walk(seed, {seed}, [])
+    return out

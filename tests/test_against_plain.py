@@ -157,3 +157,15 @@ def test_archive_scan_statuses_match_plain(spark, medium_dir):
     want = {p: plain.mine(c)[0] for p, c in zip(files.path, files.content) if not plain.junk(p)}
     got = {r.path: r.status for r in Q.label_archive_scan(spark, medium_dir).select("path", "status").collect()}
     assert got == want
+
+
+def test_downfill_with_path_matches_plain(spark, medium_dir, pipe):
+    children = plain.hierarchy(medium_dir)
+    nodes = plain.load(medium_dir, "disease_nodes")
+    names = {i: (None if pd.isna(n) else n) for i, n in zip(nodes.id, nodes.name)}
+    lst = pipe.indication_list.select("drug_id", "disease_id").collect()
+    want = sorted((r.drug_id, r.disease_id, reached, chain)
+                  for r in lst for reached, chain in plain.paths_from(children, names, r.disease_id))
+    got = sorted((r.drug_id, r.seed_id, r.reached_id, r.path_labels)
+                 for r in Q.downfill_with_path(spark, medium_dir).collect())
+    assert got == want
