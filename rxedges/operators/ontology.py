@@ -71,11 +71,6 @@ def dangling_edges(h: DataFrame, nodes: DataFrame) -> DataFrame:
 BROADCAST_EDGE_ROWS = 2_000_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def _level_store(spark):
     """A fresh folder below the checkpoint directory for the levels of one walk."""
     import uuid
@@ -104,9 +99,10 @@ def reach(starts: DataFrame, h: DataFrame, expandable: DataFrame | None = None,
     edges = h.select(F.col("parent").alias("node"), "child")
     if expandable is not None:
         edges = edges.join(expandable.select("node").distinct(), "node", "left_semi")
-    edges.write.parquet(f"{store}/edges")
+    edge_rows = Observation("walk_edges")
+    edges.observe(edge_rows, F.count(F.lit(1)).alias("rows")).write.parquet(f"{store}/edges")
     edges = spark.read.parquet(f"{store}/edges")
-    if fits_broadcast(edges, BROADCAST_EDGE_ROWS):
+    if edge_rows.get["rows"] <= BROADCAST_EDGE_ROWS:
         edges = F.broadcast(edges)
     starts = starts.select("src", "node").distinct()
     levels: list[DataFrame] = []
