@@ -169,3 +169,55 @@ def test_downfill_with_path_matches_plain(spark, medium_dir, pipe):
     got = sorted((r.drug_id, r.seed_id, r.reached_id, r.path_labels)
                  for r in Q.downfill_with_path(spark, medium_dir).collect())
     assert got == want
+
+
+def test_linking_ambiguity_matches_plain(spark, medium_dir, pipe):
+    syn = plain.load(medium_dir, "concept_synonyms")
+    eq = dict(zip(*[plain.load(medium_dir, "concept_equivalents")[c] for c in ("curie", "canonical_id")]))
+    by_form = {}
+    for r in syn.itertuples():
+        f = plain.nf(r.synonym)
+        if f:
+            by_form.setdefault((r.concept_type, f), set()).add(eq.get(r.curie, r.curie))
+    link = plain.link_table(medium_dir)
+    want = {}
+    for r in pipe.names.collect():
+        ids = by_form.get((r.concept_type, plain.nf(r.name)), set())
+        if len(ids) >= 2:
+            want[(r.concept_type, r.name)] = (sorted(ids), link(r.concept_type, r.name)[2])
+    got = {(r.concept_type, r.name): (list(r.canonical_ids), r.chosen_id)
+           for r in Q.linking_ambiguity(spark, medium_dir).collect()}
+    assert got == want
+
+
+def test_combine_evidence_matches_plain(spark, medium_dir):
+    link = plain.link_table(medium_dir)
+    overrides = {}
+    for r in plain.load(medium_dir, "drug_overrides").sort_values("row_no").itertuples():
+        overrides[(r.source, r.name)] = None if plain.isnull(r.curie) else r.curie
+    rank = {"FDA": 0, "EMA": 1, "PMDA": 2}
+    pairs = {}
+    for r in plain.mentions(medium_dir).itertuples():
+        dis = link("disease", r.disease_name)[2]
+        drug = link("drug", r.drug_name)[2]
+        if r.source in ("EMA", "PMDA") and (r.source, r.drug_name) in overrides:
+            drug = overrides[(r.source, r.drug_name)]
+        if drug is None or dis is None:
+            continue
+        pairs.setdefault((drug, dis), []).append(((rank[r.source], r.passage_key, r.item_no), r))
+
+    def joined(values):
+        seen = []
+        for v in values:
+            if v is not None and v not in seen:
+                seen.append(v)
+        return "; ".join(seen) if seen else None
+
+    want = {}
+    for key, ms in pairs.items():
+        ms = [m for _, m in sorted(ms, key=lambda x: x[0])]
+        want[key] = (joined(m.drug_name for m in ms), joined(m.disease_name for m in ms),
+                     joined(m.text for m in ms), len(ms))
+    got = {(r.drug_id, r.disease_id): (r.drug_names, r.disease_names, r.texts, r.mentions)
+           for r in Q.combine_evidence(spark, medium_dir).collect()}
+    assert got == want
