@@ -221,3 +221,25 @@ def test_combine_evidence_matches_plain(spark, medium_dir):
     got = {(r.drug_id, r.disease_id): (r.drug_names, r.disease_names, r.texts, r.mentions)
            for r in Q.combine_evidence(spark, medium_dir).collect()}
     assert got == want
+
+
+def test_unlinked_mentions_match_plain(spark, medium_dir):
+    link = plain.link_table(medium_dir)
+    ind = plain.mentions(medium_dir)
+    con = plain.mentions(medium_dir, "contraindication")
+    usage = {}
+    for frame in (ind, con):
+        for r in frame.itertuples():
+            for ctype, name in (("disease", r.disease_name), ("drug", r.drug_name)):
+                usage.setdefault((ctype, name), []).append(r.source)
+    names = {("disease", n) for n in set(ind.disease_name) | set(con.disease_name)}
+    names |= {("drug", n) for n in plain.passages(medium_dir).drug_name.dropna()}
+    want = {}
+    for ctype, name in names:
+        status = link(ctype, name)[4]
+        if status != "ok":
+            used = usage.get((ctype, name), [])
+            want[(ctype, name)] = (status, len(used), sorted(set(used)))
+    got = {(r.concept_type, r.name): (r.status, r.mentions, list(r.sources))
+           for r in Q.unlinked_mentions(spark, medium_dir).collect()}
+    assert got == want
