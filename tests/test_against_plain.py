@@ -243,3 +243,29 @@ def test_unlinked_mentions_match_plain(spark, medium_dir):
     got = {(r.concept_type, r.name): (r.status, r.mentions, list(r.sources))
            for r in Q.unlinked_mentions(spark, medium_dir).collect()}
     assert got == want
+
+
+def test_pending_requests_match_plain(spark, medium_dir):
+    pas = plain.passages(medium_dir)
+    needed = {}
+    for r in pas.itertuples():
+        if r.polarity == "indication":
+            needed[("indication_list", r.source, r.passage_key)] = r.drug_name
+        elif r.source == "FDA":
+            needed[("contraindication_list", r.source, r.passage_key)] = r.drug_name
+    for name in set(pas[pas.source == "FDA"].drug_name):
+        for task in ("allergen_tag", "diagnostic_tag"):
+            needed[(task, "FDA", name)] = name
+    cur = plain.current_replies(medium_dir)
+    done = set(zip(cur.task, cur.source, cur.subject))
+    log = plain.load(medium_dir, "model_replies")
+    want = {}
+    for key, drug in needed.items():
+        if key in done:
+            continue
+        rows = log[(log.task == key[0]) & (log.source == key[1]) & (log.subject == key[2])]
+        last = rows.sort_values(["requested_at", "reply_id"]).status.iloc[-1] if len(rows) else None
+        want[key] = (drug, rows.reply_id.nunique(), last)
+    got = {(r.task, r.source, r.subject): (r.drug_name, r.attempts, r.last_status)
+           for r in Q.pending_model_requests(spark, medium_dir).collect()}
+    assert got == want
