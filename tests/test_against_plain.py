@@ -269,3 +269,33 @@ def test_pending_requests_match_plain(spark, medium_dir):
     got = {(r.task, r.source, r.subject): (r.drug_name, r.attempts, r.last_status)
            for r in Q.pending_model_requests(spark, medium_dir).collect()}
     assert got == want
+
+
+def test_latest_versions_and_history_match_plain(spark, medium_dir, pipe):
+    lab = plain.labels(medium_dir)
+    times = dict(zip(*[plain.load(medium_dir, "label_files")[c] for c in ("path", "modification_time")]))
+    best = {}
+    for r in lab.itertuples():
+        if plain.isnull(r.set_id):
+            continue
+        v = None if r.version is None or r.version != r.version else int(r.version)
+        key = (v is None, -(v or 0), -times[r.path].value, r.path)
+        if r.set_id not in best or key < best[r.set_id][0]:
+            best[r.set_id] = (key, v, r.path)
+    got = {r.set_id: (r.version, r.path) for r in Q.label_latest_versions(spark, medium_dir).collect()}
+    assert got == {s: (v, p) for s, (_, v, p) in best.items()}
+
+    versions = {}
+    for r in lab.itertuples():
+        if plain.isnull(r.set_id) or r.version is None or r.version != r.version:
+            continue
+        versions.setdefault((r.set_id, int(r.version)), []).append((r.path, r.indications_text))
+    want = {}
+    for (s, v), rows in versions.items():
+        lower = [w for (t, w) in versions if t == s and w < v]
+        text = min(rows)[1]
+        changed = None if not lower else text != min(versions[(s, max(lower))])[1]
+        want[(s, v)] = (len(rows), changed)
+    got = {(r.set_id, r.version): (r.paths, r.indications_changed)
+           for r in Q.label_version_history(spark, medium_dir).collect()}
+    assert got == want
