@@ -299,3 +299,25 @@ def test_latest_versions_and_history_match_plain(spark, medium_dir, pipe):
     got = {(r.set_id, r.version): (r.paths, r.indications_changed)
            for r in Q.label_version_history(spark, medium_dir).collect()}
     assert got == want
+
+
+def test_coverage_reports_match_plain(spark, medium_dir):
+    ind = plain.indication_list(medium_dir)
+    con = plain.contraindication_list(medium_dir)
+    ours = set(zip(ind.drug_id, ind.disease_id))
+    eq = dict(zip(*[plain.load(medium_dir, "concept_equivalents")[c] for c in ("curie", "canonical_id")]))
+    ref = plain.load(medium_dir, "reference_pairs")
+    want = {}
+    for kg, g in ref.groupby("kg"):
+        mapped = {(eq.get(d, d), eq.get(s, s)) for d, s in zip(g.drug, g.disease)}
+        want[kg] = (len(mapped), len(mapped & ours), len(ours - mapped))
+    got = {r.kg: (r.kg_pairs, r.shared, r.ours_only) for r in Q.reference_coverage_by_kg(spark, medium_dir).collect()}
+    assert got == want
+
+    labels = {v for v in list(ind.drug_label) + list(con.drug_label) if not plain.isnull(v)}
+    t = plain.load(medium_dir, "target_entities")
+    theirs = {v for v in t[t.entity_type == "drug"].label if not plain.isnull(v)}
+    want = {x: "both" if x in labels and x in theirs else "ours_only" if x in labels else "list_only"
+            for x in labels | theirs}
+    got = {r.label: r.region for r in Q.drug_list_overlap(spark, medium_dir).collect()}
+    assert got == want
