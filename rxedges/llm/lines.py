@@ -42,7 +42,8 @@ def later_copies(docs: DataFrame, min_words: int = 50, ws: Workspace | None = No
                    .dropDuplicates(KEY), "line_ids")
     every = ids.select(*KEY, F.posexplode("lines").alias("at", "l")).select(*KEY, "at", "l.*")
     # Only unbroken stretches of repeated lines with enough words can hold a repeated run.
-    repeated = every.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line")
+    # (Written first, as Spark can split a hot line's rows in a join only if neither side is still being grouped.)
+    repeated = ws.write(every.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line"), "repeated_lines")
     by_place = Window.partitionBy(*KEY).orderBy("at")
     stretch = [*KEY, "stretch"]
     stretches = (every.join(repeated, "line").withColumn("stretch", F.col("at") - F.row_number().over(by_place))
@@ -86,7 +87,8 @@ def later_copies(docs: DataFrame, min_words: int = 50, ws: Workspace | None = No
                       .select(*KEY, F.explode(F.transform("runs", named)).alias("r")).select(*KEY, "r.*"), "named_runs")
     name = ["size", "head", "tail"]
     place = F.struct(*KEY, "at")
-    first = places.groupBy(*name).agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = ws.write(places.groupBy(*name).agg(F.min(place).alias("original"), F.count("*").alias("n"))
+                     .where("n > 1").drop("n"), "first_places")
     later = (places.join(first, name).where(place > F.col("original"))
              .select(*KEY, F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end")))
     # Overlapping ranges are merged, so a document's cuts are few.
