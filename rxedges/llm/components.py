@@ -1,8 +1,9 @@
 """Connected components of a link table, by alternating star contraction.
 
 Each pass is two grouped minima and two joins. A hub with many links is
-combined before the shuffle in the minima and can be split by Spark in the
-joins, so no vertex's neighbours are ever gathered in one row.
+combined before the shuffle in the minima. They are written before they are
+joined, since Spark splits a hub's rows in a join only if neither side is still
+being grouped. No vertex's neighbours are ever gathered in one row or task.
 """
 
 from __future__ import annotations
@@ -30,9 +31,11 @@ def connected_components(links: DataFrame, ws: Workspace, name: str = "component
     while before[0]:
         step += 1
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        root = large.groupBy("u").agg(F.min("v").alias("m"))
+        least = ws.write(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")),
+                         f"{name}_{step}_least")
+        large = ws.write(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                         .distinct(), f"{name}_{step}_large")
+        root = ws.write(large.groupBy("u").agg(F.min("v").alias("m")), f"{name}_{step}_root")
         small = large.join(root, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = ws.write(small.unionByName(root.select("u", F.col("m").alias("v"))).distinct(), f"{name}_{step}")
         after = _digest(edges)

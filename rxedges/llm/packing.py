@@ -129,7 +129,7 @@ def _fill(left: dict[int, int], longest: int, room: int) -> dict[int, int]:
     return chosen
 
 
-def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, lanes: int = 64,
+def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, lane_rows: int = 500_000,
          ws: Workspace | None = None) -> DataFrame:
     """The pieces of ``tokenized_pieces`` with ``sequence_id`` and ``offset`` in their sequence.
 
@@ -140,7 +140,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, lanes:
     spark = docs.sparkSession
     ws = ws or Workspace(spark)
     pieces = ws.write(tokenized_pieces(docs, tokenizer_path, capacity), "pieces")
-    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes))
+    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(64 + pieces.count() // lane_rows))
     # A piece's number within its length: its number in its lane, after all earlier lanes.
     per_lane = pieces.groupBy("length", lane.alias("lane")).agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)

@@ -26,7 +26,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NULL_KEY = -(1 << 63)
 
 
-def resolve_revisits(headers: DataFrame, min_bytes: int = 100) -> DataFrame:
+def resolve_revisits(headers: DataFrame, ws: Workspace, min_bytes: int = 100) -> DataFrame:
     """``headers`` (page_id, payload_digest, payload_bytes) with ``refers_to``.
 
     Of the pages that share a payload of at least ``min_bytes``, the one with the
@@ -34,8 +34,10 @@ def resolve_revisits(headers: DataFrame, min_bytes: int = 100) -> DataFrame:
     it. Rows that repeat that page_id are responses too. A null page_id is never
     an original if another page has the payload.
     """
-    first = (headers.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
-             .agg(F.min("page_id").alias("original"), F.count("*").alias("pages")).where("pages > 1").drop("pages"))
+    # Written before the join, so that Spark can split the headers of a very common payload.
+    first = ws.write(headers.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
+                     .agg(F.min("page_id").alias("original"), F.count("*").alias("pages"))
+                     .where("pages > 1").drop("pages"), "originals")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
     return headers.join(first, "payload_digest", "left").withColumn("refers_to", refers).drop("original")
 
@@ -56,7 +58,7 @@ def write_archives(pages: DataFrame, path: str, archive_mb: int = 32, min_bytes:
                                    .alias("payload_bytes")), "page_headers")
     total = headers.agg(F.sum("payload_bytes")).first()[0] or 0
     files = 1 + total // (archive_mb * 1_000_000)
-    resolved = (resolve_revisits(headers, min_bytes).select("id_key", "payload_digest", "refers_to")
+    resolved = (resolve_revisits(headers, ws, min_bytes).select("id_key", "payload_digest", "refers_to")
                 .dropDuplicates(["id_key", "payload_digest"]))
     joined = rows.repartition(files, "id_key", "payload_digest").join(resolved, ["id_key", "payload_digest"])
 
