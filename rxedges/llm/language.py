@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxedges.llm.sampling import drawn
 from rxedges.session import ship_code
 
 UNDETERMINED = "und"
@@ -81,8 +82,7 @@ def train(labelled: DataFrame, docs_per_language: int = 2_000, max_grams: int =
         raise ValueError("no labelled text to learn languages from")
     languages = sorted(counts)
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / counts[k]))])
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
-    chosen = rows.where(draw < share[F.col("lang")]).select(
+    chosen = rows.where(drawn("doc_id", share[F.col("lang")])).select(
         F.concat(F.lit(PAD), F.lower("text")).alias("text"),
         F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int").alias("language"))
 

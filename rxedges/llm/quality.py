@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxedges.llm.sampling import drawn
 from rxedges.session import ship_code
 
 FEATURES = ["log_bytes", "log_words", "word_bytes", "distinct_words", "top_word", "line_words", "distinct_lines",
@@ -160,12 +161,13 @@ def fit(features: np.ndarray, good: np.ndarray, bins: int = 32, rounds: int = 15
 def train(featured: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> AdditiveModel:
     """Fit on labelled documents: ``featured`` from ``with_features``, ``labels`` (doc_id, quality).
 
-    At most ``max_rows`` labelled rows are used, chosen by a hash of doc_id, which
+    About ``max_rows`` labelled rows are used, chosen by a hash of doc_id, which
     bounds what reaches the driver. Null labels are left out; raises ValueError if
     none remain.
     """
-    rows = (featured.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows).select("features", "quality").collect())
+    known = labels.where("quality is not null").select("doc_id", "quality")
+    some = known.where(drawn("doc_id", max_rows / max(1, known.count())))
+    rows = featured.join(some, "doc_id").select("features", "quality").collect()
     if not rows:
         raise ValueError("no labelled document to learn quality from")
     return fit(np.array([r["features"] for r in rows]), np.array([r["quality"] for r in rows]))

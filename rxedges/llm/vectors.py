@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxedges.llm.components import connected_components, merge_roots
+from rxedges.llm.sampling import drawn
 from rxedges.session import Workspace, ship_code
 
 
@@ -51,7 +52,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, margin: float
     64 dimensions is a matter of one pair in many thousands. None stands for half
     the distance of the loosest link: every link is then found for certain, but
     far more copies are sent.
-    Centroids are fitted on at most ``sample_rows`` vectors.
+    Centroids are fitted on about ``sample_rows`` vectors, chosen by a hash of the id.
     """
     spark = vectors.sparkSession
     ship_code(spark)
@@ -64,8 +65,8 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, margin: float
                         .agg(F.min("vec_id").alias("vertex"), F.count("*").alias("copies")), "distinct_vectors")
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     cells = min(max_cells, -(-largest // cell_rows) or 1)
-    sample = [np.array(r[0]) for r in distinct.orderBy(F.xxhash64("vertex"), "vertex").limit(sample_rows if cells > 1 else 1)
-              .select("embedding").collect()]
+    some = distinct.where(drawn("vertex", sample_rows / max(1, distinct.count()))) if cells > 1 else distinct.limit(1)
+    sample = [np.array(r[0]) for r in some.select("embedding").collect()]
     length = max(map(len, sample), default=1)
     unit = np.array([v / np.linalg.norm(v) for v in sample if len(v) == length]).reshape(-1, length)
     cells = min(cells, max(1, len(unit)))
