@@ -12,17 +12,24 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxedges.session import Workspace, ship_code
+from rxedges.session import Workspace, session_conf, ship_code
 
 MARK = "▁"
-#: A run of white space marks with the characters after it. Pieces have marks only in front.
-WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+#: Letters, without digits of any kind.
+LETTER = r"[^\W\d_\xb2\xb3\xb9\xbc-\xbe]"
+OTHER = rf"(?:(?!{LETTER})[^{MARK}])"
+#: White space marks with the characters after them. Pieces have marks only in front.
+ANY_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+#: The same, cut between letters and other characters.
+PLAIN_WORD = re.compile(f"{MARK}*{LETTER}+|{MARK}*{OTHER}+|{MARK}+")
+MIXED = re.compile(f"{LETTER}{OTHER}|{OTHER}{LETTER}")
 
 
 @dataclass
@@ -34,6 +41,18 @@ class PieceTable:
     unknown: int
     texts: list[str]
 
+    def words_of(self, text: str | None) -> list[str]:
+        """The words of a text, in order, with white space as marks; none for null and empty texts.
+
+        No piece may reach over the end of a word. So words end between letters and
+        other characters only if no piece mixes these.
+        """
+        return self.word.findall(MARK + text.replace(" ", MARK)) if text else []
+
+    @cached_property
+    def word(self) -> re.Pattern:
+        return ANY_WORD if any(MIXED.search(p.lstrip(MARK)) for p, _, _ in self.pieces) else PLAIN_WORD
+
     @property
     def longest(self) -> int:
         return max(len(p) for p, _, _ in self.pieces)
@@ -70,11 +89,6 @@ def load_pieces(model_path: str, ranked: bool | None = None) -> PieceTable:
                       [model.id_to_piece(i) for i in size])
 
 
-def words_of(text: str | None) -> list[str]:
-    """The words of a text, in order, with white space as marks; none for null and empty texts."""
-    return WORD.findall(MARK + text.replace(" ", MARK)) if text else []
-
-
 def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
     """Rows (word, ids) for distinct ``words`` (column word).
 
@@ -87,9 +101,15 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
                                        "part string, id int, score double")
     letters = words.withColumn("letters", F.filter(F.split("word", ""), lambda c: c != ""))
     size = F.size("letters")
+
+    def part(end, n):
+        """The ``n`` characters up to ``end``; in long words their list is faster to cut than the string."""
+        return F.when(size <= 64, F.substring("word", end - n + 1, n)).otherwise(
+            F.array_join(F.slice("letters", end - n + 1, n), ""))
+
     substrings = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda end: F.transform(
         F.sequence(F.lit(1), F.least(end, F.lit(longest))), lambda n: F.struct(
-            end.alias("end"), n.alias("n"), F.array_join(F.slice("letters", end - n + 1, n), "").alias("part")))))
+            end.alias("end"), n.alias("n"), part(end, n).alias("part")))))
     # The vocabulary has a fixed size, whatever the corpus.
     edges = (letters.where(size > 0).select("word", F.inline(substrings)).join(F.broadcast(vocabulary), "part", "left")
              .where("id is not null or n = 1")
@@ -131,18 +151,20 @@ def encode(docs: DataFrame, table: PieceTable, chunk_mb: int = 16, ws: Workspace
             for number, some in pdf.groupby("chunk"):
                 found = set()
                 for text in some["text"]:
-                    found.update(words_of(text))
+                    found.update(table.words_of(text))
                 yield pd.DataFrame({"chunk": number, "word": list(found)})
 
     held = ws.write(rows.select("chunk", "text").mapInPandas(words, "chunk int, word string").distinct(), "chunk_words")
-    encoded = ws.write(encode_words(held.select("word").distinct(), table), "encoded_words")
+    # Lattices are small but many: let tasks group them in memory rather than sort all edges.
+    with session_conf(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000"}):
+        encoded = ws.write(encode_words(held.select("word").distinct(), table), "encoded_words")
     known = held.join(encoded, "word")
 
     def assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         ids = {w: [k for i in own for k in ([i] if i >= 0 else table.fallback(-1 - i))]
                for w, own in zip(words["word"], words["ids"])}
         return pd.DataFrame({"doc_id": texts["doc_id"].astype("Int64"),
-                             "ids": [[i for w in words_of(t) for i in ids[w]] for t in texts["text"]]})
+                             "ids": [[i for w in table.words_of(t) for i in ids[w]] for t in texts["text"]]})
 
     return (rows.groupBy("chunk").cogroup(known.groupBy("chunk"))
             .applyInPandas(assemble, "doc_id long, ids array<int>"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxedges.llm import language, lines, packing, pii, quality, search, simhash, vectors, warc
+from rxedges.llm import language, lines, packing, pieces, pii, quality, search, simhash, vectors, warc
 from rxedges.llm.sampling import held_out
 from rxedges.session import Workspace
 
@@ -88,3 +88,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints of four-word shingles differ in at most four bits."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"), words=4, max_distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text that they decode to."""
+    table = pieces.load_pieces(tokenizer_file("piece_bpe_32k.model"))
+    return pieces.decode(pieces.encode(_table(spark, data_dir, "documents"), table), table)
