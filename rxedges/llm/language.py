@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,35 +170,33 @@ def compile_model(languages: list[str], gram: np.ndarray, n: np.ndarray, table_m
     return LanguageModel(languages, symbol, state, bits, size)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The input rows with two more columns, ``lang_pred`` and ``score``.
+def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The input rows with two more columns, the language and its score.
 
-    Whole texts are scored. ``score`` is the probability of the chosen language
+    Whole texts are scored. The score is the probability of the chosen language
     given equal odds before reading. A text that is null or has no letter is
     ``und`` with score 0; ties go to the language that sorts first. Input columns
-    named lang_pred or score are replaced.
+    with one of the two ``names`` are replaced.
     """
     spark = docs.sparkSession
     ship_code(spark)
     shared = spark.sparkContext.broadcast(model)
-    own = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    read = F.when(has_letter, F.concat(F.lit(PAD), F.lower("text")))
-    given = docs.select(*own, read.alias("__read"))
+    own = [c for c in docs.columns if c not in names]
+    at = own.index("text")
 
     def work(batches):
         for batch in batches:
-            column = batch.column(batch.num_columns - 1)
-            letter = np.asarray(column.is_valid())
-            data, offsets = _bytes_of(column.fill_null(PAD))
+            text = batch.column(at)
+            letter = pc.match_substring_regex(text, r"\p{L}").fill_null(False)
+            read = pc.if_else(letter, pc.utf8_lower(text), "")
+            data, offsets = _bytes_of(pc.binary_join_element_wise(PAD, read, ""))
             lengths = shared.value.code_lengths(data, offsets)
             odds = np.exp2(lengths.min(1, keepdims=True) - lengths).sum(1)
-            names = np.where(letter, np.array(shared.value.languages, object)[lengths.argmin(1)], UNDETERMINED)
-            added = [pa.array(names, pa.string()), pa.array(np.where(letter, 1 / odds, 0.0))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], names=[*own, "lang_pred", "score"])
+            best = pa.array(np.array(shared.value.languages, object)[lengths.argmin(1)], pa.string())
+            added = [pc.if_else(letter, best, UNDETERMINED), pc.if_else(letter, pa.array(1 / odds), 0.0)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*own, *names])
 
-    schema = docs.select(*own).schema.add("lang_pred", "string").add("score", "double")
-    return given.mapInArrow(work, schema)
+    return docs.select(*own).mapInArrow(work, docs.select(*own).schema.add(names[0], "string").add(names[1], "double"))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -206,5 +205,5 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     Texts that are null or lack letters go, as do those for which no language is
     likelier than ``min_score``.
     """
-    marked = identify(docs.select("*", F.struct(*docs.columns).alias("__row")).select("__row", "text"), model)
-    return marked.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("__row.*")
+    marked = identify(docs, model, ("__language", "__score"))
+    return marked.where((F.col("__language") != UNDETERMINED) & (F.col("__score") >= min_score)).select(docs.columns)

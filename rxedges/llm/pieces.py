@@ -152,7 +152,7 @@ def encode(docs: DataFrame, table: PieceTable, chunk_mb: int = 16, ws: Workspace
                 found = set()
                 for text in some["text"]:
                     found.update(table.words_of(text))
-                yield pd.DataFrame({"chunk": number, "word": list(found)})
+                yield pd.DataFrame({"chunk": number, "word": pd.Series(list(found), dtype=object)})
 
     held = ws.write(rows.select("chunk", "text").mapInPandas(words, "chunk int, word string").distinct(), "chunk_words")
     # Lattices are small but many: let tasks group them in memory rather than sort all edges.

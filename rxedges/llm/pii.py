@@ -94,7 +94,7 @@ def with_candidates(docs: DataFrame) -> DataFrame:
         case = (F.when(match.rlike("[a-z]"), "a").otherwise(""), F.when(match.rlike("[A-Z]"), "A").otherwise(""),
                 F.when(match.rlike("[_/+-]"), "-").otherwise(""))
         votes = [
-            F.when(match.rlike("^(?:[0-9a-f]{16,}|[0-9A-Z]{16,}|[0-9A-Za-z_-]{24,})$") & match.rlike("[A-Za-z]"), "1").otherwise("0"),
+            F.when(match.rlike("^(?:[0-9a-f]{16,128}|[0-9A-Z]{16,128}|[0-9A-Za-z_-]{24,128})$") & match.rlike("[A-Za-z]"), "1").otherwise("0"),
             F.when(match.rlike("^(?:" + "|".join(KEY_PREFIXES) + ")"), "1").otherwise("0"),
             F.when(before.rlike(KEY_WORDS), "1").otherwise("0"),
             F.when(match.rlike("^[0-9/+-]+$"), "1").otherwise("0"),
