@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,8 +75,9 @@ class PandasBackend:
     """Calls ``fn(pandas.DataFrame) -> pandas.DataFrame`` on batches of requests inside tasks.
 
     ``fn`` receives columns request_key, task, request_text, input_text and
-    returns request_key, reply and status ('ok' or anything else). An
-    exception fails only the batch's requests, which are marked 'error'.
+    returns request_key, reply and status ('ok' or anything else). If a batch
+    raises an exception, its requests are sent one by one, and only those that
+    fail again are marked 'error'.
     """
 
     def __init__(self, fn, partitions: int = 10):
@@ -85,15 +87,21 @@ class PandasBackend:
     def reply(self, requests: DataFrame) -> DataFrame:
         fn = self.fn
 
-        def run(batches):
+        def send(batch):
             import pandas as pd
-            for batch in batches:
-                try:
-                    out = fn(batch)
-                    yield out[["request_key", "reply", "status"]]
-                except Exception:
+            try:
+                yield fn(batch)[["request_key", "reply", "status"]]
+            except Exception:
+                if len(batch) > 1:
+                    for at in range(len(batch)):
+                        yield from send(batch.iloc[at: at + 1].reset_index(drop=True))
+                else:
                     yield pd.DataFrame({"request_key": batch["request_key"], "reply": None, "status": "error"})
 
+        def run(batches):
+            for batch in batches:
+                yield from send(batch)
+
         ship_code(requests.sparkSession)
         cols = requests.select("request_key", "task", "request_text", "input_text")
         return cols.repartition(self.partitions, "request_key").mapInPandas(run, REPLY_SCHEMA)
@@ -195,10 +203,15 @@ class OfflineBackend:
 
 
 def stored_replies(spark, store: str) -> DataFrame:
-    """The reply store: one row per request key (the first reply stored for it)."""
+    """The reply store: one row per request key (the first reply stored for it).
+
+    A store that does not exist yet is empty; any other error in reading it is raised.
+    """
     try:
         rows = spark.read.parquet(store)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "request_key string, reply string, stored_at timestamp")
     return rows.groupBy("request_key").agg(F.min_by("reply", "stored_at").alias("reply"),
                                            F.min("stored_at").alias("stored_at"))

@@ -85,30 +85,34 @@ def candidate_concepts(names: DataFrame, synonyms: DataFrame, concept_type: str
     score is 1.0 for an equal normal form, else the token Jaccard index. The
     token join emits one row per shared token; a grouped count gives the
     intersection size, from which Jaccard follows without pairwise arrays.
+    Names with equal normal forms are scored once, and the many pairs carry
+    hashes of their forms; texts are joined back to the top k only.
     The per-name top-k is a window limit that Spark applies before its
     shuffle as well as after it.
     """
-    n = names.select("name", distinct_tokens("name").alias("nt")).where(F.size("nt") > 0).distinct()
-    n_tok = n.select("name", F.size("nt").alias("nsize"), F.explode("nt").alias("tok"))
+    n = names.select("name", F.xxhash64(normal_form("name")).alias("nid"), distinct_tokens("name").alias("nt")).where(
+        F.size("nt") > 0).distinct()
+    n_tok = n.select("nid", F.size("nt").alias("nsize"), F.explode("nt").alias("tok")).distinct()
 
     forms = synonym_forms(synonyms.where(F.col("concept_type") == concept_type))
-    s = forms.select(F.col("nf").alias("snf")).distinct().select("snf", F.array_distinct(F.split("snf", " ")).alias("st"))
-    s_tok = s.select("snf", F.size("st").alias("ssize"), F.explode("st").alias("tok"))
+    forms = forms.select("nf", F.xxhash64("nf").alias("sid"), "curie").distinct()
+    s = forms.select("sid", "nf").distinct().select("sid", F.array_distinct(F.split("nf", " ")).alias("st"))
+    s_tok = s.select("sid", F.size("st").alias("ssize"), F.explode("st").alias("tok"))
 
     # Equal normal forms have equal token sets, so their Jaccard index is already 1.0.
-    shared = n_tok.join(s_tok, "tok").groupBy("name", "nsize", "snf", "ssize").agg(F.count(F.lit(1)).alias("inter"))
+    shared = n_tok.join(s_tok, "tok").groupBy("nid", "nsize", "sid", "ssize").agg(F.count(F.lit(1)).alias("inter"))
     scored = shared.select(
-        "name", "snf",
+        "nid", "sid",
         (F.col("inter") / (F.col("nsize") + F.col("ssize") - F.col("inter"))).cast("double").alias("score"),
     )
     by_curie = (
-        scored.join(forms.select(F.col("nf").alias("snf"), "curie").distinct(), "snf")
-        .groupBy("name", "curie").agg(F.max("score").alias("score"))
+        scored.join(forms.select("sid", "curie").distinct(), "sid")
+        .groupBy("nid", "curie").agg(F.max("score").alias("score"))
     )
-    w = Window.partitionBy("name").orderBy(F.col("score").desc(), F.col("curie").asc())
+    w = Window.partitionBy("nid").orderBy(F.col("score").desc(), F.col("curie").asc())
     ranked = by_curie.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     labels = curie_labels(synonyms.where(F.col("concept_type") == concept_type)).drop("concept_type")
-    return ranked.join(labels, "curie", "left").select(
+    return ranked.join(n.select("name", "nid"), "nid").join(labels, "curie", "left").select(
         "name", F.col("rank").cast("int").alias("rank"), "curie", "label", "score"
     )
 
@@ -157,6 +161,16 @@ def repair_failed_links(links: DataFrame, synonyms: DataFrame, equivalents: Data
     )
 
 
+def patched_links(links: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The link table with the names of ``repair_failed_links`` linked; all other rows stay as they are."""
+    found = repairs.select("concept_type", "name", *[F.col(c).alias(f"new_{c}") for c in ("hit_id", "canonical_id", "canonical_label")])
+    new = F.col("new_hit_id").isNotNull()
+    return links.join(found, ["concept_type", "name"], "left").select(*[
+        F.when(new, F.lit(OK)).otherwise(F.col(c)).alias(c) if c == "status"
+        else F.when(new, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) if f"new_{c}" in found.columns
+        else F.col(c) for c in links.columns])
+
+
 def linking_ambiguity(names: DataFrame, links: DataFrame, synonyms: DataFrame,
                       equivalents: DataFrame) -> DataFrame:
     """Names whose synonyms map to two or more canonical ids, with the id chosen."""

@@ -171,10 +171,13 @@ def indication_context(current: DataFrame) -> DataFrame:
     ctx = current.where(F.col("task") == "indication_context").select(
         "subject", unfence("reply").alias("body")
     )
+    # The array is read as the only value of an object, so that text after it makes the reply unreadable.
     parsed = ctx.select(
         "subject",
-        F.when(F.col("body").startswith("["), F.from_json("body", _CONTEXT_SCHEMA)).alias("entries"),
-    )
+        F.when(F.col("body").startswith("["), F.from_json(
+            F.concat(F.lit('{"entries": '), "body", F.lit("}")), f"entries {_CONTEXT_SCHEMA}, damaged string",
+            {"columnNameOfCorruptRecord": "damaged"})).alias("reply"),
+    ).select("subject", F.when(F.col("reply.damaged").isNull(), F.col("reply.entries")).alias("entries"))
     unparsed = parsed.where(F.col("entries").isNull()).select(
         "subject", F.lit("unparsed").alias("status"),
         F.lit(None).cast("int").alias("entry_no"), F.lit(None).cast("string").alias("drug"),

@@ -278,3 +278,20 @@ def headline_counts(ind_downfilled: DataFrame, con_downfilled: DataFrame, signed
         count("drugs_both", overlap, F.col("region") == "both"),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def link_status_by_source(mentions: DataFrame, links: DataFrame) -> DataFrame:
+    """Per source and polarity, how many mentions have each pair of drug and disease link status.
+
+    ``mentions`` has source, polarity, drug_name and disease_name; ``share`` is out
+    of all mentions of that source and polarity.
+    """
+    status = links.select("concept_type", "name", "status")
+    drug = status.where("concept_type = 'drug'").select(F.col("name").alias("drug_name"), F.col("status").alias("drug_status"))
+    disease = status.where("concept_type = 'disease'").select(F.col("name").alias("disease_name"),
+                                                              F.col("status").alias("disease_status"))
+    counted = (mentions.groupBy("source", "polarity", "drug_name", "disease_name").agg(F.count("*").alias("n"))
+               .join(drug, "drug_name", "left").join(disease, "disease_name", "left")
+               .groupBy("source", "polarity", "drug_status", "disease_status").agg(F.sum("n").alias("mentions")))
+    whole = F.sum("mentions").over(Window.partitionBy("source", "polarity"))
+    return counted.withColumn("share", F.col("mentions") / whole)

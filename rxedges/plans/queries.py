@@ -25,9 +25,9 @@ from rxedges.operators import replies as R
 from rxedges.operators import reports as RP
 from rxedges.operators.sketches import heavy_hitters
 from rxedges.plans.pipeline import Pipeline
-from rxedges.session import Workspace
+from rxedges.session import PublishedTables, Workspace
 from rxedges.sources import label_archives as LA
-from rxedges.sources.delimited import write_tsv
+from rxedges.sources.delimited import read_tsv, write_tsv
 from rxedges.sources.tables import Tables
 from rxedges.streaming import labels as SL
 from rxedges.streaming import replies as SR
@@ -77,7 +77,8 @@ def label_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current label per set id (highest version), merged into the current-label table."""
     p = _p(spark, data_dir)
     rows = LB.with_modification_time(p.labels, p.tables.label_files)
-    current = p.ws.write(LB.merge_latest(None, rows), "current_labels")
+    published = PublishedTables(spark, data_dir)
+    current = published.replace(LB.merge_latest(published.latest("current_labels"), rows), "current_labels")
     return current.drop("modification_time")
 
 
@@ -202,11 +203,12 @@ def prefer_namespace(spark: SparkSession, data_dir: str, k: int = 30) -> DataFra
 
 
 def failed_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names that failed to link, re-linked with a prefix last word; patch table written."""
+    """Names that failed to link, re-linked with a prefix last word; the link table is written with these repairs."""
     p = _p(spark, data_dir)
     t = p.tables
-    return p.ws.stage("link_repairs", lambda: LK.repair_failed_links(p.links, t.concept_synonyms,
-                                                                      t.concept_equivalents))
+    repairs = p.ws.write(LK.repair_failed_links(p.links, t.concept_synonyms, t.concept_equivalents), "link_repairs")
+    p.ws.write(LK.patched_links(p.links, repairs), "patched_links")
+    return repairs
 
 
 def linking_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +223,39 @@ def offline_link_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return LK.verify_links(_p(spark, data_dir).links)
 
 
+def link_review_audit(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """Per linked or unlinked name: whether its first hit was confirmed, the options otherwise, and the id chosen."""
+    p = _p(spark, data_dir)
+    confirmed = LK.verify_links(p.links).where("verified").select("concept_type", "name", "verified")
+    names = p.links.select("concept_type", "name", "hit_id").join(confirmed, ["concept_type", "name"], "left")
+    open_names = names.where(F.col("verified").isNull())
+    options = reduce(DataFrame.unionByName, [
+        LK.candidate_concepts(open_names.where(F.col("concept_type") == kind).select("name"),
+                              p.tables.concept_synonyms, kind, k).withColumn("concept_type", F.lit(kind))
+        for kind in ("disease", "drug")])
+    listed = options.groupBy("concept_type", "name").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "curie", "label", "score"))).alias("c"))
+    first = "FIRST OPTION CORRECT"
+
+    def joined(field: str) -> F.Column:
+        return F.when(F.col("verified"), first).otherwise(F.coalesce(F.array_join(F.transform(
+            "c", lambda x: F.coalesce(x[field], F.lit(""))), "|"), F.lit("")))
+    best = F.get("c", F.lit(0))
+    return names.join(listed, ["concept_type", "name"], "left").select(
+        "concept_type", "name", "hit_id", F.coalesce("verified", F.lit(False)).alias("verified"),
+        F.when(F.col("verified"), F.col("hit_id")).when(best["score"] >= 0.5, best["curie"]).otherwise("NONE")
+        .alias("chosen_id"), joined("curie").alias("option_ids"), joined("label").alias("option_labels"))
+
+
+def link_status_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each regulator's mentions whose drug and disease link, by reason of failure."""
+    p = _p(spark, data_dir)
+    columns = ["source", "polarity", "drug_name", "disease_name"]
+    mentions = p.indication_mentions.withColumn("polarity", F.lit("indication")).select(*columns).unionByName(
+        p.contraindication_mentions.withColumns({"polarity": F.lit("contraindication"), "source": F.lit("FDA")}).select(*columns))
+    return RP.link_status_by_source(mentions, p.links)
+
+
 def offline_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verified disease links kept; others replaced by a good enough top candidate."""
     p = _p(spark, data_dir)
@@ -306,7 +341,7 @@ def ground_truth_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def signed_edge_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signed drug-disease table, overwritten in place at its published path."""
     p = _p(spark, data_dir)
-    return p.ws.write(E.signed_edges(p.indication_list, p.contraindication_list), "signed_edges", "overwrite")
+    return PublishedTables(spark, data_dir).replace(E.signed_edges(p.indication_list, p.contraindication_list), "signed_edges")
 
 
 def renormalized_indications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,21 +545,22 @@ def stage_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downfilled indication list written as tab-separated text with a header."""
     p = _p(spark, data_dir)
-    return write_tsv(p.downfilled_indications, p.ws.path("indications_downfilled_tsv"))
+    path = p.ws.path("indications_downfilled_tsv")
+    return read_tsv(spark, path, write_tsv(p.downfilled_indications, path).columns)
 
 
 def publish_and_assess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write downfilled lists, signed export, reports and sample; return headline counts."""
     p = _both_downfilled(_p(spark, data_dir))
     ind, con = p.downfilled_indications, p.downfilled_contraindications
-    signed = p.ws.write(E.signed_edges(p.indication_list, p.contraindication_list), "signed_edges", "overwrite")
+    signed = PublishedTables(spark, data_dir).replace(E.signed_edges(p.indication_list, p.contraindication_list), "signed_edges")
     uncovered = p.ws.write(RP.uncovered_diseases(p.tables.target_entities, ind), "uncovered_diseases")
     novel = p.ws.write(RP.novel_edges(p.indication_list, p.tables.reference_pairs), "novel_edges")
     overlap = p.ws.write(RP.drug_list_overlap(p.indication_list, p.contraindication_list,
                                               p.tables.target_entities), "drug_list_overlap")
     p.ws.write(RP.three_way_overlap(p.tables.reference_pairs, p.indication_list), "three_way_overlap")
-    if p.indication_list.count() >= 100:
-        p.ws.write(RP.evaluation_sample(p.indication_list, 100), "evaluation_sample")
+    # Last, since a list of fewer than 100 pairs fails here: all other tables are written by then.
+    p.ws.write(RP.evaluation_sample(p.indication_list, 100), "evaluation_sample")
     return RP.headline_counts(ind, con, signed, uncovered, novel, overlap)
 
 
@@ -532,16 +568,16 @@ def publish_and_assess(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- streams -----------------------------------------------------------------------------
 
 def label_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label archives ingested as a stream until caught up; the resulting label table."""
-    ws = Workspace(spark)
+    """Label archives ingested as a stream until caught up; a later run goes on where this one ends."""
+    ws = PublishedTables(spark, data_dir)
     out = ws.path("label_stream")
     SL.run_label_ingest(spark, data_dir, out, ws.path("label_stream_checkpoint"), name_glob="label_files.parquet")
     return SL.label_table(spark, out)
 
 
 def label_arrivals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running per-day counts of label archives and bytes, late files included."""
-    ws = Workspace(spark)
+    """Running per-day counts of label archives and bytes, late files included; resumes after a stop."""
+    ws = PublishedTables(spark, data_dir)
     out = ws.path("label_arrivals")
     SL.run_daily_arrivals(spark, data_dir, out, ws.path("label_arrivals_checkpoint"),
                           name_glob="label_files.parquet")
@@ -549,8 +585,8 @@ def label_arrivals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reply_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-reply table maintained from the reply log read as a stream."""
-    ws = Workspace(spark)
+    """The current-reply table maintained from the reply log read as a stream; resumes after a stop."""
+    ws = PublishedTables(spark, data_dir)
     out = ws.path("current_reply_stream")
     SR.run_reply_stream(spark, data_dir, out, ws.path("current_reply_stream_checkpoint"),
                         name_glob="model_replies.parquet")
@@ -639,7 +675,9 @@ def model_link_verification(spark: SparkSession, data_dir: str, backend=None,
 
 def model_rerank_links(spark: SparkSession, data_dir: str, backend=None, model: str = OFFLINE_MODEL,
                        audit: bool = False, k: int = 30) -> DataFrame:
-    """Unverified links re-chosen by the model among k candidates; NONE and unknown ids dropped.
+    """Verified links, and the others as re-chosen by the model among k candidates.
+
+    Links for which the model answers NONE or an id that is no candidate are dropped.
 
     With ``audit`` every link is kept with its candidate ids and labels and the choice made.
     """
@@ -666,8 +704,9 @@ def model_rerank_links(spark: SparkSession, data_dir: str, backend=None, model:
     eq = t.concept_equivalents.select(F.col("curie").alias("chosen_id"), "canonical_id", "canonical_label")
     result = chosen.join(eq, "chosen_id", "left")
     if not audit:
-        return result.where(F.col("chosen_id").isNotNull()).select(
-            "concept_type", "name", "hit_id", "chosen_id", "canonical_id", "canonical_label")
+        links = ["concept_type", "name", "hit_id", "chosen_id", "canonical_id", "canonical_label"]
+        kept = verified.where(F.col("verified")).withColumn("chosen_id", F.col("hit_id"))
+        return kept.select(*links).unionByName(result.where(F.col("chosen_id").isNotNull()).select(*links))
     first_ok = verified.where(F.col("verified")).select(
         "concept_type", "name", "hit_id", F.col("hit_id").alias("chosen_id"), "canonical_id", "canonical_label",
         F.lit(None).cast("string").alias("candidate_ids"), F.lit(None).cast("string").alias("candidate_labels"),

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import contextlib
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.rxedges.output.dir"
+PUBLISHED_DIR_CONF = "spark.rxedges.published.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -91,6 +93,44 @@ class Workspace:
         return self._written[name]
 
 
+class PublishedTables:
+    """Tables that one run after another keeps up to date, apart for each data folder.
+
+    They lie below ``spark.rxedges.published.dir`` if set, else below the output
+    root. Replacing a table writes a new numbered version beside the old one, and
+    readers take the newest complete version. So a DataFrame over an earlier
+    version stays readable, and a run that fails leaves the table as it was.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        root = spark.conf.get(PUBLISHED_DIR_CONF, None) or output_root(spark) + "/published"
+        self.root = f"{root.rstrip('/')}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _versions(self, name: str) -> list[int]:
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path
+        folder = hadoop(self.path(name))
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return []
+        found = [s.getPath() for s in files.listStatus(folder)]
+        return sorted(int(p.getName()) for p in found if p.getName().isdigit() and files.exists(hadoop(p, "_SUCCESS")))
+
+    def latest(self, name: str) -> DataFrame | None:
+        """The newest version of the table; None if it was never published."""
+        versions = self._versions(name)
+        return self.spark.read.parquet(f"{self.path(name)}/{versions[-1]:08d}") if versions else None
+
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Publish ``df`` as the table's new content and hand back a scan of it."""
+        target = f"{self.path(name)}/{max(self._versions(name), default=0) + 1:08d}"
+        df.write.mode("overwrite").parquet(target)
+        return self.spark.read.parquet(target)
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]):
     """Temporarily set SQL confs around an action (restored afterwards)."""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TSV_OPTIONS = {"sep": "\t", "quote": '"', "escape": '"', "header": "true", "nullValue": "",
-               "emptyValue": "", "lineSep": "\n"}
+               "emptyValue": "", "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def as_text(df: DataFrame) -> DataFrame:

@@ -78,9 +78,11 @@ def read_label(content: bytes, codes=DEFAULT_CODES, keep_xml: bool = False) -> d
     row["set_id"] = set_id.get("root") if set_id is not None else None
     version = root.find(NS + "versionNumber")
     try:
-        row["version"] = int(version.get("value").strip()) if version is not None else None
+        number = int(version.get("value").strip()) if version is not None else None
     except (TypeError, ValueError, AttributeError):
-        row["version"] = None
+        number = None
+    # Numbers beyond a long cannot be versions.
+    row["version"] = number if number is not None and abs(number) < 2**63 else None
     effective = root.find(NS + "effectiveTime")
     row["effective_date"] = effective.get("value") if effective is not None else None
 
