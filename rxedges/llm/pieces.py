@@ -19,9 +19,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxedges.session import Workspace, session_conf, ship_code
+from rxedges.session import Workspace, ship_code
 
 MARK = "▁"
+#: Words whose lattices one task builds.
+TASK_WORDS = 30_000
 #: Letters, without digits of any kind.
 LETTER = r"[^\W\d_\xb2\xb3\xb9\xbc-\xbe]"
 OTHER = rf"(?:(?!{LETTER})[^{MARK}])"
@@ -155,9 +157,9 @@ def encode(docs: DataFrame, table: PieceTable, chunk_mb: int = 16, ws: Workspace
                 yield pd.DataFrame({"chunk": number, "word": pd.Series(list(found), dtype=object)})
 
     held = ws.write(rows.select("chunk", "text").mapInPandas(words, "chunk int, word string").distinct(), "chunk_words")
-    # Lattices are small but many: let tasks group them in memory rather than sort all edges.
-    with session_conf(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000"}):
-        encoded = ws.write(encode_words(held.select("word").distinct(), table), "encoded_words")
+    # With few words in each task, their lattices are sorted and grouped in memory.
+    distinct = held.select("word").repartition(1 + held.count() // TASK_WORDS, "word").distinct()
+    encoded = ws.write(encode_words(distinct, table), "encoded_words")
     known = held.join(encoded, "word")
 
     def assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
