@@ -5,16 +5,23 @@ the table of pieces, which gives the edges of a lattice over its characters; edg
 are grouped by word, and a fold over the character positions keeps the best path
 to each (Viterbi). Documents are then put together from their words' ids, in
 chunks of bounded size that each receive only the words they hold.
+
+Null and empty texts have no ids; repeated rows are encoded each for itself;
+further columns are left out. An empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +29,12 @@ from pyspark.sql import functions as F
 from rxedges.session import Workspace, ship_code
 
 MARK = "▁"
-#: Words whose lattices one task builds.
-TASK_WORDS = 30_000
+#: Words whose lattices one task builds, in memory.
+TASK_WORDS = 50_000
+#: Words from this length on go by their digest, which has just this length, and are cut in stretches of it.
+LONG = 64
+#: Ids of a path that are copied at every step; earlier ones lie in full blocks.
+BLOCK = 256
 #: Letters, without digits of any kind.
 LETTER = r"[^\W\d_\xb2\xb3\xb9\xbc-\xbe]"
 OTHER = rf"(?:(?!{LETTER})[^{MARK}])"
@@ -91,52 +102,54 @@ def load_pieces(model_path: str, ranked: bool | None = None) -> PieceTable:
                       [model.id_to_piece(i) for i in size])
 
 
+def key_of(word: str) -> str:
+    """What a word goes by in joins: itself or, for long ones, its digest."""
+    return word if len(word) < LONG else hashlib.sha256(word.encode()).hexdigest()
+
+
 def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
-    """Rows (word, ids) for distinct ``words`` (column word).
+    """Rows (key, ids) for distinct ``words`` (key, word).
 
     Of equally good paths the one with the longer last piece wins. A character
     without a piece has the id -1 minus its code point.
     """
-    spark = words.sparkSession
-    longest, none = table.longest, table.unknown_score
-    vocabulary = spark.createDataFrame(pd.DataFrame(table.pieces, columns=["part", "id", "score"]),
-                                       "part string, id int, score double")
-    letters = words.withColumn("letters", F.filter(F.split("word", ""), lambda c: c != ""))
-    size = F.size("letters")
-
-    def part(end, n):
-        """The ``n`` characters up to ``end``; in long words their list is faster to cut than the string."""
-        return F.when(size <= 64, F.substring("word", end - n + 1, n)).otherwise(
-            F.array_join(F.slice("letters", end - n + 1, n), ""))
-
-    substrings = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda end: F.transform(
-        F.sequence(F.lit(1), F.least(end, F.lit(longest))), lambda n: F.struct(
-            end.alias("end"), n.alias("n"), part(end, n).alias("part")))))
+    longest = table.longest
+    vocabulary = words.sparkSession.createDataFrame(
+        pd.DataFrame(table.pieces, columns=["part", "id", "score"]), "part string, id int, score double")
+    # A stretch has the characters up to its end and, before it, those that a piece may reach back to.
+    size = F.length("word")
+    stretches = (words.where(size > 0)
+                 .select("key", "word", F.explode(F.sequence(F.lit(0), size - 1, F.lit(LONG))).alias("base"))
+                 .select("key", "base", F.least(size, F.col("base") + LONG).alias("stop"), "word",
+                         F.greatest(F.col("base") - longest, F.lit(0)).alias("skipped"))
+                 .select("key", "base", "stop", "skipped", F.expr("substring(word, skipped + 1, stop - skipped)").alias("text")))
+    substrings = (stretches.select("key", "text", "skipped", F.explode(F.sequence(F.col("base") + 1, "stop")).alias("end"))
+                  .select("*", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))).alias("n"))
+                  .select("key", "end", "n", F.expr("substring(text, end - skipped - n + 1, n)").alias("part")))
     # The vocabulary has a fixed size, whatever the corpus.
-    edges = (letters.where(size > 0).select("word", F.inline(substrings)).join(F.broadcast(vocabulary), "part", "left")
-             .where("id is not null or n = 1")
-             .select("word", "end", F.struct("n", F.coalesce("id", -1 - F.ascii("part")).alias("id"),
-                                             F.coalesce("score", F.lit(none)).alias("score")).alias("edge")))
-    lattice = (edges.groupBy("word", "end").agg(F.collect_list("edge").alias("edges"))
-               .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("end", "edges"))).alias("ends")))
-    # ``recent`` has the best scores of the last positions, latest first; ``back`` the last piece at every position.
-    start = F.struct(F.array(F.lit(0.0)).alias("recent"), F.array().cast("array<struct<n:int,id:int>>").alias("back"))
-
-    def step(so_far, place):
-        best = F.array_max(F.transform(place["edges"], lambda e: F.struct(
-            (F.get(so_far["recent"], e["n"] - 1) + e["score"]).alias("score"), e["n"].alias("n"), e["id"].alias("id"))))
-        return F.transform(F.array(best), lambda b: F.struct(
-            F.slice(F.concat(F.array(b["score"]), so_far["recent"]), 1, longest).alias("recent"),
-            F.concat(so_far["back"], F.array(F.struct(b["n"].alias("n"), b["id"].alias("id")))).alias("back")))[0]
-
-    def trace(so_far, piece):
-        """From the last position back: a piece counts if the path has come to its end."""
-        return F.when(so_far["skip"] > 0, F.struct((so_far["skip"] - 1).alias("skip"), so_far["ids"].alias("ids"))).otherwise(
-            F.struct((piece["n"] - 1).alias("skip"), F.concat(so_far["ids"], F.array(piece["id"])).alias("ids")))
-
-    best = lattice.select("word", F.reverse(F.aggregate("ends", start, step, lambda x: x["back"])).alias("back"))
-    end = F.struct(F.lit(0).alias("skip"), F.array().cast("array<int>").alias("ids"))
-    return best.select("word", F.reverse(F.aggregate("back", end, trace, lambda x: x["ids"])).alias("ids"))
+    edges = (substrings.join(F.broadcast(vocabulary), "part", "left").where("id is not null or n = 1")
+             .select("key", F.struct("end", (F.col("end") - F.col("n")).alias("start"), F.coalesce("id", -1 - F.ascii("part")).alias("id"),
+                                     F.coalesce("score", F.lit(table.unknown_score)).alias("score")).alias("edge")))
+    lattice = edges.groupBy("key").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+
+    def step(paths, edge):
+        """``paths`` are the best ones to the last positions, latest first. Edges to a position come longest first."""
+        latest = F.get(paths, F.lit(0))
+        before = F.get(paths, latest["end"] - edge["start"])
+        score = before["score"] + edge["score"]
+        full, last = F.size(before["ids"]) >= BLOCK, F.array(edge["id"])
+        path = F.array(F.struct(
+            edge["end"].alias("end"), score.alias("score"),
+            F.when(full, F.concat(before["blocks"], F.array(before["ids"]))).otherwise(before["blocks"]).alias("blocks"),
+            F.when(full, last).otherwise(F.concat(before["ids"], last)).alias("ids")))
+        return (F.when(edge["end"] > latest["end"], F.concat(
+                    path, F.when(F.size(paths) > 4 * longest, F.slice(paths, 1, longest)).otherwise(paths)))
+                .when(score > latest["score"], F.concat(path, F.slice(paths, 2, longest)))
+                .otherwise(paths))
+
+    start = F.expr("array(struct(0 as end, 0D as score, cast(array() as array<array<int>>) as blocks, cast(array() as array<int>) as ids))")
+    return lattice.select("key", F.aggregate("edges", start, step, lambda paths: F.get(paths, F.lit(0))).alias("best")).select(
+        "key", F.concat(F.flatten("best.blocks"), "best.ids").alias("ids"))
 
 
 def encode(docs: DataFrame, table: PieceTable, chunk_mb: int = 16, ws: Workspace | None = None) -> DataFrame:
@@ -154,22 +167,28 @@ def encode(docs: DataFrame, table: PieceTable, chunk_mb: int = 16, ws: Workspace
                 found = set()
                 for text in some["text"]:
                     found.update(table.words_of(text))
-                yield pd.DataFrame({"chunk": number, "word": pd.Series(list(found), dtype=object)})
+                yield pd.DataFrame({"chunk": number, "key": pd.Series([key_of(w) for w in found], dtype=object),
+                                    "word": pd.Series(list(found), dtype=object)})
 
-    held = ws.write(rows.select("chunk", "text").mapInPandas(words, "chunk int, word string").distinct(), "chunk_words")
+    held = ws.write(rows.select("chunk", "text").mapInPandas(words, "chunk int, key string, word string")
+                    .groupBy("chunk", "key").agg(F.first("word").alias("word")), "chunk_words")
     # With few words in each task, their lattices are sorted and grouped in memory.
-    distinct = held.select("word").repartition(1 + held.count() // TASK_WORDS, "word").distinct()
-    encoded = ws.write(encode_words(distinct, table), "encoded_words")
-    known = held.join(encoded, "word")
-
-    def assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        ids = {w: [k for i in own for k in ([i] if i >= 0 else table.fallback(-1 - i))]
-               for w, own in zip(words["word"], words["ids"])}
-        return pd.DataFrame({"doc_id": texts["doc_id"].astype("Int64"),
-                             "ids": [[i for w in table.words_of(t) for i in ids[w]] for t in texts["text"]]})
+    distinct = held.select("key", "word").repartition(1 + held.count() // TASK_WORDS, "key").dropDuplicates(["key"])
+    known = held.select("chunk", "key").join(ws.write(encode_words(distinct, table), "encoded_words"), "key")
+
+    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
+        place = {w: i for i, w in enumerate(words["key"].to_pylist())}
+        ids = pa.array([[k for i in own for k in ([i] if i >= 0 else table.fallback(-1 - i))]
+                        for own in words["ids"].to_pylist()], pa.list_(pa.int32()))
+        places = [np.array([place[w if len(w) < LONG else key_of(w)] for w in table.words_of(t)], np.int64)
+                  for t in texts["text"].to_pylist()]
+        sizes = pc.list_value_length(ids).to_numpy(zero_copy_only=False)
+        ends = np.cumsum([0, *(sizes[p].sum() for p in places)]).astype(np.int32)
+        joined = ids.take(pa.array(np.concatenate([np.empty(0, np.int64), *places]))).flatten()
+        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(ends, joined)})
 
     return (rows.groupBy("chunk").cogroup(known.groupBy("chunk"))
-            .applyInPandas(assemble, "doc_id long, ids array<int>"))
+            .applyInArrow(assemble, "doc_id long, ids array<int>"))
 
 
 def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
@@ -180,7 +199,15 @@ def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
              for i, p in enumerate(table.texts)]
 
     def work(batches):
-        for pdf in batches:
-            yield pdf.assign(text=[b"".join([plain[i] for i in ids]).decode("utf-8", "replace")[1:] for ids in pdf["ids"]])
-
-    return encoded.select("doc_id", "ids").mapInPandas(work, "doc_id long, ids array<int>, text string")
+        pieces = pa.array(plain, pa.large_binary())
+        for batch in batches:
+            ids = batch["ids"]
+            parts = pieces.take(ids.flatten())
+            # The bytes of all parts lie in one buffer, those of a document side by side.
+            starts = np.frombuffer(parts.buffers()[1], np.int64)[:len(parts) + 1] if len(parts) else np.zeros(1, np.int64)
+            data = memoryview(parts.buffers()[2] or b"")
+            ends = starts[np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])]
+            texts = [str(data[a:b], "utf-8", "replace")[1:] for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(work, "doc_id long, ids array<int>, text string")
