@@ -39,7 +39,7 @@ INSTRUCTIONS = {
                              "Answer with disease names separated by '|', or None.",
     "indication_context": "For each drug-disease pair in this passage, give a JSON array of objects with keys "
                           "drug, disease and context, where context lists objects such as patient_type, stage, "
-                          "coadministration or mutation.",
+                          "coadministration, mutation, previous_history or additional_details.",
     "allergen_tag": "Is this substance an allergen? Answer TRUE or FALSE.",
     "diagnostic_tag": "Is this substance a diagnostic agent? Answer TRUE or FALSE.",
     "link_verification": "Do these two names denote the same disease or drug? A combination matches only if "
@@ -177,7 +177,7 @@ class OfflineBackend:
         rows = requests.where(F.col("task").isin("link_verification", "sufficiency")).select(
             "request_key", "task", F.split("input_text", "\t").alias("p"))
         name, label = F.col("p")[0], F.try_element_at("p", F.lit(2))
-        same = jaccard(distinct_tokens(name), distinct_tokens(label)) >= F.lit(self.threshold)
+        same = F.coalesce(jaccard(distinct_tokens(name), distinct_tokens(label)), F.lit(0.0)) >= F.lit(self.threshold)
         kept = F.size(F.array_except(tokens(name), tokens(label))) == 0
         verdict = F.when(F.col("task") == "link_verification", same).otherwise(kept)
         return rows.select("request_key", F.when(verdict, "TRUE").otherwise("FALSE").alias("reply"))

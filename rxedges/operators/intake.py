@@ -78,11 +78,16 @@ def _first_by_key(rows: DataFrame, order: Column) -> DataFrame:
     return picked.select("source", "polarity", "passage_key", "p.drug_name", "p.text")
 
 
+def label_key() -> Column:
+    """The passage key of a label, ``set_id:version``; null if either is."""
+    return F.concat("set_id", F.lit(":"), F.col("version").cast("string"))
+
+
 def fda_passages(labels: DataFrame) -> DataFrame:
     """Label rows to FDA passages keyed ``set_id:version``; smallest path wins a key."""
     keyed = labels.where(F.col("set_id").isNotNull() & F.col("version").isNotNull()).select(
         "path",
-        F.concat_ws(":", "set_id", F.col("version").cast("string")).alias("passage_key"),
+        label_key().alias("passage_key"),
         F.array_join("ingredients", ", ").alias("drug_name"),
         "indications_text", "contraindications_text",
     )

@@ -171,6 +171,14 @@ def patched_links(links: DataFrame, repairs: DataFrame) -> DataFrame:
         else F.col(c) for c in links.columns])
 
 
+def reviewed_links(links: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """The link table with only those first hits that ``confirmed`` (concept_type, name) lists; others count as no match."""
+    kept = links.join(confirmed.select("concept_type", "name", F.lit(True).alias("kept")), ["concept_type", "name"], "left")
+    lost = F.col("hit_id").isNotNull() & F.col("kept").isNull()
+    return kept.select("concept_type", "name", *[
+        F.when(lost, F.lit(NO_MATCH) if c == "status" else F.lit(None)).otherwise(F.col(c)).alias(c) for c in LINK_COLUMNS[2:]])
+
+
 def linking_ambiguity(names: DataFrame, links: DataFrame, synonyms: DataFrame,
                       equivalents: DataFrame) -> DataFrame:
     """Names whose synonyms map to two or more canonical ids, with the id chosen."""

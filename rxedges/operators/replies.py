@@ -207,6 +207,23 @@ def indication_context(current: DataFrame) -> DataFrame:
     return unparsed.unionByName(ok)
 
 
+def stated_contexts(current: DataFrame) -> DataFrame:
+    """(source, subject, disease, context_key, context_value) from context replies, whatever the case of field names."""
+    body = unfence("reply")
+    parsed = current.where((F.col("task") == "indication_context") & body.startswith("[")).select(
+        "source", "subject", F.from_json(
+            F.concat(F.lit('{"entries": '), body, F.lit("}")), "entries array<map<string,string>>, damaged string",
+            {"columnNameOfCorruptRecord": "damaged"}).alias("reply"))
+    entries = parsed.where("reply.damaged is null").select("source", "subject", F.explode("reply.entries").alias("entry"))
+
+    def field(name: str) -> Column:
+        return F.get(F.filter(F.map_entries("entry"), lambda e: F.lower(e["key"]) == name), F.lit(0))["value"]
+
+    objects = entries.select("source", "subject", field("disease").alias("disease"), F.explode(
+        F.from_json(field("context"), "array<map<string,string>>")).alias("c"))
+    return objects.select("source", "subject", "disease", F.explode("c").alias("context_key", "context_value"))
+
+
 # SQL over the input tables stating the same results, used to test the jobs above.
 CURRENT_REPLIES_SQL = """
 SELECT task, source, subject, drug_name, reply, model, requested_at, reply_id

@@ -32,18 +32,21 @@ from rxedges.sources.tables import Tables
 
 
 class Pipeline:
-    def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None,
+                 tables: Tables | None = None):
         self.spark = spark
-        self.tables = Tables(spark, data_dir)
+        self.tables = tables or Tables(spark, data_dir)
         self.ws = workspace or Workspace(spark)
         # Jobs that downfill both lists set this so one closure serves both.
         self.share_closure = False
+        # Jobs that quote label sections set this so that their pieces are decoded too.
+        self.keep_pieces = False
 
     # ---- labels -------------------------------------------------------------------------
     @cached_property
     def parsed_labels(self) -> DataFrame:
         """Every non-junk archive decoded once (status, ids, ingredients, sections, codes)."""
-        return LA.write_parsed(self.ws, self.tables.label_files)
+        return LA.write_parsed(self.ws, self.tables.label_files, keep_pieces=self.keep_pieces)
 
     @cached_property
     def labels(self) -> DataFrame:

@@ -638,6 +638,41 @@ def model_list_extraction(spark: SparkSession, data_dir: str, backend=None, mode
     return out.select("task", "source", "subject", "drug_name", "request_key", "reply")
 
 
+def enrichment_round(spark: SparkSession, data_dir: str, backend=None, model: str = "offline-confirming") -> DataFrame:
+    """Send every pending passage to the model, store its replies, and rebuild both lists with them.
+
+    The model also reviews each name's first hit. Replies are stored for later runs,
+    which send only what is still unanswered. Returns the pairs of both lists, with
+    ``added`` for those that the reply log alone doesn't give.
+    """
+    before = _p(spark, data_dir)
+    store = spark.conf.get(REPLY_STORE_CONF, None) or PublishedTables(spark, data_dir).path("model_reply_store")
+    # The stand-in confirms every first hit, since any similarity will do.
+    backend = backend or EN.OfflineBackend(before.tables.concept_synonyms, threshold=0.0)
+    requests = EN.render_requests(_pending_inputs(before, tuple(R.LIST_TASKS)), F.col("task"), "input_text", model)
+    answered = EN.enrich(requests, store, backend).where(F.col("reply").isNotNull())
+
+    after = _p(spark, data_dir)
+    after.passages = before.passages
+    # Pending passages have no current reply in the log, so each still has one.
+    after.current_replies = after.ws.write(before.current_replies.unionByName(answered.select(
+        *R.REPLY_KEY, "drug_name", "reply", "model", F.col("stored_at").alias("requested_at"),
+        F.lit(None).cast("long").alias("reply_id"))), "current_replies")
+    hits = after.links.where(F.col("hit_id").isNotNull())
+    reviewed = EN.enrich(EN.render_requests(hits, "link_verification", F.concat_ws("\t", "name", "hit_label"), model),
+                         store, backend)
+    after.links = after.ws.write(LK.reviewed_links(after.links, reviewed.where(R.parse_tag("reply"))), "reviewed_links")
+
+    def pairs(p: Pipeline, indication: bool) -> DataFrame:
+        rows = p.indication_list if indication else p.contraindication_list
+        return rows.select("drug_id", "disease_id", F.lit(indication).alias("indication"), "drug_label", "disease_label")
+
+    key = ["drug_id", "disease_id", "indication"]
+    known = pairs(before, True).unionByName(pairs(before, False)).select(*key, F.lit(False).alias("added"))
+    return pairs(after, True).unionByName(pairs(after, False)).join(known, key, "left").select(
+        *key, "drug_label", "disease_label", F.coalesce("added", F.lit(True)).alias("added"))
+
+
 def model_entity_tags(spark: SparkSession, data_dir: str, backend=None, model: str = OFFLINE_MODEL) -> DataFrame:
     """Allergen and diagnostic-agent verdicts for every pending ingredient set."""
     p = _p(spark, data_dir)

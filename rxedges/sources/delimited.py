@@ -8,9 +8,14 @@ inner quotes doubled, so the files read back to the same rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxedges.operators.intake import MISSING_TOKENS
+from rxedges.session import Workspace
+
 TSV_OPTIONS = {"sep": "\t", "quote": '"', "escape": '"', "header": "true", "nullValue": "",
                "emptyValue": "", "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
@@ -42,17 +47,12 @@ def read_tsv(spark, path: str, columns: list[str]) -> DataFrame:
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
-# Tokens a delimited-file reader treats as missing values (compared exactly).
-NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "<NA>", "N/A", "n/a", "NA", "NULL", "null", "NaN", "-NaN", "nan",
-             "-nan", "None"]
-
-
 def read_delimited(spark, path: str, schema: str, sep: str = ",", na_tokens: list[str] | None = None) -> DataFrame:
     """Headed CSV or TSV files with a declared schema; missing-value tokens in string columns read as null.
 
     Quoted fields may span lines. Nothing is inferred: columns come from ``schema`` in file order.
     """
-    tokens = NA_TOKENS if na_tokens is None else na_tokens
+    tokens = MISSING_TOKENS if na_tokens is None else na_tokens
     df = (spark.read.schema(schema).option("header", "true").option("sep", sep).option("multiLine", "true")
           .option("quote", '"').option("escape", '"').csv(path))
     return df.select(*[
@@ -60,3 +60,26 @@ def read_delimited(spark, path: str, schema: str, sep: str = ",", na_tokens: lis
         else F.col(f"`{name}`")
         for name, dtype in df.dtypes
     ])
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column: rows, missing and distinct values, and the characters of all values as text.
+
+    Values are counted before they are gathered by column, so a frequent one is one row by then.
+    """
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("field"), F.col(f"`{name}`").cast("string").alias("value")) for name in df.columns
+    ])).alias("cell")).select("cell.*")
+    found = cells.groupBy("field", "value").agg(F.count("*").alias("n")).groupBy("field").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("missing"),
+        F.count("value").alias("distinct_values"), F.sum(F.length("value") * F.col("n")).alias("characters"))
+    fields = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, df.columns))).alias("field"))
+    return fields.join(found, "field", "left").na.fill(0)
+
+
+def load_and_profile(spark, files: dict[str, tuple], ws: Workspace) -> DataFrame:
+    """Write one typed table per dataset of ``files`` (name to path, separator and schema); returns their column profiles."""
+    profiles = [column_profile(ws.write(read_delimited(spark, path, schema, sep), name)).select(
+        F.lit(name).alias("dataset"), "field", "rows", "missing", "distinct_values", "characters")
+        for name, (path, sep, schema) in files.items()]
+    return reduce(DataFrame.unionByName, profiles)

@@ -31,6 +31,7 @@ SECTION_TYPE = T.StructType([
     T.StructField("title", T.StringType()),
     T.StructField("text", T.StringType()),
     T.StructField("plain_text", T.StringType()),
+    T.StructField("pieces", T.ArrayType(T.StringType())),
 ])
 
 PARSED_SCHEMA = T.StructType([
@@ -53,7 +54,7 @@ _ARROW_SCHEMA = pa.schema([
     ("sections", pa.list_(pa.struct([
         ("code", pa.string()), ("found", pa.bool_()), ("section_id", pa.string()),
         ("code_system", pa.string()), ("display_name", pa.string()), ("title", pa.string()),
-        ("text", pa.string()), ("plain_text", pa.string()),
+        ("text", pa.string()), ("plain_text", pa.string()), ("pieces", pa.list_(pa.string())),
     ]))),
     ("codes", pa.list_(pa.string())),
 ])
@@ -68,21 +69,22 @@ def is_junk(path: Column | str) -> Column:
     return name.startswith("._") | name.startswith("~$") | ~name.endswith(".zip")
 
 
-def _decode_batches(batches, codes, keep_xml):
+def _decode_batches(batches, codes, keep_xml, keep_pieces):
     columns = [f.name for f in _ARROW_SCHEMA]
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
         rows = {c: [] for c in columns}
         for path, content in zip(paths, contents):
-            parsed = spl.read_label(content or b"", codes, keep_xml)
+            parsed = spl.read_label(content or b"", codes, keep_xml, keep_pieces)
             parsed["path"] = path
             for c in columns:
                 rows[c].append(parsed[c])
         yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
 
 
-def decode_archives(label_files: DataFrame, codes=DEFAULT_CODES, keep_xml: bool = False) -> DataFrame:
+def decode_archives(label_files: DataFrame, codes=DEFAULT_CODES, keep_xml: bool = False,
+                    keep_pieces: bool = False) -> DataFrame:
     """One row per non-junk archive with status, chosen member and parsed fields.
 
     Lazy; ``write_parsed`` runs it with small Arrow batches and writes it once.
@@ -94,16 +96,16 @@ def decode_archives(label_files: DataFrame, codes=DEFAULT_CODES, keep_xml: bool
         # A few large input files give fewer scan tasks than cores; spread the
         # decoding over all of them. Inputs with many splits are left as they are.
         kept = kept.repartition(cores)
-    return kept.mapInArrow(partial(_decode_batches, codes=tuple(codes), keep_xml=keep_xml), PARSED_SCHEMA)
+    return kept.mapInArrow(partial(_decode_batches, codes=tuple(codes), keep_xml=keep_xml, keep_pieces=keep_pieces), PARSED_SCHEMA)
 
 
 def write_parsed(ws: Workspace, label_files: DataFrame, codes=DEFAULT_CODES,
-                 keep_xml: bool = False, name: str = "parsed_labels") -> DataFrame:
+                 keep_xml: bool = False, name: str = "parsed_labels", keep_pieces: bool = False) -> DataFrame:
     """Decode every archive once and write the result; returns a scan of it."""
     if ws.has(name):
         return ws.get(name)
     with session_conf(ws.spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": ARCHIVES_PER_BATCH}):
-        return ws.write(decode_archives(label_files, codes, keep_xml), name)
+        return ws.write(decode_archives(label_files, codes, keep_xml, keep_pieces), name)
 
 
 def read_label_folder(spark, folder: str) -> DataFrame:
@@ -161,9 +163,8 @@ def section_rows(parsed: DataFrame, codes=DEFAULT_CODES) -> DataFrame:
 
 def code_inventory(parsed: DataFrame) -> DataFrame:
     """Per code value: labels using it and total occurrences."""
-    return (
-        parsed.where(F.col("status") == "ok")
-        .select("path", F.explode("codes").alias("code"))
-        .groupBy("code")
-        .agg(F.countDistinct("path").alias("labels"), F.count(F.lit(1)).alias("occurrences"))
-    )
+    uses = F.transform("codes", lambda c: F.struct(c.alias("code"), F.lit(1).alias("use"), F.lit(0).alias("label")))
+    labels = F.transform(F.array_distinct("codes"), lambda c: F.struct(c.alias("code"), F.lit(0).alias("use"),
+                                                                       F.lit(1).alias("label")))
+    rows = parsed.where(F.col("status") == "ok").select(F.explode(F.concat(uses, labels)).alias("c"))
+    return rows.groupBy("c.code").agg(F.sum("c.label").alias("labels"), F.sum("c.use").alias("occurrences"))

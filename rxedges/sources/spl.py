@@ -49,6 +49,29 @@ def _spaced_text(element) -> str:
     return " ".join(" ".join(element.itertext()).split())
 
 
+#: Elements whose start and end tags separate pieces of a text.
+PIECES = {NS + name for name in ("paragraph", "item", "td")}
+
+
+def _pieces(element) -> list[str]:
+    """The text between the tags of paragraphs, items and table cells, white space collapsed, empty pieces dropped."""
+    parts = [[]]
+
+    def walk(node):
+        if node.tag in PIECES:
+            parts.append([])
+        parts[-1].append(node.text or "")
+        for child in node:
+            walk(child)
+            parts[-1].append(child.tail or "")
+        if node.tag in PIECES:
+            parts.append([])
+
+    walk(element)
+    texts = (" ".join(" ".join(part).split()) for part in parts)
+    return [text for text in texts if text]
+
+
 def _section(root, code: str):
     for section in root.iter(NS + "section"):
         first_code = section.find(".//" + NS + "code")
@@ -57,7 +80,7 @@ def _section(root, code: str):
     return None, None
 
 
-def read_label(content: bytes, codes=DEFAULT_CODES, keep_xml: bool = False) -> dict:
+def read_label(content: bytes, codes=DEFAULT_CODES, keep_xml: bool = False, keep_pieces: bool = False) -> dict:
     """Everything the label jobs need from one archive, as a plain dict."""
     status, member, raw = open_archive(content)
     row = {"status": status, "xml_member": member, "xml": None, "set_id": None,
@@ -96,7 +119,7 @@ def read_label(content: bytes, codes=DEFAULT_CODES, keep_xml: bool = False) -> d
         if section is None:
             sections.append({"code": code, "found": False, "section_id": None,
                              "code_system": None, "display_name": None, "title": None,
-                             "text": None, "plain_text": None})
+                             "text": None, "plain_text": None, "pieces": None})
             continue
         title = section.find(NS + "title")
         body = section.find(".//" + NS + "text")
@@ -106,6 +129,7 @@ def read_label(content: bytes, codes=DEFAULT_CODES, keep_xml: bool = False) -> d
             "title": _text_of(title) if title is not None else None,
             "text": _spaced_text(body) if body is not None else "",
             "plain_text": _text_of(body) if body is not None else "",
+            "pieces": _pieces(body) if keep_pieces and body is not None else None,
         })
     row["sections"] = sections
     row["codes"] = [e.get("code") for e in root.iter(NS + "code") if e.get("code") is not None]

@@ -8,6 +8,7 @@ Parquet dataset named ``<name>.parquet`` below a data folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, TS, B = T.StringType(), T.LongType(), T.TimestampType(), T.BinaryType()
@@ -60,3 +61,19 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+class TablesBefore(Tables):
+    """The tables as they stood at ``moment``: labels modified and replies received before it, all else whole."""
+
+    ARRIVALS = {"label_files": "modification_time", "model_replies": "received_at"}
+
+    def __init__(self, spark: SparkSession, data_dir: str, moment: str):
+        super().__init__(spark, data_dir)
+        self.moment = moment
+
+    def __getattr__(self, name: str) -> DataFrame:
+        table = super().__getattr__(name)
+        if name not in self.ARRIVALS:
+            return table
+        return table.where(F.col(self.ARRIVALS[name]) < F.lit(self.moment).cast("timestamp"))
