@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxedges.llm.components import connected_components, merge_roots
+from rxedges.llm.components import merge_roots
+from rxedges.operators.components import connected_components
 from rxedges.session import Workspace, ship_code
 
 BITS = 64

@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxedges.llm.components import connected_components, merge_roots
+from rxedges.llm.components import merge_roots
+from rxedges.operators.components import connected_components
 from rxedges.llm.sampling import drawn
 from rxedges.session import Workspace, ship_code
 
