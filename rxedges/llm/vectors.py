@@ -36,7 +36,7 @@ def spherical_kmeans(unit: np.ndarray, cells: int, rounds: int = 12) -> np.ndarr
     return centers
 
 
-def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, margin: float | None = 0.1, cell_rows: int = 2_000,
+def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, margin: float | None = None, cell_rows: int = 2_000,
                     sample_rows: int = 20_000, max_cells: int = 1_024, ws: Workspace | None = None) -> DataFrame:
     """Rows (vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, label).
 
@@ -47,12 +47,11 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, margin: float
     often as they occur.
 
     ``margin`` is how far, as a distance between unit vectors, a vector may lie
-    from a cell's border and still visit that cell. Pairs no further apart than
-    twice the margin always meet (0.1: cosines from 0.98). Those further apart are
-    missed only if the line between them runs straight across a border, which in
-    64 dimensions is a matter of one pair in many thousands. None stands for half
-    the distance of the loosest link: every link is then found for certain, but
-    far more copies are sent.
+    from a cell's border and still visit that cell. None stands for half the
+    distance of the loosest link, with which every link is found. A smaller margin
+    sends fewer copies and loses links: only pairs no further apart than twice the
+    margin are sure to meet, and vectors that vary in few directions have many
+    looser links across borders.
     Centroids are fitted on about ``sample_rows`` vectors, chosen by a hash of the id.
     """
     spark = vectors.sparkSession
@@ -95,12 +94,17 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, margin: float
     spread = (distinct.mapInPandas(visit, f"label {kind}, embedding array<double>, vertex long, copies long, cells array<int>")
               .withColumn("cell", F.explode("cells")))
     spread = ws.write(spread, "cells")
-    # A cell larger than planned is dealt over parts, and every two parts meet.
-    parts = (spread.groupBy("label", "cell").count()
-             .select("label", "cell", F.ceil(F.col("count") / cell_rows).cast("int").alias("parts")))
+    # Each cell compares its own vectors with one another and with the visitors, never
+    # visitors among themselves. Both are dealt over parts, the cell's own first.
+    own = F.col("cell") == F.col("cells")[0]
+    parts = (spread.groupBy("label", "cell").agg(F.ceil(F.count_if(own) / cell_rows).cast("int").alias("own_parts"),
+                                                 F.ceil(F.count_if(~own) / cell_rows).cast("int").alias("guest_parts"))
+             .where("own_parts > 0"))
+    chance, own_parts, guest_parts = F.xxhash64("vertex"), F.col("own_parts"), F.col("guest_parts")
     dealt = (spread.join(parts, ["label", "cell"])
-             .withColumn("part", F.pmod(F.xxhash64("vertex"), F.col("parts")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .withColumn("part", F.when(own, F.pmod(chance, own_parts))
+                         .otherwise(own_parts + F.pmod(chance, F.greatest(guest_parts, F.lit(1)))).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), own_parts - 1 + F.when(own, guest_parts).otherwise(0))))
              .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:

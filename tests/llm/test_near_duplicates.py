@@ -5,7 +5,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from rxedges.llm import search, simhash, vectors
+from rxedges.llm import queries, search, simhash, vectors
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
 
@@ -104,6 +104,18 @@ def test_vector_groups(spark, cell_rows):
     assert linked
 
 
+def test_vector_job_finds_links_across_cells(spark, tmp_path):
+    # Vectors that vary in few directions have many links across the borders of cells.
+    rng = np.random.default_rng(7)
+    made = rng.normal(size=(4_100, 4)) @ rng.normal(size=(4, 16))
+    spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(made)], "vec_id long, embedding array<double>, label int"
+                          ).write.parquet(str(tmp_path / "embeddings.parquet"))
+    got = {r.vec_id: r.n_links for r in queries.near_duplicate_vectors(spark, str(tmp_path)).collect()}
+    unit = made / np.linalg.norm(made, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert got == dict(enumerate(want.tolist()))
+
+
 @pytest.mark.parametrize("sizes", [{}, {"group_queries": 3, "block_rows": 30, "pivots": 8, "max_groups": 2}])
 def test_top_k_is_exact(spark, sizes):
     rows = made_vectors()
