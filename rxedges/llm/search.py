@@ -88,6 +88,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
                     reach = (known[:, None] - score) / norm[:, None]
                 # A hair less, for rounding; a zero query has no bound.
                 reach = np.where(np.isfinite(reach), reach - 1e-9 * np.abs(reach) - 1e-6, -np.inf)
+                if not len(ids):
+                    # A length without pivots is one cell, of which every row matters.
+                    reach = np.full((len(some), 1), -np.inf)
                 yield pd.DataFrame({"query_id": some["query_id"], "v": some["v"], "length": length,
                                     "grp": nearest(values, head)[0].astype(np.int32), "reach": list(reach)})
 
@@ -111,7 +114,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
                 if length not in shared.value:
                     continue
                 groups, reach = shared.value[length]
-                cell, far = nearest(values, cells[length][1])
+                cell, far = (nearest(values, cells[length][1]) if length in cells
+                             else (np.zeros(len(some), np.int64), np.zeros(len(some))))
                 row, to = np.nonzero(far[:, None] >= reach[:, cell].T)
                 yield pd.DataFrame({"grp": groups[to], "length": length, "vec_id": some["vec_id"].to_numpy()[row],
                                     "v": some["v"].to_numpy()[row]})

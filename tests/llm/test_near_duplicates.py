@@ -129,6 +129,15 @@ def test_top_k_is_exact(spark, sizes):
     assert got == want
 
 
+def test_top_k_answers_queries_of_a_rare_length(spark):
+    rows = [(k, [float(k % 7), 1.0, float(k % 3)]) for k in range(1, 200)] + [(1_000 + k, [float(k), 1.0]) for k in range(4)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = search.top_k(frame, F.col("vec_id") >= 1_000, k=2, scale=1, pivots=2).orderBy("query_id", "rank")
+    assert [tuple(r) for r in found.collect()] == [
+        (1_000, 1, 1_001, 1), (1_000, 2, 1_002, 1), (1_001, 1, 1_003, 4), (1_001, 2, 1_002, 3),
+        (1_002, 1, 1_003, 7), (1_002, 2, 1_001, 3), (1_003, 1, 1_002, 7), (1_003, 2, 1_001, 4)]
+
+
 def test_empty_vectors_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_duplicates(empty).count() == 0
