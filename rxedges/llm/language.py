@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxedges.llm.sampling import drawn
@@ -71,9 +71,10 @@ def train(labelled: DataFrame, docs_per_language: int = 2_000, max_grams: int =
     """Learn from rows (doc_id, text, lang) with non-null text and lang.
 
     About ``docs_per_language`` whole texts of each language are used, chosen by a
-    hash of doc_id. ``max_grams`` bounds the four-byte sequences sent to the
-    driver, most frequent first, and ``table_mb`` the compiled table. Raises
-    ValueError if there is no labelled text.
+    hash of doc_id. ``max_grams`` bounds the four-byte sequences of each language
+    that are sent to the driver, most frequent first, and ``table_mb`` the compiled
+    table, which all languages share evenly. Raises ValueError if there is no
+    labelled text.
     """
     spark = labelled.sparkSession
     ship_code(spark)
@@ -99,8 +100,10 @@ def train(labelled: DataFrame, docs_per_language: int = 2_000, max_grams: int =
             gram, n = np.unique(gram[inside[3:]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
 
+    in_language = Window.partitionBy(F.shiftright("gram", 32)).orderBy(F.desc("n"), "gram")
     grams = (chosen.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "gram").limit(max_grams).toPandas())
+             .withColumn("place", F.row_number().over(in_language)).where(F.col("place") <= max_grams)
+             .select("gram", "n").toPandas())
     return compile_model(languages, grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.float64), table_mb)
 
 
@@ -148,8 +151,13 @@ def compile_model(languages: list[str], gram: np.ndarray, n: np.ndarray, table_m
     base = 1
     for depth, context in enumerate((r, q * size + r, (p * size + q) * size + r), 1):
         values, where = np.unique(context, return_inverse=True)
-        weight = np.bincount(where, n)
-        values = np.sort(values[np.argsort(-weight, kind="stable")[:room]])
+        # Languages take turns, each with the most frequent of its contexts that are left.
+        pair, at = np.unique(where * width + lang, return_inverse=True)
+        order = np.lexsort((-np.bincount(at, n), pair % width))
+        owner = pair[order] % width
+        turn = np.full(len(values), len(pair))
+        np.minimum.at(turn, pair[order] // width, np.arange(len(pair)) - np.searchsorted(owner, owner))
+        values = np.sort(values[np.argsort(turn, kind="stable")[:room]])
         # The context one byte shorter drops the oldest byte.
         shorter = values % size ** (depth - 1)
         at = np.searchsorted(known[-1], shorter)

@@ -47,6 +47,25 @@ def test_language_code_length_is_a_sum_over_bytes(spark):
     assert [tuple(r) for r in kept.collect()] == [(4, "abab", 4)]
 
 
+def test_frequent_language_leaves_room_for_a_rare_one(spark):
+    rows = [(k, "abab abab", "x") for k in range(50)] + [(99, "cdcd cdcd", "y")]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_grams=4)
+    data = np.frombuffer((language.PAD + "cdcdcdcd").encode(), np.uint8)
+    x, y = model.code_lengths(data, np.array([0, len(data)]))[0]
+    assert y < x and y < 8 * np.log2(model.n_symbols) - 1
+
+
+def test_contexts_of_a_rare_language_stay_in_a_full_table():
+    rng = np.random.default_rng(2)
+    often = np.unique((1 << 32) | rng.integers(10, 210, (20_000, 4)) @ np.array([1 << 24, 1 << 16, 1 << 8, 1]))
+    rare = (2 << 32) | np.array([0x01020304, 0x05020306])
+    model = language.compile_model(["x", "y"], np.r_[often, rare], np.r_[np.full(len(often), 100.0), 1, 1], table_mb=1)
+    a, b, c, d = (int(model.symbol[k]) for k in (1, 2, 3, 4))
+    n = model.n_symbols
+    # Three bytes tell the next one; after the last two alone it would cost two bits.
+    assert np.isclose(model.bits[model.state[(a * n + b) * n + c] * n + d][1], 1)
+
+
 def test_quality_on_held_out_documents(spark, medium_dir):
     featured = quality.with_features(read(spark, medium_dir, "documents"))
     labels = read(spark, medium_dir, "labels")
