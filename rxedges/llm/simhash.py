@@ -124,6 +124,16 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_distance: int = 4, grou
     marks = ws.write(fingerprints(docs, words), "fingerprints")
     distinct = ws.write(marks.where("doc_id is not null").groupBy("fingerprint")
                         .agg(F.min("doc_id").alias("vertex")), "distinct_fingerprints")
+    members = _linked(distinct, max_distance, group_rows, ws)
+    classes = (distinct.join(members, distinct["vertex"] == members["id"], "left")
+               .select("fingerprint", F.coalesce("component", "vertex").alias("component_id")))
+    return (marks.join(classes, "fingerprint", "left")
+            .select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
+                    .alias("component_id")))
+
+
+def _linked(distinct: DataFrame, max_distance: int, group_rows: int, ws: Workspace) -> DataFrame:
+    """Rows (id, component) for every vertex with a link, from distinct rows (fingerprint, vertex)."""
     blocks = max_distance + 1
     starts = [BITS * k // blocks for k in range(blocks + 1)]
     shared = min(b - a for a, b in zip(starts, starts[1:]))
@@ -155,26 +165,38 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_distance: int = 4, grou
         return pd.DataFrame({"a": vertex[linked], "b": vertex[root[linked]]})
 
     links = dealt.groupBy("turn", "bucket", "low", "high").applyInPandas(work, "a long, b long")
-    members = connected_components(links, ws)
-    classes = (distinct.join(members, distinct["vertex"] == members["id"], "left")
-               .select("fingerprint", F.coalesce("component", "vertex").alias("component_id")))
-    return (marks.join(classes, "fingerprint", "left")
-            .select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
-                    .alias("component_id")))
+    return connected_components(links, ws)
 
 
-def keep_one_per_group(docs: DataFrame, words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The input rows without near duplicates: of each linked group the smallest doc_id stays.
+def keep_one_per_group(docs: DataFrame, words: int = 4, max_distance: int = 4, group_rows: int = 20_000) -> DataFrame:
+    """The input rows without near duplicates: of each linked group one row stays, with the smallest doc_id.
 
-    All columns stay as they are. Rows that repeat the kept doc_id are reduced to
-    one; rows with a null doc_id cannot be told apart by id and all stay.
+    All columns stay as they are. Only texts decide what is linked: different texts
+    that share a doc_id both stay, and copies without a doc_id are reduced to one.
     """
     ws = Workspace(docs.sparkSession)
-    found = ws.write(near_duplicates(docs, words, max_distance, ws=ws), "near_duplicates")
-    keep = (found.where("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id"))
-            .agg(F.count("*").alias("kept_rows")))
-    repeated = keep.where("kept_rows > 1").limit(1).count() > 0
-    kept = docs.join(keep, docs["doc_id"] == F.col("kept_id"), "left_semi")
-    if repeated:
-        kept = kept.dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(docs["doc_id"].isNull()))
+    marks = ws.write(fingerprints(docs, words), "fingerprints")
+    distinct = ws.write(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+                        .withColumn("vertex", F.col("fingerprint")), "distinct_fingerprints")
+    members = _linked(distinct.select("fingerprint", "vertex"), max_distance, group_rows, ws)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint")).alias("first")
+    leaders = (distinct.join(members, distinct["vertex"] == members["id"], "left")
+               .groupBy(F.coalesce("component", "vertex").alias("component")).agg(first).select("first.*"))
+    repeated = (marks.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+                .select("doc_id", F.lit(True).alias("repeated")))
+    leaders = ws.write(leaders.join(repeated, "doc_id", "left")
+                       .select(F.col("doc_id").alias("kept_id"), F.col("fingerprint").alias("kept_mark"),
+                               (F.col("unnamed") | F.coalesce("repeated", F.lit(False))).alias("unclear")), "kept")
+    kept = docs.join(leaders.where("not unclear"), docs["doc_id"] == F.col("kept_id"), "left_semi")
+    unclear = leaders.where("unclear").drop("unclear")
+    if unclear.isEmpty():
+        return kept
+    # Where the id does not tell a row from others, its fingerprint does.
+    mark = F.pandas_udf(lambda texts: pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64)),
+                        "long")
+    rows = docs.where(docs["doc_id"].isNull()).unionByName(
+        docs.join(unclear, docs["doc_id"] == F.col("kept_id"), "left_semi"))
+    rows = rows.withColumn("__fingerprint", mark(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+    chosen = rows.join(unclear, rows["doc_id"].eqNullSafe(F.col("kept_id")) & (F.col("__fingerprint") == F.col("kept_mark")),
+                       "left_semi")
+    return kept.unionByName(chosen.dropDuplicates(["doc_id", "__fingerprint"]).drop("__fingerprint"))

@@ -77,6 +77,14 @@ def test_keep_one_per_group(spark):
     assert simhash.keep_one_per_group(frame.limit(0)).count() == 0
 
 
+def test_rows_are_kept_by_text_where_ids_repeat_or_lack(spark):
+    rows = [(1, "a b c d e"), (1, "q r s t u v"), (2, "q r s t u v"), (None, "m n o p"), (None, "m n o p"), (None, "a b c d e"),
+            (3, "f g h i j")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [
+        ("a b c d e", 1), ("f g h i j", 3), ("m n o p", None), ("q r s t u v", 1)]
+
+
 def made_vectors(count=150, size=16, seed=3):
     rng = np.random.default_rng(seed)
     rows = []
