@@ -48,10 +48,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
+    """The folder below which all runs write; the same for every application with the same settings."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/rxedges"
+    # Spark gives each application a folder of its own inside the configured one.
+    return checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/rxedges"
 
 
 class Workspace:
@@ -97,9 +99,10 @@ class PublishedTables:
     """Tables that one run after another keeps up to date, apart for each data folder.
 
     They lie below ``spark.rxedges.published.dir`` if set, else below the output
-    root. Replacing a table writes a new numbered version beside the old one, and
+    root, where later applications find them. Replacing a table writes a new version beside the old one, and
     readers take the newest complete version. So a DataFrame over an earlier
-    version stays readable, and a run that fails leaves the table as it was.
+    version stays readable, and a run that fails leaves the table as it was. Of two runs that
+    replace a table at once, neither harms the other's files; one of the two versions is then the newest.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -110,24 +113,25 @@ class PublishedTables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str) -> list[str]:
         hadoop = self.spark._jvm.org.apache.hadoop.fs.Path
         folder = hadoop(self.path(name))
         files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if not files.exists(folder):
             return []
         found = [s.getPath() for s in files.listStatus(folder)]
-        return sorted(int(p.getName()) for p in found if p.getName().isdigit() and files.exists(hadoop(p, "_SUCCESS")))
+        return sorted(p.getName() for p in found if p.getName()[:8].isdigit() and files.exists(hadoop(p, "_SUCCESS")))
 
     def latest(self, name: str) -> DataFrame | None:
         """The newest version of the table; None if it was never published."""
         versions = self._versions(name)
-        return self.spark.read.parquet(f"{self.path(name)}/{versions[-1]:08d}") if versions else None
+        return self.spark.read.parquet(f"{self.path(name)}/{versions[-1]}") if versions else None
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Publish ``df`` as the table's new content and hand back a scan of it."""
-        target = f"{self.path(name)}/{max(self._versions(name), default=0) + 1:08d}"
-        df.write.mode("overwrite").parquet(target)
+        number = int((self._versions(name) or ["0"])[-1][:8]) + 1
+        target = f"{self.path(name)}/{number:08d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(target)
         return self.spark.read.parquet(target)
 
 

@@ -1,5 +1,9 @@
 """Published tables, exports and model replies over several runs."""
 
+import os
+import subprocess
+import sys
+
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
@@ -108,3 +112,19 @@ def test_version_number_beyond_a_long_is_null():
         file.writestr("label.xml", xml)
     row = read_label(archive.getvalue())
     assert (row["status"], row["set_id"], row["version"]) == ("ok", "s", None)
+
+
+def test_next_application_finds_published_tables(tmp_path):
+    script = (
+        "from pyspark.sql import SparkSession\n"
+        "from rxedges.session import PublishedTables\n"
+        "spark = (SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false')\n"
+        f"         .config('spark.checkpoint.dir', {str(tmp_path / 'shared')!r}).getOrCreate())\n"
+        "tables = PublishedTables(spark, '/some/tables')\n"
+        "before = tables.latest('numbers')\n"
+        "print('rows', before.count() if before else None)\n"
+        "tables.replace(spark.range(4), 'numbers')\n")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    said = [subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, cwd=repo,
+                           env=os.environ | {"PYTHONPATH": repo}, check=True).stdout for _ in range(2)]
+    assert [s.strip().splitlines()[-1] for s in said] == ["rows None", "rows 4"]
