@@ -117,12 +117,14 @@ class OfflineBackend:
 
     List tasks list the longest synonym matches of the passage; tag tasks
     look for name fragments; verification and sufficiency compare token sets;
-    re-ranking takes the best candidate if its score is at least 0.5.
+    re-ranking takes the best candidate if its score is at least 0.5, or with ``by_label`` the one
+    whose label is most like the name.
     """
 
-    def __init__(self, synonyms: DataFrame, threshold: float = 0.5):
+    def __init__(self, synonyms: DataFrame, threshold: float = 0.5, by_label: bool = False):
         self.synonyms = synonyms
         self.threshold = threshold
+        self.by_label = by_label
 
     def _lists(self, requests: DataFrame) -> DataFrame:
         vocab = synonym_vocabulary(self.synonyms)
@@ -189,6 +191,14 @@ class OfflineBackend:
         score = F.regexp_extract("input_text", r"\n1: (\S+) .*\[([0-9.]+)\]", 2)
         ok = (first != "") & F.coalesce(score.try_cast("double") >= F.lit(self.threshold), F.lit(False))
         proposed = F.regexp_extract("input_text", r"\t(\S+)$", 1)
+        if self.by_label:
+            lines = F.split("input_text", "\n")
+            line = r"^\d+: (\S+) \((.*)\) \[[0-9.]+\]$"
+            alike = F.transform(F.slice(lines, F.lit(2), F.size(lines)), lambda x, i: F.struct(
+                jaccard(distinct_tokens(lines[0]), distinct_tokens(F.regexp_extract(x, line, 2))).alias("score"),
+                (-i).alias("place"), F.regexp_extract(x, line, 1).alias("id")))
+            best = F.array_max(alike)
+            first, ok = best["id"], F.coalesce(best["score"] >= F.lit(self.threshold), F.lit(False))
         reply = F.when(F.col("task") == "propose_id",
                        F.when(proposed != "", proposed).otherwise("NONE")).otherwise(
             F.when(ok, first).otherwise("NONE"))

@@ -3,17 +3,17 @@
 Names are linked on their normal form (lower-case, ASCII letters, digits and
 single spaces), so case and punctuation never split a concept. Every lookup is
 an equi-join on distinct names; the synonym side is reduced to one row per
-normal form before it meets the names. Fuzzy candidates are blocked on shared
-tokens and scored by counting shared tokens in a grouped aggregate, so no
-arrays are compared pair by pair.
+normal form before it meets the names. Candidates share tokens with a name; common
+tokens are looked up only where they can still change the best ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxedges.functions.text import distinct_tokens, jaccard, normal_form, tokens
+from rxedges.session import Workspace
 
 OK, NO_MATCH, NO_CANONICAL = "ok", "no_match", "no_canonical"
 LINK_COLUMNS = ["concept_type", "name", "hit_id", "hit_label", "canonical_id", "canonical_label", "status"]
@@ -78,39 +78,65 @@ def link_side(links: DataFrame, concept_type: str, prefix: str) -> DataFrame:
     )
 
 
+def _ordered_tokens(forms: DataFrame, form_id: str, frequency: DataFrame) -> DataFrame:
+    """(form_id, size, t): the number of distinct tokens, and those that synonyms have, rarest first."""
+    words = forms.select(form_id, F.size("t").alias("size"), F.explode("t").alias("tok")).join(frequency, "tok")
+    return words.groupBy(form_id, "size").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("n", "tok"))), lambda w: w["tok"]).alias("t"))
+
+
+def _scored_pairs(names: DataFrame, synonyms: DataFrame, probes: Column) -> DataFrame:
+    """(nid, sid, score) for names and synonyms that first share one of the name's ``probes``, an array of tokens."""
+    # A few names can make many pairs, so they are spread over tasks by number, not by size.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probed = names.select("*", F.explode(probes).alias("tok")).repartition(tasks)
+    held = synonyms.select("sid", F.col("size").alias("ssize"), F.col("t").alias("st"), F.explode("t").alias("tok"))
+    # Both sides list tokens in one order, so each pair passes at its first shared token only.
+    shared = F.array_intersect("t", "st")
+    both = probed.join(held, "tok").select("*", shared.alias("both")).where(F.col("both")[0] == F.col("tok"))
+    inter = F.size("both")
+    return both.select("nid", "sid", "least", (inter / (F.col("size") + F.col("ssize") - inter)).alias("score")).where(
+        "score >= least").drop("least")
+
+
 def candidate_concepts(names: DataFrame, synonyms: DataFrame, concept_type: str = "disease",
                        k: int = 30) -> DataFrame:
     """Up to k ranked candidate concepts per name, by shared normal-form tokens.
 
-    score is 1.0 for an equal normal form, else the token Jaccard index. The
-    token join emits one row per shared token; a grouped count gives the
-    intersection size, from which Jaccard follows without pairwise arrays.
-    Names with equal normal forms are scored once, and the many pairs carry
+    score is 1.0 for an equal normal form, else the token Jaccard index. Names
+    first meet the synonyms that share one of the rarer half of their tokens. The k-th score found
+    there is a bound: a synonym that shares only the last r of a name's n tokens
+    scores r / n at most, so the common tokens are looked up only for names whose bound that could
+    reach. Nothing is left out: the candidates are those of a full comparison.
+    Names with equal normal forms are scored once, and the pairs carry
     hashes of their forms; texts are joined back to the top k only.
-    The per-name top-k is a window limit that Spark applies before its
-    shuffle as well as after it.
     """
-    n = names.select("name", F.xxhash64(normal_form("name")).alias("nid"), distinct_tokens("name").alias("nt")).where(
-        F.size("nt") > 0).distinct()
-    n_tok = n.select("nid", F.size("nt").alias("nsize"), F.explode("nt").alias("tok")).distinct()
-
+    ws = Workspace(names.sparkSession)
+    n = ws.write(names.select("name", normal_form("name").alias("nf")).where("nf <> ''").distinct(), "names").select(
+        "name", F.xxhash64("nf").alias("nid"), F.array_distinct(F.split("nf", " ")).alias("t"))
     forms = synonym_forms(synonyms.where(F.col("concept_type") == concept_type))
     forms = forms.select("nf", F.xxhash64("nf").alias("sid"), "curie").distinct()
-    s = forms.select("sid", "nf").distinct().select("sid", F.array_distinct(F.split("nf", " ")).alias("st"))
-    s_tok = s.select("sid", F.size("st").alias("ssize"), F.explode("st").alias("tok"))
-
-    # Equal normal forms have equal token sets, so their Jaccard index is already 1.0.
-    shared = n_tok.join(s_tok, "tok").groupBy("nid", "nsize", "sid", "ssize").agg(F.count(F.lit(1)).alias("inter"))
-    scored = shared.select(
-        "nid", "sid",
-        (F.col("inter") / (F.col("nsize") + F.col("ssize") - F.col("inter"))).cast("double").alias("score"),
-    )
-    by_curie = (
-        scored.join(forms.select("sid", "curie").distinct(), "sid")
-        .groupBy("nid", "curie").agg(F.max("score").alias("score"))
-    )
+    s = forms.select("sid", F.array_distinct(F.split("nf", " ")).alias("t")).distinct()
+    frequency = s.select(F.explode("t").alias("tok")).groupBy("tok").agg(F.count("*").alias("n"))
+    s = ws.write(_ordered_tokens(s, "sid", frequency), "synonym_tokens")
+    sought = _ordered_tokens(n.select("nid", "t").distinct(), "nid", frequency)
+    curies = forms.select("sid", "curie").distinct()
+
+    def by_curie(pairs: DataFrame) -> DataFrame:
+        return pairs.join(curies, "sid").groupBy("nid", "curie").agg(F.max("score").alias("score"))
+
+    rarer = F.ceil(F.size("t") / 2).cast("int")
+    near = ws.write(_scored_pairs(sought.withColumn("least", F.lit(0.0)), s, F.slice("t", F.lit(1), rarer)), "near_pairs")
     w = Window.partitionBy("nid").orderBy(F.col("score").desc(), F.col("curie").asc())
-    ranked = by_curie.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    bound = by_curie(near).withColumn("rank", F.row_number().over(w)).where(F.col("rank") == k).select(
+        "nid", F.col("score").alias("least"))
+    open_names = sought.join(bound, "nid", "left").withColumn("least", F.coalesce("least", F.lit(0.0)))
+    # Of the common tokens, those with enough others after them to reach the bound; the margin is for rounding.
+    enough = F.size("t") - F.greatest(F.ceil(F.col("least") * F.col("size") - 1e-9), F.lit(1)) + 1
+    rest = F.slice("t", rarer + 1, F.greatest(enough - rarer, F.lit(0)).cast("int"))
+    far = _scored_pairs(open_names, s, rest)
+
+    ranked = by_curie(near.unionByName(far)).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     labels = curie_labels(synonyms.where(F.col("concept_type") == concept_type)).drop("concept_type")
     return ranked.join(n.select("name", "nid"), "nid").join(labels, "curie", "left").select(
         "name", F.col("rank").cast("int").alias("rank"), "curie", "label", "score"
@@ -171,12 +197,13 @@ def patched_links(links: DataFrame, repairs: DataFrame) -> DataFrame:
         else F.col(c) for c in links.columns])
 
 
-def reviewed_links(links: DataFrame, confirmed: DataFrame) -> DataFrame:
-    """The link table with only those first hits that ``confirmed`` (concept_type, name) lists; others count as no match."""
-    kept = links.join(confirmed.select("concept_type", "name", F.lit(True).alias("kept")), ["concept_type", "name"], "left")
-    lost = F.col("hit_id").isNotNull() & F.col("kept").isNull()
-    return kept.select("concept_type", "name", *[
-        F.when(lost, F.lit(NO_MATCH) if c == "status" else F.lit(None)).otherwise(F.col(c)).alias(c) for c in LINK_COLUMNS[2:]])
+def reviewed_links(links: DataFrame, kept: DataFrame, synonyms: DataFrame, equivalents: DataFrame) -> DataFrame:
+    """The link table with each name at the id that ``kept`` (concept_type, name, chosen_id) gives; others count as no match."""
+    chosen = links.select("concept_type", "name").join(kept, ["concept_type", "name"], "left").withColumnRenamed("chosen_id", "hit_id")
+    labels = curie_labels(synonyms).select("concept_type", F.col("curie").alias("hit_id"), F.col("label").alias("hit_label"))
+    known = chosen.join(labels, ["concept_type", "hit_id"], "left").join(_equivalents(equivalents), "hit_id", "left")
+    status = F.when(F.col("hit_id").isNull(), NO_MATCH).when(F.col("_known").isNull(), NO_CANONICAL).otherwise(OK)
+    return known.withColumn("status", status).select(*LINK_COLUMNS)
 
 
 def linking_ambiguity(names: DataFrame, links: DataFrame, synonyms: DataFrame,

@@ -638,11 +638,46 @@ def model_list_extraction(spark: SparkSession, data_dir: str, backend=None, mode
     return out.select("task", "source", "subject", "drug_name", "request_key", "reply")
 
 
+def _choice_requests(names: DataFrame, synonyms: DataFrame, model: str, k: int) -> DataFrame:
+    """One request per (concept_type, name) to choose among its k best candidates, which stay listed as ``c``."""
+    cands = reduce(DataFrame.unionByName, [
+        LK.candidate_concepts(names.where(F.col("concept_type") == kind).select("name"), synonyms, kind, k)
+        .withColumn("concept_type", F.lit(kind)) for kind in ("disease", "drug")])
+    listed = cands.groupBy("concept_type", "name").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "curie", "label", "score"))).alias("c"))
+    rows = names.join(listed, ["concept_type", "name"], "left").withColumn(
+        "input_text", F.concat_ws("\n", "name", numbered_candidates("c")))
+    return EN.render_requests(rows, "rerank", "input_text", model)
+
+
+def _chosen() -> F.Column:
+    """The reply's id if it is one of the candidates ``c``, else null."""
+    choice = F.trim(F.col("reply"))
+    return F.when(F.exists(F.coalesce("c", F.array()), lambda x: x["curie"] == choice), choice)
+
+
+def review_links(p: Pipeline, names: DataFrame, backend, model: str, store: str, k: int = 30) -> DataFrame:
+    """The link table after the model's review of ``names``, rows of the link table; written as ``reviewed_links``.
+
+    The model confirms a name's first hit, or chooses among its k best candidates. Names for
+    which it does neither, and names not under review, count as unlinked.
+    """
+    hits = names.where(F.col("hit_id").isNotNull())
+    asked = EN.render_requests(hits, "link_verification", F.concat_ws("\t", "name", "hit_label"), model)
+    confirmed = p.ws.write(EN.enrich(asked, store, backend).where(R.parse_tag("reply")).select(
+        "concept_type", "name", F.col("hit_id").alias("chosen_id")), "confirmed_links")
+    doubtful = p.ws.write(names.select("concept_type", "name").join(confirmed, ["concept_type", "name"], "left_anti"), "doubtful_names")
+    requests = p.ws.write(_choice_requests(doubtful, p.tables.concept_synonyms, model, k), "choice_requests")
+    chosen = EN.enrich(requests, store, backend).select("concept_type", "name", _chosen().alias("chosen_id"))
+    kept = confirmed.unionByName(chosen.where(F.col("chosen_id").isNotNull()))
+    return p.ws.write(LK.reviewed_links(p.links, kept, p.tables.concept_synonyms, p.tables.concept_equivalents), "reviewed_links")
+
+
 def enrichment_round(spark: SparkSession, data_dir: str, backend=None, model: str = "offline-confirming") -> DataFrame:
     """Send every pending passage to the model, store its replies, and rebuild both lists with them.
 
-    The model also reviews each name's first hit. Replies are stored for later runs,
-    which send only what is still unanswered. Returns the pairs of both lists, with
+    The model also reviews each name's first hit, and chooses among 30 candidates where it doesn't
+    confirm it. Replies are stored for later runs, which send only what is still unanswered. Returns the pairs of both lists, with
     ``added`` for those that the reply log alone doesn't give.
     """
     before = _p(spark, data_dir)
@@ -658,10 +693,7 @@ def enrichment_round(spark: SparkSession, data_dir: str, backend=None, model: st
     after.current_replies = after.ws.write(before.current_replies.unionByName(answered.select(
         *R.REPLY_KEY, "drug_name", "reply", "model", F.col("stored_at").alias("requested_at"),
         F.lit(None).cast("long").alias("reply_id"))), "current_replies")
-    hits = after.links.where(F.col("hit_id").isNotNull())
-    reviewed = EN.enrich(EN.render_requests(hits, "link_verification", F.concat_ws("\t", "name", "hit_label"), model),
-                         store, backend)
-    after.links = after.ws.write(LK.reviewed_links(after.links, reviewed.where(R.parse_tag("reply"))), "reviewed_links")
+    after.links = review_links(after, after.links.where(F.col("hit_id").isNotNull()), backend, model, store)
 
     def pairs(p: Pipeline, indication: bool) -> DataFrame:
         rows = p.indication_list if indication else p.contraindication_list
@@ -720,22 +752,8 @@ def model_rerank_links(spark: SparkSession, data_dir: str, backend=None, model:
     verified = _verification(p, backend, model)
     t = p.tables
     unverified = verified.where(~F.col("verified"))
-    cands = reduce(DataFrame.unionByName, [
-        LK.candidate_concepts(unverified.where(F.col("concept_type") == ct).select("name"), t.concept_synonyms,
-                              ct, k).withColumn("concept_type", F.lit(ct))
-        for ct in ("disease", "drug")])
-    listed = cands.groupBy("concept_type", "name").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "curie", "label", "score"))).alias("c"))
-    lines = numbered_candidates("c")
-    rows = unverified.join(listed, ["concept_type", "name"], "left").withColumn(
-        "input_text", F.concat_ws("\n", "name", lines))
-    req = EN.render_requests(rows.drop("reply"), "rerank", "input_text", model)
-    out = EN.enrich(req, _store(p), _backend(p, backend))
-    choice = F.trim(F.col("reply"))
-    member = F.exists(F.coalesce("c", F.array().cast(listed.schema["c"].dataType)),
-                      lambda x: x["curie"] == choice)
-    chosen = out.select("concept_type", "name", "hit_id", "c", F.when(member, choice).alias("chosen_id"),
-                        "reply")
+    out = EN.enrich(_choice_requests(unverified.drop("reply"), t.concept_synonyms, model, k), _store(p), _backend(p, backend))
+    chosen = out.select("concept_type", "name", "hit_id", "c", _chosen().alias("chosen_id"), "reply")
     eq = t.concept_equivalents.select(F.col("curie").alias("chosen_id"), "canonical_id", "canonical_label")
     result = chosen.join(eq, "chosen_id", "left")
     if not audit:

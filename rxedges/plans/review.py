@@ -9,11 +9,13 @@ from rxedges.operators import enrich as EN
 from rxedges.operators import evidence as EV
 from rxedges.operators import families as FM
 from rxedges.operators import replies as R
+from rxedges.operators.completion import complete_names
 from rxedges.operators.edges import PAIR, is_linked
 from rxedges.operators.intake import CONTRAINDICATION, INDICATION
 from rxedges.operators.linking import link_names
 from rxedges.plans.pipeline import Pipeline
-from rxedges.plans.queries import OFFLINE_MODEL
+from rxedges.plans.queries import OFFLINE_MODEL, REPLY_STORE_CONF, review_links
+from rxedges.session import PublishedTables
 from rxedges.sources.tables import TablesBefore
 
 
@@ -74,3 +76,34 @@ def release_diff(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01 0
     added = new.join(old, key, "left_anti").withColumn("change", F.lit("added"))
     dropped = old.join(new, key, "left_anti").withColumn("change", F.lit("dropped"))
     return added.unionByName(dropped).select(*key, "change", "drug_label", "disease_label")
+
+
+def name_completion(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """Up to k concepts for every disease and drug name, read as if its last word were still being typed."""
+    p = Pipeline(spark, data_dir)
+    return complete_names(p.names, p.tables.concept_synonyms, k)
+
+
+def reviewed_lists(spark: SparkSession, data_dir: str, backend=None, model: str = "offline-review") -> DataFrame:
+    """The pairs of both lists as built from reviewed links, and which of them the review added.
+
+    Every name is reviewed: a doubtful or missing first hit is replaced by the model's choice among 30
+    candidates. Names that thereby lose their link are written as ``names_dropped_in_review``.
+    """
+    before = Pipeline(spark, data_dir)
+    store = spark.conf.get(REPLY_STORE_CONF, None) or PublishedTables(spark, data_dir).path("link_review_store")
+    after = Pipeline(spark, data_dir)
+    for shared in ("passages", "current_replies", "indication_mentions", "contraindication_mentions"):
+        setattr(after, shared, getattr(before, shared))
+    after.links = review_links(before, before.links, backend or EN.OfflineBackend(before.tables.concept_synonyms, by_label=True),
+                               model, store)
+    lost = after.links.where(F.col("hit_id").isNull()).select("concept_type", "name")
+    after.ws.write(before.links.where(F.col("hit_id").isNotNull()).join(lost, ["concept_type", "name"], "left_semi"),
+                   "names_dropped_in_review")
+
+    mentions = EV.signed_mentions(after.surviving_indication_mentions, after.linked_contraindication_mentions.where(is_linked()))
+    key = [*PAIR, "indication"]
+    counts = mentions.groupBy(*key).agg(F.count("*").alias("mentions"))
+    known = _signed_lists(before).select(*key, F.lit(False).alias("added"))
+    return _signed_lists(after).join(counts, key).join(known, key, "left").select(
+        *key, "drug_label", "disease_label", "mentions", F.coalesce("added", F.lit(True)).alias("added"))
