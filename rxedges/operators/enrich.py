@@ -22,7 +22,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -212,6 +212,24 @@ class OfflineBackend:
         return reduce(DataFrame.unionByName, parts).withColumn("status", F.lit("ok"))
 
 
+class ReplayBackend:
+    """Answers from a log of earlier replies: the k-th attempt at a request gets its k-th reply.
+
+    Requests carry ``attempt``, task, source and subject. Replies follow the time of their request; a reply
+    delivered twice counts once. Without a k-th reply the attempt gets no answer.
+    """
+
+    def __init__(self, log: DataFrame):
+        key = ["task", "source", "subject"]
+        order = Window.partitionBy(*key).orderBy("requested_at", "reply_id")
+        self.log = log.dropDuplicates(["reply_id"]).select(
+            *key, F.row_number().over(order).alias("attempt"), "reply", "status")
+
+    def reply(self, requests: DataFrame) -> DataFrame:
+        asked = requests.select("request_key", "task", "source", "subject", "attempt")
+        return asked.join(self.log, ["task", "source", "subject", "attempt"]).select("request_key", "reply", "status")
+
+
 def stored_replies(spark, store: str) -> DataFrame:
     """The reply store: one row per request key (the first reply stored for it).
 

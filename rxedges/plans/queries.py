@@ -29,6 +29,7 @@ from rxedges.session import PublishedTables, Workspace
 from rxedges.sources import label_archives as LA
 from rxedges.sources.delimited import read_tsv, write_tsv
 from rxedges.sources.tables import Tables
+from rxedges.streaming import enrichment as SE
 from rxedges.streaming import labels as SL
 from rxedges.streaming import replies as SR
 
@@ -593,6 +594,19 @@ def reply_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return SR.current_reply_table(spark, out)
 
 
+def enrichment_stream(spark: SparkSession, data_dir: str, backend=None, attempts: int = 5, wait: float = 0.5) -> DataFrame:
+    """Disease lists asked for every passage as it arrives, failures again after a wait; resumes after a stop.
+
+    By default the reply log is played back. A live model takes a longer ``wait`` (seconds before the
+    second attempt, doubled each time).
+    """
+    root = PublishedTables(spark, data_dir).path("enrichment_stream")
+    p = _p(spark, data_dir)
+    task = F.when(F.col("polarity") == I.INDICATION, "indication_list").otherwise("contraindication_list")
+    SE.add_passages(p.passages.select(task.alias("task"), "source", F.col("passage_key").alias("subject"), "drug_name", "text"), root)
+    return SE.run_until_finished(spark, root, backend or EN.ReplayBackend(p.tables.model_replies), attempts, wait, every="1 second")
+
+
 # ---- model-backed enrichment ---------------------------------------------------------------
 
 OFFLINE_MODEL = "offline-rules"
