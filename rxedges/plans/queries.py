@@ -31,6 +31,7 @@ from rxedges.sources.delimited import read_tsv, write_tsv
 from rxedges.sources.tables import Tables
 from rxedges.streaming import enrichment as SE
 from rxedges.streaming import labels as SL
+from rxedges.streaming import lists as SLI
 from rxedges.streaming import replies as SR
 
 
@@ -594,6 +595,12 @@ def reply_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return SR.current_reply_table(spark, out)
 
 
+def list_upkeep_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both lists maintained from labels and replies read as streams, pair by pair; resumes after a stop."""
+    root = PublishedTables(spark, data_dir).path("list_upkeep")
+    return SLI.update_lists(spark, Tables(spark, data_dir), data_dir, data_dir, root, "label_files.parquet", "model_replies.parquet")
+
+
 def enrichment_stream(spark: SparkSession, data_dir: str, backend=None, attempts: int = 5, wait: float = 0.5) -> DataFrame:
     """Disease lists asked for every passage as it arrives, failures again after a wait; resumes after a stop.
 
