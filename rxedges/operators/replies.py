@@ -8,11 +8,14 @@ successful reply by request time, then reply id.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxedges.functions.text import EXTRACTION_ERROR, strip_ws
 from rxedges.operators.intake import CONTRAINDICATION, INDICATION
+from rxedges.session import Workspace
 
 REPLY_KEY = ["task", "source", "subject"]
 CURRENT_COLUMNS = ["task", "source", "subject", "drug_name", "reply", "model", "requested_at", "reply_id"]
@@ -285,3 +288,37 @@ def reply_coverage(corpus: DataFrame, current: DataFrame) -> DataFrame:
         F.count_if(F.col("model").isNull()).alias("pending"),
         F.array_sort(F.collect_set("model")).alias("models"),
     )
+
+
+def _json_type(value: str) -> Column:
+    """The JSON type of a variant value; 'unparsed' without one."""
+    kind = F.schema_of_variant(value)
+    return (F.when(kind.isNull(), "unparsed").when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").when(kind == "VOID", "null")
+            .when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").otherwise("number"))
+
+
+def reply_fields(current: DataFrame, ws: Workspace) -> DataFrame:
+    """(model, path, type, replies, values): every field of the JSON context replies, whatever their shape.
+
+    Paths are like ``$[].context[].stage``. Replies that aren't valid JSON count under the path '' as
+    'unparsed'. Values are variants, so no schema decides what is seen; each level of nesting is one written pass.
+    """
+    body = unfence("reply")
+    # The parser ignores text after a complete value. Within both an object and an array, such text is an error.
+    whole = F.expr("try_parse_json(concat('{\"reply\": ', body, '}'))")
+    alone = F.expr("try_parse_json(concat('[', body, ']'))")
+    replies = current.where(F.col("task") == "indication_context").select("model", "source", "subject", body.alias("body"))
+    parsed = replies.select("model", "source", "subject", F.when(alone.isNotNull(), F.variant_get(whole, "$.reply", "variant")).alias("value"))
+    level = ws.write(parsed.withColumn("path", F.when(F.col("value").isNull(), "").otherwise("$")), "reply_values_0")
+    found, depth = [], 0
+    while not level.isEmpty():
+        found.append(level.select("model", "source", "subject", "path", _json_type("value").alias("type")))
+        depth += 1
+        inner = level.where("value is not null").lateralJoin(
+            level.sparkSession.tvf.variant_explode(F.col("value").outer()).select(F.col("key").alias("name"), F.col("value").alias("inner")))
+        path = F.when(F.col("name").isNull(), F.concat("path", F.lit("[]"))).otherwise(F.concat("path", F.lit("."), "name"))
+        level = ws.write(inner.select("model", "source", "subject", F.col("inner").alias("value"), path.alias("path")), f"reply_values_{depth}")
+    if not found:
+        found = [level.select("model", "source", "subject", "path", F.lit("").alias("type"))]
+    return reduce(DataFrame.unionByName, found).groupBy("model", "path", "type").agg(
+        F.count_distinct("source", "subject").alias("replies"), F.count("*").alias("values"))

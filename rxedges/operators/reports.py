@@ -165,15 +165,20 @@ def disease_drug_counts(downfilled: DataFrame) -> DataFrame:
     )
 
 
-def reference_coverage_by_kg(reference_pairs: DataFrame, equivalents: DataFrame, indications: DataFrame) -> DataFrame:
+def canonical_reference_pairs(reference_pairs: DataFrame, equivalents: DataFrame) -> DataFrame:
+    """Distinct (kg, drug_id, disease_id) of the other knowledge graphs, with canonical ids where known."""
     eq = equivalents.select("curie", "canonical_id")
-    mapped = (
+    return (
         reference_pairs.join(eq.withColumnRenamed("curie", "drug"), "drug", "left")
         .withColumn("drug_id", F.coalesce("canonical_id", "drug")).drop("canonical_id")
         .join(eq.withColumnRenamed("curie", "disease"), "disease", "left")
         .withColumn("disease_id", F.coalesce("canonical_id", "disease"))
         .select("kg", *PAIR).distinct()
     )
+
+
+def reference_coverage_by_kg(reference_pairs: DataFrame, equivalents: DataFrame, indications: DataFrame) -> DataFrame:
+    mapped = canonical_reference_pairs(reference_pairs, equivalents)
     ours = indications.select(*PAIR).distinct()
     kgs = mapped.join(ours.withColumn("shared", F.lit(True)), PAIR, "left").groupBy("kg").agg(
         F.count(F.lit(1)).alias("kg_pairs"), F.count_if(F.col("shared").isNotNull()).alias("shared"))
@@ -219,6 +224,27 @@ def evaluation_sample(indications: DataFrame, n: int = 100, seed: int = 17) -> D
     return indications.withColumn("_draw", draw).orderBy("_draw", *PAIR).limit(n).drop("_draw")
 
 
+def evaluation_draws(indications: DataFrame, n: int = 100, seed: int = 17, bucket_rows: int = 10_000) -> DataFrame:
+    """Exactly n rows drawn with replacement, numbered by ``draw_no`` from 1; raises when there is no row to draw.
+
+    Every row has a place in an order that only its key decides: first by a hash bucket, then within it.
+    Each draw is a place, so the draws don't depend on partitioning, and no task sorts more than a bucket.
+    """
+    total = indications.count()
+    if n and not total:
+        raise TooFewRows("nothing to draw from: the list is empty")
+    bucket = F.pmod(F.xxhash64(*PAIR), F.lit(-(-total // bucket_rows) or 1))
+    rows = indications.withColumn("_bucket", bucket)
+    sizes = rows.groupBy("_bucket").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    placed = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*PAIR))).join(sizes, "_bucket")
+    placed = placed.withColumn("_place", F.col("_before") + F.col("_rank") - 1)
+    draws = indications.sparkSession.range(1, n + 1).select(
+        F.col("id").alias("draw_no"), F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(total, 1))).alias("_place"))
+    return draws.join(placed, "_place").select("draw_no", *indications.columns)
+
+
 def status_counts(stage: str, df: DataFrame, status) -> DataFrame:
     """(stage, status, rows) for one stage of a job."""
     return df.groupBy(F.lit(stage).alias("stage"), status.alias("status")).agg(F.count(F.lit(1)).alias("rows"))

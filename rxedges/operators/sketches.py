@@ -1,4 +1,4 @@
-"""Bounded-memory frequent-item summaries.
+"""Summaries of bounded size: frequent items, and sets that can be merged and intersected.
 
 ``heavy_hitters`` keeps a Misra-Gries summary of at most ``k`` counters per
 task (the mergeable form: add the batch's counts, then subtract the
@@ -70,3 +70,23 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, error: float) ->
     return merged.where(
         F.col("item").isNotNull() & (F.col("est") >= F.lit(n * (min_share - error / 2.0)))
     ).select(F.col("item").alias(column), F.least(F.col("est"), F.lit(n)).cast("bigint").alias("est_mentions"))
+
+
+def set_summaries(items: DataFrame, lg_entries: int = 16) -> DataFrame:
+    """(name, summary): a theta sketch of the distinct ``item`` values of each ``name``; null items only name their set.
+
+    Summaries of parts of a set merge to that of the whole. With 2 ** lg_entries entries the standard
+    error of an estimate is about 1 / sqrt(entries), 0.4% by default.
+    """
+    return items.groupBy("name").agg(F.theta_sketch_agg("item", lg_entries).alias("summary"))
+
+
+def set_overlaps(summaries: DataFrame, lg_entries: int = 16) -> DataFrame:
+    """(list_a, list_b, shared, either): estimated sizes for every two sets, from their summaries alone."""
+    listed = summaries.agg(F.array_sort(F.collect_list(F.struct("name", "summary"))).alias("s"))
+    pairs = listed.select(F.explode(F.expr(
+        "flatten(transform(s, (a, i) -> transform(slice(s, i + 2, size(s)), b -> named_struct('a', a, 'b', b))))")).alias("p"))
+    either = F.theta_sketch_estimate(F.theta_union("p.a.summary", "p.b.summary", lg_entries))
+    shared = F.theta_sketch_estimate(F.theta_intersection("p.a.summary", "p.b.summary"))
+    return pairs.select(F.col("p.a.name").alias("list_a"), F.col("p.b.name").alias("list_b"),
+                        F.least(shared, either).cast("long").alias("shared"), either.cast("long").alias("either"))

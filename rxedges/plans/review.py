@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxedges.functions.text import pair_key
 from rxedges.operators import enrich as EN
 from rxedges.operators import evidence as EV
 from rxedges.operators import families as FM
 from rxedges.operators import replies as R
+from rxedges.operators import reports as RP
 from rxedges.operators.completion import complete_names
 from rxedges.operators.edges import PAIR, is_linked
 from rxedges.operators.intake import CONTRAINDICATION, INDICATION
 from rxedges.operators.linking import link_names
+from rxedges.operators.reports import canonical_reference_pairs
+from rxedges.operators.sketches import set_overlaps, set_summaries
 from rxedges.plans.pipeline import Pipeline
 from rxedges.plans.queries import OFFLINE_MODEL, REPLY_STORE_CONF, review_links
 from rxedges.session import PublishedTables
@@ -107,3 +111,27 @@ def reviewed_lists(spark: SparkSession, data_dir: str, backend=None, model: str
     known = _signed_lists(before).select(*key, F.lit(False).alias("added"))
     return _signed_lists(after).join(counts, key).join(known, key, "left").select(
         *key, "drug_label", "disease_label", "mentions", F.coalesce("added", F.lit(True)).alias("added"))
+
+
+def approx_graph_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated shared pairs of every two lists or knowledge graphs, from one stored summary each."""
+    p = Pipeline(spark, data_dir)
+    others = canonical_reference_pairs(p.tables.reference_pairs, p.tables.concept_equivalents)
+    lists = others.select(F.col("kg").alias("name"), pair_key("drug_id", "disease_id").alias("item"))
+    for name, rows in (("indications", p.indication_list), ("contraindications", p.contraindication_list)):
+        # The row without an item lets an empty list count too.
+        items = rows.select(pair_key("drug_id", "disease_id").alias("item")).unionByName(spark.range(1).select(F.lit(None).cast("string").alias("item")))
+        lists = lists.unionByName(items.withColumn("name", F.lit(name)))
+    return set_overlaps(PublishedTables(spark, data_dir).replace(set_summaries(lists), "pair_summaries"))
+
+
+def evaluation_draws(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 17) -> DataFrame:
+    """Exactly n indication rows drawn with replacement, for bootstrap estimates; written."""
+    p = Pipeline(spark, data_dir)
+    return p.ws.write(RP.evaluation_draws(p.indication_list, n, seed), "evaluation_draws")
+
+
+def reply_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and value types in the model's JSON replies, per model, so that a changed shape shows."""
+    p = Pipeline(spark, data_dir)
+    return R.reply_fields(p.current_replies, p.ws)
