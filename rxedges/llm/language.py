@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxedges.llm.ordered import free_name
 from rxedges.llm.sampling import drawn
 from rxedges.session import ship_code
 
@@ -73,15 +74,15 @@ def train(labelled: DataFrame, docs_per_language: int = 2_000, max_grams: int =
     About ``docs_per_language`` whole texts of each language are used, chosen by a
     hash of doc_id. ``max_grams`` bounds the four-byte sequences of each language
     that are sent to the driver, most frequent first, and ``table_mb`` the compiled
-    table, which all languages share evenly. Raises ValueError if there is no
-    labelled text.
+    table, which all languages share evenly. Without a labelled text the model knows no
+    language.
     """
     spark = labelled.sparkSession
     ship_code(spark)
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros(256, np.int16), np.zeros(1, np.int32), np.zeros((1, 0), np.float32), 1)
     languages = sorted(counts)
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / counts[k]))])
     chosen = rows.where(drawn("doc_id", share[F.col("lang")])).select(
@@ -183,13 +184,16 @@ def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("l
 
     Whole texts are scored. The score is the probability of the chosen language
     given equal odds before reading. A text that is null or has no letter is
-    ``und`` with score 0; ties go to the language that sorts first. Input columns
+    ``und`` with score 0, as is every text for a model that knows no language; ties go to
+    the language that sorts first. Input columns
     with one of the two ``names`` are replaced.
     """
     spark = docs.sparkSession
     ship_code(spark)
     shared = spark.sparkContext.broadcast(model)
     own = [c for c in docs.columns if c not in names]
+    if not model.languages:
+        return docs.select(*own, F.lit(UNDETERMINED).alias(names[0]), F.lit(0.0).alias(names[1]))
     at = own.index("text")
 
     def work(batches):
@@ -211,7 +215,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """The input rows, columns unchanged, whose language can be told.
 
     Texts that are null or lack letters go, as do those for which no language is
-    likelier than ``min_score``.
+    likelier than ``min_score``. A model that knows no language rejects no text with letters.
     """
-    marked = identify(docs, model, ("__language", "__score"))
-    return marked.where((F.col("__language") != UNDETERMINED) & (F.col("__score") >= min_score)).select(docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    language, score = free_name(docs, "language"), free_name(docs, "score")
+    marked = identify(docs, model, (language, score))
+    return marked.where((F.col(language) != UNDETERMINED) & (F.col(score) >= min_score)).select(docs.columns)

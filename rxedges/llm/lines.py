@@ -100,15 +100,15 @@ def later_copies(docs: DataFrame, min_words: int = 50, ws: Workspace | None = No
             .groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")))
 
 
-def remove_later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """The input rows, ``text`` without later copies of repeated runs, and ``lines_removed``.
+def remove_later_copies(docs: DataFrame, min_words: int = 50, removed_as: str = "lines_removed") -> DataFrame:
+    """The input rows, ``text`` without later copies of repeated runs, and the number of lines removed.
 
     Every row stays, with an empty text if all its lines go; the first copy of each
     run stays whole. Null and empty texts are unchanged. Rows that repeat id and
     text are one document and come out alike; a null id sorts before all others.
     """
     cuts = later_copies(docs, min_words).withColumnsRenamed({"id_key": "cut_id", "text_key": "cut_text"})
-    own = [c for c in docs.columns if c != "lines_removed"]
+    own = [c for c in docs.columns if c != removed_as]
     row = _keyed(docs.select(F.struct(*own).alias("__row"), "doc_id", "text")).drop("doc_id")
     joined = row.join(cuts.hint("shuffle_hash"), (F.col("id_key") == F.col("cut_id")) & (F.col("text_key") == F.col("cut_text")), "left")
     kept = F.filter(F.split("text", "\n", -1),
@@ -116,4 +116,4 @@ def remove_later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     removed = F.aggregate("cuts", F.lit(0), lambda n, c: n + (c["end"] - c["start"]).cast("int"))
     text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.select(*[text.alias(c) if c == "text" else F.col("__row")[c].alias(c) for c in own],
-                         F.coalesce(removed, F.lit(0)).alias("lines_removed"))
+                         F.coalesce(removed, F.lit(0)).alias(removed_as))

@@ -20,6 +20,14 @@ from pyspark.sql import types as T
 from rxedges.session import Workspace
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to be no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def group_starts(table: pa.Table | pa.RecordBatch, keys: list[str]) -> np.ndarray:
     """Where each stretch of rows with equal ``keys`` begins; nulls are equal to each other."""
     new = np.zeros(table.num_rows, bool)

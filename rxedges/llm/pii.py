@@ -33,16 +33,29 @@ CANDIDATE = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+"
 KEY_PREFIXES = ["AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk-", "xoxb-", "xoxp-"]
 KEY_WORDS = r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential)s?[\"'\x20]*[:=][\"'\x20]*$"
 
+#: Items of an array that are folded together.
+STRETCH = 256
 #: The largest share of spans for which a labeler may be assumed to speak up wrongly.
 MOST_WRONG = 0.1
 
 
+def _let(value: Column, use) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_stretches(items: Column) -> Column:
+    """An array's items in arrays of STRETCH. Growing an array item by item copies it each time, so it is kept short."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / STRETCH).cast("int")),
+                       lambda i: F.slice(items, i * STRETCH + 1, F.lit(STRETCH)))
+
+
 def spans_of(text: Column, pattern: str) -> Column:
     """Array of (start, end, match) of the pattern's matches, leftmost first, in code points."""
     pattern = F.lit(pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("spans"))
+    none = F.array().cast("array<struct<start:int,end:int,match:string>>")
 
     def step(so_far, pair):
         begin = so_far["at"] + F.length(pair["gap"])
@@ -52,7 +65,15 @@ def spans_of(text: Column, pattern: str) -> Column:
 
     pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)),
                        lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    return F.aggregate(pairs, start, step, lambda x: x["spans"])
+
+    def located(stretches):
+        """Where each stretch of matches begins, then the matches within it."""
+        lengths = F.transform(stretches, lambda s: F.aggregate(s, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.length(p["match"])))
+        begins = F.aggregate(lengths, F.array(F.lit(0)), lambda b, n: F.concat(b, F.array(F.element_at(b, -1) + n)))
+        return _let(begins, lambda b: F.flatten(F.transform(stretches, lambda s, i: F.aggregate(
+            s, F.struct(F.get(b, i).alias("at"), none.alias("spans")), step, lambda x: x["spans"]))))
+
+    return F.when(F.size(found) > 0, _let(pairs, lambda p: _let(_in_stretches(p), located))).otherwise(F.when(text.isNotNull(), none))
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -193,6 +214,29 @@ def _secrets(model: SpanClassifier) -> Column:
     return F.transform(chosen, lambda c: F.struct(F.lit("secret").alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
 
 
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with its ``spans`` (start, end, kind), sorted, replaced by their kinds."""
+    def of_piece(piece, begin, stretch):
+        """A piece of the text, which begins at ``begin`` and ends with the last of its spans."""
+        def step(so_far, s):
+            parts = F.concat(so_far["parts"], F.array(F.substring(piece, so_far["at"] - begin + 1, s["start"] - so_far["at"]),
+                                                      F.concat(F.lit("["), s["kind"], F.lit("]"))))
+            return F.struct(F.greatest(so_far["at"], s["end"]).alias("at"),
+                            F.when(s["start"] >= so_far["at"], parts).otherwise(so_far["parts"]).alias("parts"))
+        start = F.struct(begin.alias("at"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(stretch, start, step, lambda x: F.array_join(x["parts"], ""))
+
+    def by_piece(stretches):
+        ends = F.transform(stretches, lambda s: F.coalesce(F.array_max(F.transform(s, lambda x: x["end"])), F.lit(0)))
+        borders = F.aggregate(ends, F.array(F.lit(0)), lambda b, e: F.concat(b, F.array(F.greatest(F.element_at(b, -1), e))))
+        return _let(borders, lambda b: F.concat(
+            F.array_join(F.transform(stretches, lambda s, i: _let(
+                F.substring(text, F.get(b, i) + 1, F.get(b, i + 1) - F.get(b, i)), lambda piece: of_piece(piece, F.get(b, i), s))), ""),
+            F.substring(text, F.element_at(b, -1) + 1, F.length(text))))
+
+    return _let(_in_stretches(spans), by_piece)
+
+
 def mask(docs: DataFrame, ws: Workspace | None = None) -> DataFrame:
     """The input rows with every span in ``text`` replaced by its kind, as in ``[email]``.
 
@@ -201,21 +245,12 @@ def mask(docs: DataFrame, ws: Workspace | None = None) -> DataFrame:
     """
     ws = ws or Workspace(docs.sparkSession)
     own = docs.columns
-    found = with_candidates(docs.select(F.struct(*own).alias("__row"), "text"))
-    model = train(ws.write(found.select("candidates"), "candidates"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(so_far, s):
-        fresh = s["start"] >= so_far["at"]
-        parts = F.concat(so_far["parts"], F.array(
-            F.substring(F.col("text"), so_far["at"] + 1, s["start"] - so_far["at"]), F.concat(F.lit("["), s["kind"], F.lit("]"))))
-        return F.struct(F.greatest(so_far["at"], s["end"]).alias("at"),
-                        F.when(fresh, parts).otherwise(so_far["parts"]).alias("parts"))
-
-    by_start = F.array_sort(F.transform(F.concat("spans", _secrets(model)),
-                                        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    masked = F.aggregate("by_start", start, step, lambda x: F.array_join(F.concat(x["parts"], F.array(
-        F.substring(F.col("text"), x["at"] + 1, F.length("text")))), ""))
-    text = F.when(F.size("by_start") > 0, masked).otherwise(F.col("text"))
-    return found.withColumn("by_start", by_start).select(
+    found = with_candidates(docs.select(F.struct(*own).alias("__row"), "text")).drop("text", "has_digit")
+    found = ws.write(found, "found_spans").withColumn("text", F.col("__row.text"))
+    model = train(found)
+
+    spans = F.array_sort(F.transform(F.concat("spans", _secrets(model)),
+                                     lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    text = F.when(F.size("by_start") > 0, _masked(F.col("text"), F.col("by_start"))).otherwise(F.col("text"))
+    return found.withColumn("by_start", spans).select(
         *[text.alias(c) if c == "text" else F.col("__row")[c].alias(c) for c in own])

@@ -162,14 +162,14 @@ def train(featured: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Add
     """Fit on labelled documents: ``featured`` from ``with_features``, ``labels`` (doc_id, quality).
 
     About ``max_rows`` labelled rows are used, chosen by a hash of doc_id, which
-    bounds what reaches the driver. Null labels are left out; raises ValueError if
-    none remain.
+    bounds what reaches the driver. Null labels are left out; if none remain, the model
+    gives every text a score of 0.5.
     """
     known = labels.where("quality is not null").select("doc_id", "quality")
     some = known.where(drawn("doc_id", max_rows / max(1, known.count())))
     rows = featured.join(some, "doc_id").select("features", "quality").collect()
     if not rows:
-        raise ValueError("no labelled document to learn quality from")
+        return AdditiveModel([np.zeros(0)] * len(FEATURES), tables=[np.zeros(1)] * len(FEATURES))
     return fit(np.array([r["features"] for r in rows]), np.array([r["quality"] for r in rows]))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rxedges.llm.components import merge_roots
 from rxedges.operators.components import connected_components
+from rxedges.llm.ordered import free_name
 from rxedges.session import Workspace, ship_code
 
 BITS = 64
@@ -187,7 +188,8 @@ def keep_one_per_group(docs: DataFrame, words: int = 4, max_distance: int = 4, g
     leaders = ws.write(leaders.join(repeated, "doc_id", "left")
                        .select(F.col("doc_id").alias("kept_id"), F.col("fingerprint").alias("kept_mark"),
                                (F.col("unnamed") | F.coalesce("repeated", F.lit(False))).alias("unclear")), "kept")
-    kept = docs.join(leaders.where("not unclear"), docs["doc_id"] == F.col("kept_id"), "left_semi")
+    clear = leaders.where("not unclear")
+    kept = docs.join(clear, docs["doc_id"] == clear["kept_id"], "left_semi")
     unclear = leaders.where("unclear").drop("unclear")
     if unclear.isEmpty():
         return kept
@@ -195,8 +197,8 @@ def keep_one_per_group(docs: DataFrame, words: int = 4, max_distance: int = 4, g
     mark = F.pandas_udf(lambda texts: pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64)),
                         "long")
     rows = docs.where(docs["doc_id"].isNull()).unionByName(
-        docs.join(unclear, docs["doc_id"] == F.col("kept_id"), "left_semi"))
-    rows = rows.withColumn("__fingerprint", mark(F.coalesce(F.col("text").cast("string"), F.lit(""))))
-    chosen = rows.join(unclear, rows["doc_id"].eqNullSafe(F.col("kept_id")) & (F.col("__fingerprint") == F.col("kept_mark")),
-                       "left_semi")
-    return kept.unionByName(chosen.dropDuplicates(["doc_id", "__fingerprint"]).drop("__fingerprint"))
+        docs.join(unclear, docs["doc_id"] == unclear["kept_id"], "left_semi"))
+    own = free_name(docs, "fingerprint")
+    rows = rows.withColumn(own, mark(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+    chosen = rows.join(unclear, rows["doc_id"].eqNullSafe(unclear["kept_id"]) & (rows[own] == unclear["kept_mark"]), "left_semi")
+    return kept.unionByName(chosen.dropDuplicates(["doc_id", own]).drop(own))

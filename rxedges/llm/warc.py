@@ -12,6 +12,7 @@ import datetime as dt
 import gzip
 import hashlib
 import io
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -105,7 +106,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
     Columns: page_id, url, record_type, payload_bytes, payload_digest, refers_to,
     payload. Digest and length of a response are taken from the payload itself,
     not from its headers; a revisit takes the length of the response it refers to.
-    ``payload`` is null unless asked for, and for revisits.
+    ``payload`` is null unless asked for, and for revisits. Archives of other writers name records in
+    their own ways; then page_id is null.
     """
     ship_code(spark)
     names = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
@@ -113,7 +115,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
 
     def page(urn: str | None) -> int | None:
         number = (urn or "").strip("<>").removeprefix(RECORD_URN)
-        return int(number) if number else None
+        return int(number) if re.fullmatch(r"-?[0-9]{1,19}", number) else None
 
     def rows_of(content: bytes):
         stream = io.BytesIO(content)
@@ -123,9 +125,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
             kind = headers["warc-type"]
             if kind not in ("response", "revisit"):
                 continue
-            payload = block[block.find(b"\r\n\r\n") + 4:]
+            _, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
             own = kind == "response"
-            digest = hashlib.sha256(payload).hexdigest() if own else headers["warc-payload-digest"].removeprefix("sha256:")
+            digest = hashlib.sha256(payload).hexdigest() if own else headers.get("warc-payload-digest", "").removeprefix("sha256:") or None
             yield (page(headers.get("warc-record-id")), headers.get("warc-target-uri"), kind, len(payload) if own else None,
                    digest, page(headers.get("warc-refers-to")), payload if own and payloads else None)
 
@@ -148,12 +150,15 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
     return records
 
 
-def restore_revisits(records: DataFrame) -> DataFrame:
+def restore_revisits(records: DataFrame, ws: Workspace | None = None) -> DataFrame:
     """``read_archives`` rows, each revisit with the payload length (and payload) of its original response."""
-    original = (records.where("record_type = 'response' and page_id is not null")
+    ws = ws or Workspace(records.sparkSession)
+    named = records.where("refers_to is not null").select("refers_to", "payload_digest").distinct()
+    # Written before the join, so that Spark can split the revisits of a very common page.
+    original = ws.write(records.where("record_type = 'response' and page_id is not null")
                 .select(F.col("page_id").alias("refers_to"), F.col("payload_digest"),
                         F.col("payload_bytes").alias("original_bytes"), F.col("payload").alias("original"))
-                .dropDuplicates(["refers_to", "payload_digest"]))
+                .join(named, ["refers_to", "payload_digest"], "left_semi").dropDuplicates(["refers_to", "payload_digest"]), "revisited")
     return (records.join(original, ["refers_to", "payload_digest"], "left")
             .withColumn("payload_bytes", F.coalesce("payload_bytes", "original_bytes"))
             .withColumn("payload", F.coalesce("payload", "original")).select(records.columns))
