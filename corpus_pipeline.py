@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxedges.llm import language, lines, packing, pii, simhash
+from rxedges.llm.ordered import free_name
 from rxedges.llm.queries import tokenizer_file
 from rxedges.llm.sampling import held_out
 from rxedges.session import Workspace
@@ -31,9 +32,10 @@ def identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without later copies of long line runs; those of which nothing is left go."""
-    cleaned = lines.remove_later_copies(docs)
-    left = (F.col("lines_removed") == 0) | F.col("text").rlike(r"\S")
-    return _recounted(cleaned.where(left).drop("lines_removed"))
+    removed = free_name(docs, "lines_removed")
+    cleaned = lines.remove_later_copies(docs, removed_as=removed)
+    left = (F.col(removed) == 0) | F.col("text").rlike(r"\S")
+    return _recounted(cleaned.where(left).drop(removed))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
