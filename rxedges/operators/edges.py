@@ -34,6 +34,14 @@ def override_winners(overrides: DataFrame, source: str) -> DataFrame:
              F.col("o.curie_label").alias("o_label"), F.lit(True).alias("o_hit"))
 
 
+def with_overrides(rows: DataFrame, overrides: DataFrame, source: str) -> DataFrame:
+    """``rows`` with drug_id and drug_label as curated for their drug_name, where that source has a mapping."""
+    rows = rows.join(override_winners(overrides, source), "drug_name", "left")
+    rows = rows.withColumn("drug_id", F.when(F.col("o_hit"), F.col("o_curie")).otherwise(F.col("drug_id")))
+    rows = rows.withColumn("drug_label", F.when(F.col("o_hit"), F.col("o_label")).otherwise(F.col("drug_label")))
+    return rows.drop("o_curie", "o_label", "o_hit")
+
+
 def link_mentions_of_source(mentions: DataFrame, links: DataFrame, overrides: DataFrame | None,
                             source: str) -> DataFrame:
     """Attach canonical drug and disease ids to one source's mentions, then apply overrides."""
@@ -43,10 +51,7 @@ def link_mentions_of_source(mentions: DataFrame, links: DataFrame, overrides: Da
         .join(link_side(links, "drug", "drug").drop("drug_status"), "drug_name", "left")
     )
     if overrides is not None and source in ("EMA", "PMDA"):
-        rows = rows.join(override_winners(overrides, source), "drug_name", "left")
-        rows = rows.withColumn("drug_id", F.when(F.col("o_hit"), F.col("o_curie")).otherwise(F.col("drug_id")))
-        rows = rows.withColumn("drug_label", F.when(F.col("o_hit"), F.col("o_label")).otherwise(F.col("drug_label")))
-        rows = rows.drop("o_curie", "o_label", "o_hit")
+        rows = with_overrides(rows, overrides, source)
     return rows
 
 

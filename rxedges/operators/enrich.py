@@ -212,6 +212,34 @@ class OfflineBackend:
         return reduce(DataFrame.unionByName, parts).withColumn("status", F.lit("ok"))
 
 
+def context_input(mentions: DataFrame, passages: DataFrame) -> DataFrame:
+    """``passages`` (source, passage_key, text) with ``input_text``: a JSON object of the pairs found there and the text.
+
+    The pairs are part of the request, so equal texts with other drugs are asked for apart.
+    """
+    key = ["source", "passage_key"]
+    pairs = mentions.groupBy(*key).agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("item_no", "drug_name", "disease_name"))),
+        lambda m: F.struct(m["drug_name"].alias("drug"), m["disease_name"].alias("disease"))).alias("pairs"))
+    return passages.join(pairs, key).withColumn("input_text", F.to_json(F.struct("pairs", F.col("text").alias("passage")))).drop("pairs")
+
+
+class PatientGroupBackend:
+    """Stand-in for context requests: per pair of the request, the patient groups that its passage names."""
+
+    GROUPS = {"adult": ("adult", "adults"), "pediatric": ("pediatric", "children"), "pregnant": ("pregnant",)}
+
+    def reply(self, requests: DataFrame) -> DataFrame:
+        asked = requests.select("request_key", F.from_json(
+            "input_text", "pairs array<struct<drug:string,disease:string>>, passage string").alias("asked"))
+        words = tokens("asked.passage")
+        groups = F.filter(F.array(*[F.when(F.arrays_overlap(words, F.array(*map(F.lit, names))), F.create_map(F.lit("patient_type"), F.lit(group)))
+                                    for group, names in self.GROUPS.items()]), lambda g: g.isNotNull())
+        answered = asked.select("request_key", "asked.pairs", groups.alias("context"))
+        entries = F.transform("pairs", lambda p: F.struct(p["drug"].alias("drug"), p["disease"].alias("disease"), F.col("context").alias("context")))
+        return answered.select("request_key", F.to_json(entries).alias("reply"), F.lit("ok").alias("status"))
+
+
 class ReplayBackend:
     """Answers from a log of earlier replies: the k-th attempt at a request gets its k-th reply.
 

@@ -98,6 +98,25 @@ def ingredient_drift(labels: DataFrame) -> DataFrame:
     ).where((F.size("added") > 0) | (F.size("removed") > 0))
 
 
+def disease_changes(passages: DataFrame, diseases: DataFrame) -> DataFrame:
+    """Diseases that each version's passage adds or drops against that of the next lower version.
+
+    ``passages`` has one row per (set_id, indication, version), also where no disease was
+    found; ``diseases`` has the distinct disease_id of each.
+    """
+    label = ["set_id", "indication"]
+    w = Window.partitionBy(*label).orderBy("version")
+    neighbours = passages.select(*label, "version", F.lag("version").over(w).alias("lower"), F.lead("version").over(w).alias("higher"))
+    # A disease counts for its own version and, as the state before, for the next one.
+    sides = F.array(F.struct(F.col("version"), F.col("lower").alias("previous_version"), F.lit(1).alias("side")),
+                    F.struct(F.col("higher").alias("version"), F.col("version").alias("previous_version"), F.lit(-1).alias("side")))
+    compared = (diseases.join(neighbours, [*label, "version"]).select(*label, "disease_id", F.inline(sides))
+                .where("version is not null and previous_version is not null"))
+    return compared.groupBy("set_id", "version", "indication", "disease_id", "previous_version").agg(F.sum("side").alias("side")).where(
+        "side <> 0").select("set_id", "version", "indication", "disease_id",
+                            F.when(F.col("side") > 0, "added").otherwise("removed").alias("change"), "previous_version")
+
+
 def section_lengths(sections: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per section code: labels having it, empty ones, and its length in tokens (estimated quantiles)."""
     found = sections.where(F.col("section_id").isNotNull() | F.col("text").isNotNull()).select(

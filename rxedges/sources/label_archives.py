@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxedges.functions.text import file_name
+from rxedges.functions.text import file_name, strip_markup
 from rxedges.session import Workspace, session_conf, ship_code
 from rxedges.sources import spl
 
@@ -83,12 +83,8 @@ def _decode_batches(batches, codes, keep_xml, keep_pieces):
         yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
 
 
-def decode_archives(label_files: DataFrame, codes=DEFAULT_CODES, keep_xml: bool = False,
-                    keep_pieces: bool = False) -> DataFrame:
-    """One row per non-junk archive with status, chosen member and parsed fields.
-
-    Lazy; ``write_parsed`` runs it with small Arrow batches and writes it once.
-    """
+def _archives(label_files: DataFrame) -> DataFrame:
+    """(path, content) of the files that are no junk, spread over all cores."""
     kept = label_files.where(~is_junk("path")).select("path", "content")
     ship_code(label_files.sparkSession)
     cores = kept.sparkSession.sparkContext.defaultParallelism
@@ -96,7 +92,17 @@ def decode_archives(label_files: DataFrame, codes=DEFAULT_CODES, keep_xml: bool
         # A few large input files give fewer scan tasks than cores; spread the
         # decoding over all of them. Inputs with many splits are left as they are.
         kept = kept.repartition(cores)
-    return kept.mapInArrow(partial(_decode_batches, codes=tuple(codes), keep_xml=keep_xml, keep_pieces=keep_pieces), PARSED_SCHEMA)
+    return kept
+
+
+def decode_archives(label_files: DataFrame, codes=DEFAULT_CODES, keep_xml: bool = False,
+                    keep_pieces: bool = False) -> DataFrame:
+    """One row per non-junk archive with status, chosen member and parsed fields.
+
+    Lazy; ``write_parsed`` runs it with small Arrow batches and writes it once.
+    """
+    return _archives(label_files).mapInArrow(
+        partial(_decode_batches, codes=tuple(codes), keep_xml=keep_xml, keep_pieces=keep_pieces), PARSED_SCHEMA)
 
 
 def write_parsed(ws: Workspace, label_files: DataFrame, codes=DEFAULT_CODES,
@@ -108,6 +114,27 @@ def write_parsed(ws: Workspace, label_files: DataFrame, codes=DEFAULT_CODES,
         return ws.write(decode_archives(label_files, codes, keep_xml, keep_pieces), name)
 
 
+def _section_batches(batches):
+    schema = pa.schema([("path", pa.string()), ("section_no", pa.int32()), ("depth", pa.int32()),
+                        ("code", pa.string()), ("title", pa.string()), ("text", pa.string())])
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            rows = [{"path": path, **section} for section in spl.read_sections(content.as_py() or b"")]
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
+def write_full_text(ws: Workspace, label_files: DataFrame) -> DataFrame:
+    """Every section of every readable label as plain text, in document order; written.
+
+    '&', '<' and '>' stay escaped. A missing title is null, a missing text empty.
+    """
+    sections = _archives(label_files).mapInArrow(
+        _section_batches, "path string, section_no int, depth int, code string, title string, text string")
+    plain = sections.withColumns({"title": strip_markup("title"), "text": F.coalesce(strip_markup("text"), F.lit(""))})
+    with session_conf(ws.spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": ARCHIVES_PER_BATCH}):
+        return ws.write(plain, "label_full_text")
+
+
 def read_label_folder(spark, folder: str) -> DataFrame:
     """Every file below ``folder`` (recursively) as label_files rows: path, modification_time, length, content.
 

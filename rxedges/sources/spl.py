@@ -80,6 +80,39 @@ def _section(root, code: str):
     return None, None
 
 
+def _markup(element) -> str | None:
+    """An element as markup, without what follows it; characters other than '&', '<' and '>' stand as themselves."""
+    if element is None:
+        return None
+    tail, element.tail = element.tail, None
+    markup = ET.tostring(element, "unicode")
+    element.tail = tail
+    return markup
+
+
+def read_sections(content: bytes) -> list[dict]:
+    """Every section of a label in document order, title and text as markup; none if the label is unreadable."""
+    status, _, raw = open_archive(content)
+    if status != "ok":
+        return []
+    try:
+        raw.decode("utf-8")
+        waiting = [(ET.fromstring(raw), 0)]
+    except Exception:
+        return []
+    sections = []
+    while waiting:
+        element, depth = waiting.pop()
+        if element.tag == NS + "section":
+            depth += 1
+            code = element.find(NS + "code")
+            sections.append({"section_no": len(sections) + 1, "depth": depth,
+                             "code": code.get("code") if code is not None else None,
+                             "title": _markup(element.find(NS + "title")), "text": _markup(element.find(NS + "text"))})
+        waiting.extend((child, depth) for child in reversed(element))
+    return sections
+
+
 def read_label(content: bytes, codes=DEFAULT_CODES, keep_xml: bool = False, keep_pieces: bool = False) -> dict:
     """Everything the label jobs need from one archive, as a plain dict."""
     status, member, raw = open_archive(content)
