@@ -3,14 +3,11 @@
 The hierarchy is the distinct set of ``biolink:subclass_of`` edges whose ends
 are both MONDO ids; ``object`` is the parent and ``subject`` the child.
 
-Reachability is a breadth-first frontier loop: each round joins the newest
-frontier to the (broadcast, size-checked) edges, removes pairs already
-visited and writes the new level as Parquet below the checkpoint directory,
-so lineage never grows with depth and a lost executor recomputes one level
-only. Closures are computed once per distinct start node (not once per drug
-or list row) and joined back to the lists afterwards. The number of rounds is
-the depth of the hierarchy; cycles end because visited pairs are never
-revisited.
+Which diseases lie below which is computed once for a hierarchy and stored;
+downfill, descendants and depths are then joins with that table. It is built by
+doubling: each round joins known paths end to end, so paths of any length take
+a logarithm of rounds. Each round is written as Parquet, so lineage never
+grows. Cycles end because only shorter paths count as news.
 """
 
 from __future__ import annotations
@@ -20,6 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rxedges.session import PublishedTables, Workspace
+
 SUBCLASS = "biolink:subclass_of"
 DISEASE = "biolink:Disease"
 ROOT = "MONDO:0005000"
@@ -67,79 +66,48 @@ def dangling_edges(h: DataFrame, nodes: DataFrame) -> DataFrame:
     return ends.join(known, "id", "left_anti").groupBy("id", "role").agg(F.count(F.lit(1)).alias("edges"))
 
 
-# Largest hierarchy (edge rows) joined by broadcast; above it the walk shuffles.
-BROADCAST_EDGE_ROWS = 2_000_000
-
-
-def _level_store(spark):
-    """A fresh folder below the checkpoint directory for the levels of one walk."""
-    import uuid
+def closure(edges: DataFrame) -> DataFrame:
+    """(src, node, depth) for every node reachable from src over ``edges`` (parent, child); depth is the least number of steps."""
+    ws = Workspace(edges.sparkSession)
+    size = None
+    step = edges.select(F.col("parent").alias("src"), F.col("child").alias("node"), F.lit(1).alias("depth")).distinct()
+    for number in range(MAX_ROUNDS):
+        seen = Observation()
+        # Paths are never lost, only added or shortened, so equal sums mean that nothing changed.
+        paths = ws.write(step.observe(seen, F.count("*").alias("paths"), F.sum("depth").alias("steps")), f"paths_{number}")
+        if seen.get == size:
+            return paths
+        size = seen.get
+        onward = paths.select(F.col("src").alias("node"), F.col("node").alias("end"), F.col("depth").alias("more"))
+        longer = paths.join(onward, "node").select("src", F.col("end").alias("node"), (F.col("depth") + F.col("more")).alias("depth"))
+        step = paths.unionByName(longer).groupBy("src", "node").agg(F.min("depth").alias("depth"))
+    raise RuntimeError(f"paths kept changing over {MAX_ROUNDS} rounds")
 
-    from rxedges.session import checkpoint_dir
-    return f"{checkpoint_dir(spark).rstrip('/')}/walks/{uuid.uuid4().hex}"
 
+def expandable_edges(h: DataFrame, max_children: int) -> DataFrame:
+    """The edges of parents with at most ``max_children`` children."""
+    return h.join(fanout(h).where(F.col("children") <= max_children).select(F.col("node").alias("parent")), "parent", "left_semi")
 
-def reach(starts: DataFrame, h: DataFrame, expandable: DataFrame | None = None,
-          include_start: bool = False) -> DataFrame:
-    """Breadth-first closure: (src, node, depth) for every node reachable from src.
 
-    ``starts`` has columns (src, node): the node the walk starts from. A node
-    is expanded only when it appears in ``expandable`` (column ``node``), or
-    always when ``expandable`` is None; unexpanded nodes are still emitted.
-    depth is the least number of steps. With ``include_start`` the start
-    itself is emitted at depth 0 and never re-emitted.
-
-    The hierarchy is reference data; when its size check passes it is
-    broadcast, so a level shuffles only the new frontier and the visited
-    pairs. Each level is written once to the checkpoint directory and read
-    back, which cuts the lineage; the visited set is the union of all levels.
-    """
-    spark = starts.sparkSession
-    store = _level_store(spark)
-    edges = h.select(F.col("parent").alias("node"), "child")
-    if expandable is not None:
-        edges = edges.join(expandable.select("node").distinct(), "node", "left_semi")
-    edge_rows = Observation("walk_edges")
-    edges.observe(edge_rows, F.count(F.lit(1)).alias("rows")).write.parquet(f"{store}/edges")
-    edges = spark.read.parquet(f"{store}/edges")
-    if edge_rows.get["rows"] <= BROADCAST_EDGE_ROWS:
-        edges = F.broadcast(edges)
-    starts = starts.select("src", "node").distinct()
-    levels: list[DataFrame] = []
-    if include_start:
-        starts.withColumn("depth", F.lit(0)).write.parquet(f"{store}/level=0")
-        levels.append(spark.read.parquet(f"{store}/level=0"))
-    frontier = starts
-    for depth in range(1, MAX_ROUNDS + 1):
-        step = frontier.join(edges, "node").select("src", F.col("child").alias("node")).distinct()
-        if levels:
-            visited = reduce(DataFrame.unionByName, [lv.select("src", "node") for lv in levels])
-            step = step.join(visited, ["src", "node"], "left_anti")
-        target = f"{store}/level={depth}"
-        seen = Observation(f"walk_level_{depth}")
-        step.withColumn("depth", F.lit(depth)).observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(target)
-        if seen.get["rows"] == 0:
-            break
-        levels.append(spark.read.parquet(target))
-        frontier = levels[-1].select("src", "node")
-    else:
-        raise RuntimeError(f"hierarchy walk did not finish within {MAX_ROUNDS} rounds")
-    empty = starts.limit(0).withColumn("depth", F.lit(0))
-    return reduce(DataFrame.unionByName, levels, empty).select("src", "node", F.col("depth").cast("int"))
+def stored_closure(edges: DataFrame) -> DataFrame:
+    """The closure of ``edges``, built once: later runs over equal edges read the stored table."""
+    content = edges.distinct().agg(F.count("*"), F.bit_xor(F.xxhash64("parent", "child")), F.sum(F.hash("parent", "child"))).first()
+    name = "closure_" + "_".join(str(part or 0) for part in content)
+    tables = PublishedTables(edges.sparkSession, "disease hierarchies")
+    stored = tables.latest(name)
+    return stored if stored is not None else tables.replace(closure(edges), name)
 
 
-def descendants(queries: DataFrame, h: DataFrame) -> DataFrame:
-    """(ancestor, descendant, depth) for each query id, no fan-out limit."""
-    starts = queries.select(F.col("id").alias("src"), F.col("id").alias("node"))
-    return reach(starts, h).select(
-        F.col("src").alias("ancestor"), F.col("node").alias("descendant"), F.col("depth").cast("int")
-    )
+def descendants(queries: DataFrame, below: DataFrame) -> DataFrame:
+    """(ancestor, descendant, depth) for each query id, no fan-out limit; ``below`` is the hierarchy's closure."""
+    return below.join(queries.select(F.col("id").alias("src")).distinct(), "src").select(
+        F.col("src").alias("ancestor"), F.col("node").alias("descendant"), "depth")
 
 
-def ontology_depth(h: DataFrame, root: str = ROOT) -> DataFrame:
-    spark = h.sparkSession
-    starts = spark.createDataFrame([(root, root)], "src string, node string")
-    return reach(starts, h, include_start=True).select(F.col("node").alias("id"), F.col("depth").cast("int"))
+def ontology_depth(below: DataFrame, root: str = ROOT) -> DataFrame:
+    """Least depth of every node below ``root``, itself included."""
+    start = below.sparkSession.createDataFrame([(root, 0)], "id string, depth int")
+    return start.unionByName(below.where((F.col("src") == root) & (F.col("node") != root)).select(F.col("node").alias("id"), "depth"))
 
 
 def cycle_candidates(h: DataFrame) -> DataFrame:
@@ -164,12 +132,8 @@ def cycle_candidates(h: DataFrame) -> DataFrame:
 
 def ontology_cycles(h: DataFrame) -> DataFrame:
     """Nodes that are their own ancestors, with the shortest cycle length."""
-    core = cycle_candidates(h)
-    starts = core.select(F.col("parent").alias("src"), F.col("parent").alias("node")).distinct()
-    closure = reach(starts, core)
-    return closure.where(F.col("src") == F.col("node")).groupBy(F.col("src").alias("id")).agg(
-        F.min("depth").cast("int").alias("cycle_length")
-    )
+    return closure(cycle_candidates(h)).where(F.col("src") == F.col("node")).select(
+        F.col("src").alias("id"), F.col("depth").alias("cycle_length"))
 
 
 def disease_labels(nodes: DataFrame) -> DataFrame:
@@ -177,37 +141,18 @@ def disease_labels(nodes: DataFrame) -> DataFrame:
     return filter_nodes(nodes).select(F.col("id").alias("disease_id"), F.col("name").alias("disease_label"))
 
 
-def seed_closure(seeds: DataFrame, h: DataFrame, max_seed_children: int = 99,
-                 max_children: int = 99) -> DataFrame:
-    """(src, node, depth): nodes reached from each seed disease under the fan-out gate.
-
-    ``seeds`` has a ``disease_id`` column; seeds with more than ``max_seed_children``
-    children reach nothing. One closure can serve several lists.
-    """
-    counts = fanout(h)
-    expandable = counts.where(F.col("children") <= max_children).select("node")
-    seedable = counts.where(F.col("children") <= max_seed_children).select("node")
-    starts = seeds.select(F.col("disease_id").alias("node")).distinct().join(seedable, "node", "left_semi")
-    return reach(starts.select(F.col("node").alias("src"), "node"), h, expandable)
-
-
-def downfill(edges: DataFrame, h: DataFrame, nodes: DataFrame, max_seed_children: int = 99,
-             max_children: int = 99, closure: DataFrame | None = None) -> DataFrame:
+def downfill(edges: DataFrame, below: DataFrame, nodes: DataFrame) -> DataFrame:
     """Copy each (drug, disease) row to the disease's descendants, marked inferred.
 
-    A node is expanded only when it has at most ``max_children`` children, and
-    a disease seeds the walk only with at most ``max_seed_children``. Reached
+    ``below`` is the closure of the edges to follow: for a fan-out limit, those of
+    parents within it, so that nodes beyond it are reached but not expanded. Reached
     nodes that are already asserted for the drug keep their asserted row.
     Inferred rows carry the drug id and label, the node's disease label and
-    false flags; every other column is null. ``closure`` may be a
-    ``seed_closure`` covering at least this list's diseases, computed once for
-    several lists.
+    false flags; every other column is null.
     """
-    if closure is None:
-        closure = seed_closure(edges, h, max_seed_children, max_children)
     asserted = edges.select("drug_id", "drug_label", "disease_id")
     reached = (
-        asserted.join(closure.select(F.col("src").alias("disease_id"), F.col("node").alias("reached")), "disease_id")
+        asserted.join(below.select(F.col("src").alias("disease_id"), F.col("node").alias("reached")), "disease_id")
         .groupBy("drug_id", F.col("reached").alias("disease_id"))
         .agg(F.min("drug_label").alias("drug_label"))
         .join(asserted.select("drug_id", "disease_id").distinct(), ["drug_id", "disease_id"], "left_anti")
@@ -287,13 +232,13 @@ def downfill_with_path(edges: DataFrame, h: DataFrame, nodes: DataFrame, max_see
     )
 
 
-def drugs_for_disease(queries: DataFrame, h: DataFrame, indications: DataFrame) -> DataFrame:
+def drugs_for_disease(queries: DataFrame, below: DataFrame, indications: DataFrame) -> DataFrame:
     """Per query disease: every drug indicated for it or any subclass (no fan-out limit)."""
     q = queries.select(F.col("id").alias("query")).distinct()
-    below = descendants(q.select(F.col("query").alias("id")), h).select(
+    lower = descendants(q.select(F.col("query").alias("id")), below).select(
         F.col("ancestor").alias("query"), F.col("descendant").alias("disease_id")
     )
-    scope = q.select("query", F.col("query").alias("disease_id")).unionByName(below).distinct()
+    scope = q.select("query", F.col("query").alias("disease_id")).unionByName(lower).distinct()
     hits = scope.join(indications.select("drug_id", "disease_id"), "disease_id")
     return hits.groupBy("query", "drug_id").agg(
         (~F.bool_or(F.col("disease_id") == F.col("query"))).alias("via_subclass")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxedges.functions.text import tokens
-from rxedges.operators.ontology import reach
 from rxedges.sources.label_archives import is_junk
 
 PAIR = ["drug_id", "disease_id"]
@@ -187,25 +186,21 @@ def reference_coverage_by_kg(reference_pairs: DataFrame, equivalents: DataFrame,
     return kgs.select("kg", "kg_pairs", "shared", (F.lit(ours_n) - F.col("shared")).alias("ours_only"))
 
 
-def related_reference_pairs(references: DataFrame, indications: DataFrame, h: DataFrame) -> DataFrame:
-    """How each pair of the other knowledge graphs relates to our indications, across the disease hierarchy ``h``.
+def related_reference_pairs(references: DataFrame, indications: DataFrame, below: DataFrame) -> DataFrame:
+    """How each pair of the other knowledge graphs relates to our indications, across the disease hierarchy.
 
-    ``references`` has distinct (kg, drug_id, disease_id). Of the listed diseases of the
+    ``references`` has distinct (kg, drug_id, disease_id), ``below`` is the hierarchy's closure. Of the listed diseases of the
     drug, the same one is preferred to an ancestor and that to a descendant, then fewer
     steps, then the smaller id.
     """
     listed = indications.select("drug_id", F.col("disease_id").alias("ours")).distinct()
-    # Both directions use ancestors, which are few even for a disease below a hub.
-    starts = references.select("disease_id").unionByName(listed.select(F.col("ours").alias("disease_id"))).distinct()
-    upward = h.select(F.col("child").alias("parent"), F.col("parent").alias("child"))
-    above = reach(starts.select(F.col("disease_id").alias("src"), F.col("disease_id").alias("node")), upward)
-
     key = ["kg", *PAIR]
     same = references.join(listed.withColumnRenamed("ours", "disease_id"), PAIR).select(
         *key, F.lit(0).alias("rank"), F.lit(0).alias("steps"), F.col("disease_id").alias("ours"))
-    broader = references.join(above.select(F.col("src").alias("disease_id"), F.col("node").alias("ours"), F.col("depth").alias("steps")),
+    # Both start from the lower disease, since ancestors are few even below a hub.
+    broader = references.join(below.select(F.col("node").alias("disease_id"), F.col("src").alias("ours"), F.col("depth").alias("steps")),
                               "disease_id").join(listed, ["drug_id", "ours"]).select(*key, F.lit(1).alias("rank"), "steps", "ours")
-    narrower = listed.join(above.select(F.col("src").alias("ours"), F.col("node").alias("disease_id"), F.col("depth").alias("steps")),
+    narrower = listed.join(below.select(F.col("node").alias("ours"), F.col("src").alias("disease_id"), F.col("depth").alias("steps")),
                            "ours").join(references, PAIR).select(*key, F.lit(2).alias("rank"), "steps", "ours")
     best = same.unionByName(broader).unionByName(narrower).groupBy(*key).agg(F.min(F.struct("rank", "steps", "ours")).alias("best"))
     drugs = listed.select("drug_id", F.lit(True).alias("drug_listed")).distinct()

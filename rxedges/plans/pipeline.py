@@ -37,8 +37,6 @@ class Pipeline:
         self.spark = spark
         self.tables = tables or Tables(spark, data_dir)
         self.ws = workspace or Workspace(spark)
-        # Jobs that downfill both lists set this so one closure serves both.
-        self.share_closure = False
         # Jobs that quote label sections set this so that their pieces are decoded too.
         self.keep_pieces = False
 
@@ -158,26 +156,24 @@ class Pipeline:
         return self.tables.disease_nodes
 
     @cached_property
-    def closure(self) -> DataFrame:
-        """One gated closure from the diseases of both lists, shared by both downfills."""
-        seeds = self.indication_list.select("disease_id").unionByName(
-            self.contraindication_list.select("disease_id"))
-        return O.seed_closure(seeds, self.hierarchy)
+    def below(self) -> DataFrame:
+        """(src, node, depth): every disease and those below it."""
+        return O.stored_closure(self.hierarchy)
 
-    def _closure_for(self, edges: DataFrame) -> DataFrame:
-        return self.closure if self.share_closure else O.seed_closure(edges, self.hierarchy)
+    @cached_property
+    def expanded(self) -> DataFrame:
+        """The same for downfill, which doesn't expand diseases with 100 or more children."""
+        return O.stored_closure(O.expandable_edges(self.hierarchy, 99))
 
     @cached_property
     def downfilled_indications(self) -> DataFrame:
         return self.ws.stage("indications_downfilled",
-                             lambda: O.downfill(self.indication_list, self.hierarchy, self.disease_nodes,
-                                                closure=self._closure_for(self.indication_list)))
+                             lambda: O.downfill(self.indication_list, self.expanded, self.disease_nodes))
 
     @cached_property
     def downfilled_contraindications(self) -> DataFrame:
         return self.ws.stage("contraindications_downfilled",
-                             lambda: O.downfill(self.contraindication_list, self.hierarchy, self.disease_nodes,
-                                                closure=self._closure_for(self.contraindication_list)))
+                             lambda: O.downfill(self.contraindication_list, self.expanded, self.disease_nodes))
 
     @cached_property
     def target_disease_ids(self) -> DataFrame:

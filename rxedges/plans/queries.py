@@ -386,13 +386,13 @@ def dangling_ontology_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """All subclasses of each target disease, with the least depth."""
     p = _p(spark, data_dir)
-    return O.descendants(p.target_disease_ids, p.hierarchy)
+    return O.descendants(p.target_disease_ids, p.below)
 
 
 def drugs_for_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target disease: drugs indicated for it or any subclass."""
     p = _p(spark, data_dir)
-    return O.drugs_for_disease(p.target_disease_ids, p.hierarchy, p.indication_list)
+    return O.drugs_for_disease(p.target_disease_ids, p.below, p.indication_list)
 
 
 def ontology_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,7 +402,7 @@ def ontology_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ontology_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least depth of every node below the ontology root."""
-    return O.ontology_depth(_p(spark, data_dir).hierarchy)
+    return O.ontology_depth(_p(spark, data_dir).below)
 
 
 def downfilled_indications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,14 +424,7 @@ def downfill_with_path(spark: SparkSession, data_dir: str, max_seed_children: in
 
 # ---- reports -----------------------------------------------------------------------------
 
-def _both_downfilled(p: Pipeline) -> Pipeline:
-    """Mark a pipeline whose job downfills both lists, so they share one hierarchy walk."""
-    p.share_closure = True
-    return p
-
-
 def _lists(p: Pipeline) -> dict[str, DataFrame]:
-    _both_downfilled(p)
     return {
         "indications": p.indication_list,
         "contraindications": p.contraindication_list,
@@ -454,7 +447,7 @@ def approx_edge_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polarity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indication and contraindication totals before and after downfill."""
-    p = _both_downfilled(_p(spark, data_dir))
+    p = _p(spark, data_dir)
     return RP.polarity_counts({"indication": p.downfilled_indications,
                                "contraindication": p.downfilled_contraindications})
 
@@ -496,7 +489,7 @@ def regulator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indication_contraindication_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs listed both as indication and contraindication."""
-    p = _both_downfilled(_p(spark, data_dir))
+    p = _p(spark, data_dir)
     return RP.conflicts(p.downfilled_indications, p.downfilled_contraindications)
 
 
@@ -553,7 +546,7 @@ def tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_and_assess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write downfilled lists, signed export, reports and sample; return headline counts."""
-    p = _both_downfilled(_p(spark, data_dir))
+    p = _p(spark, data_dir)
     ind, con = p.downfilled_indications, p.downfilled_contraindications
     signed = PublishedTables(spark, data_dir).replace(E.signed_edges(p.indication_list, p.contraindication_list), "signed_edges")
     uncovered = p.ws.write(RP.uncovered_diseases(p.tables.target_entities, ind), "uncovered_diseases")

@@ -191,7 +191,7 @@ def reference_pairs_by_hierarchy(spark: SparkSession, data_dir: str) -> DataFram
     """Other knowledge graphs' pairs against our indications, matched also by broader and narrower diseases."""
     p = Pipeline(spark, data_dir)
     references = p.ws.write(canonical_reference_pairs(p.tables.reference_pairs, p.tables.concept_equivalents), "reference_pairs")
-    return RP.related_reference_pairs(references, p.indication_list, p.hierarchy)
+    return RP.related_reference_pairs(references, p.indication_list, p.below)
 
 
 def drugs_without_eu_authorisation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rxedges.operators import enrich as EN
 from rxedges.operators import labels as LB
+from rxedges.operators import ontology as O
 from rxedges.operators import reports as RP
 from rxedges.plans import queries as Q
 from rxedges.plans import review
@@ -89,7 +90,7 @@ def test_related_pairs_prefer_same_then_broader_then_fewer_steps(spark):
              ("2", "c"): ("same", "c", 0), ("2", "r"): ("narrower", "b", 2), ("2", "d"): ("narrower", "c", 1), ("2", "e"): ("other_disease", None, None),
              ("3", "e"): ("broader", "f", 1), ("4", "a"): ("unlisted_drug", None, None)}
     references = spark.createDataFrame([("k", *pair) for pair in asked], "kg string, drug_id string, disease_id string")
-    assert {(r[1], r[2]): tuple(r)[3:] for r in RP.related_reference_pairs(references, ours, h).collect()} == asked
+    assert {(r[1], r[2]): tuple(r)[3:] for r in RP.related_reference_pairs(references, ours, O.closure(h)).collect()} == asked
 
 
 def test_reference_pairs_match_brute_force(spark, small_dir, listed):

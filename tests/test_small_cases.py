@@ -126,6 +126,10 @@ def hierarchy(spark, pairs):
     return spark.createDataFrame(pairs, "parent string, child string")
 
 
+def below(spark, pairs, limit=99):
+    return O.closure(O.expandable_edges(hierarchy(spark, pairs), limit))
+
+
 GRAPH = [("A", "B"), ("A", "C"), ("B", "D"), ("C", "D"), ("C", "E"), ("C", "F")]
 
 
@@ -144,33 +148,31 @@ def inferred(df):
 
 
 def test_downfill_no_limit(spark):
-    out = O.downfill(list_of(spark, [("x", "A")]), hierarchy(spark, GRAPH), nodes(spark), 10, 10)
+    out = O.downfill(list_of(spark, [("x", "A")]), below(spark, GRAPH), nodes(spark))
     assert inferred(out) == [("A", False), ("B", True), ("C", True), ("D", True), ("E", True), ("F", True)]
     assert {r.disease_label for r in out.collect()} == {"A", "b", "c", "d", "e", "f"}
 
 
 def test_downfill_gate_two(spark):
-    out = O.downfill(list_of(spark, [("x", "A")]), hierarchy(spark, GRAPH), nodes(spark), 2, 2)
+    out = O.downfill(list_of(spark, [("x", "A")]), below(spark, GRAPH, 2), nodes(spark))
     assert inferred(out) == [("A", False), ("B", True), ("C", True), ("D", True)]
-    out = O.downfill(list_of(spark, [("x", "C")]), hierarchy(spark, GRAPH), nodes(spark), 2, 2)
+    out = O.downfill(list_of(spark, [("x", "C")]), below(spark, GRAPH, 2), nodes(spark))
     assert inferred(out) == [("C", False)]
 
 
 def test_downfill_asserted_row_wins_and_cycles_end(spark):
-    out = O.downfill(list_of(spark, [("x", "A"), ("x", "D")]), hierarchy(spark, GRAPH + [("D", "A")]),
-                     nodes(spark), 10, 10)
+    out = O.downfill(list_of(spark, [("x", "A"), ("x", "D")]), below(spark, GRAPH + [("D", "A")]), nodes(spark))
     assert inferred(out) == [("A", False), ("B", True), ("C", True), ("D", False), ("E", True), ("F", True)]
 
 
 def test_downfill_unknown_seed_unchanged(spark):
-    out = O.downfill(list_of(spark, [("x", "Z")]), hierarchy(spark, GRAPH), nodes(spark))
+    out = O.downfill(list_of(spark, [("x", "Z")]), below(spark, GRAPH), nodes(spark))
     assert inferred(out) == [("Z", False)]
 
 
 def test_downfill_hub_gate(spark):
     leaves = [("H", f"L{i:03d}") for i in range(100)] + [("G", f"M{i:03d}") for i in range(99)]
-    h = hierarchy(spark, leaves)
-    out = O.downfill(list_of(spark, [("x", "H"), ("y", "G")]), h, nodes(spark))
+    out = O.downfill(list_of(spark, [("x", "H"), ("y", "G")]), below(spark, leaves), nodes(spark))
     counts = {r.drug_id: r["count"] for r in out.where("inferred").groupBy("drug_id").count().collect()}
     assert counts == {"y": 99}
 
