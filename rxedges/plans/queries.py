@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxedges.functions.text import numbered_candidates
+from rxedges.functions.text import numbered_candidates, strip_ws
 from rxedges.operators import edges as E
 from rxedges.operators import enrich as EN
 from rxedges.operators import intake as I
@@ -666,7 +666,7 @@ def _choice_requests(names: DataFrame, synonyms: DataFrame, model: str, k: int)
 
 def _chosen() -> F.Column:
     """The reply's id if it is one of the candidates ``c``, else null."""
-    choice = F.trim(F.col("reply"))
+    choice = strip_ws("reply")
     return F.when(F.exists(F.coalesce("c", F.array()), lambda x: x["curie"] == choice), choice)
 
 
@@ -766,8 +766,9 @@ def model_rerank_links(spark: SparkSession, data_dir: str, backend=None, model:
     verified = _verification(p, backend, model)
     t = p.tables
     unverified = verified.where(~F.col("verified"))
-    out = EN.enrich(_choice_requests(unverified.drop("reply"), t.concept_synonyms, model, k), _store(p), _backend(p, backend))
-    chosen = out.select("concept_type", "name", "hit_id", "c", _chosen().alias("chosen_id"), "reply")
+    requests = p.ws.write(_choice_requests(unverified.drop("reply"), t.concept_synonyms, model, k), "choice_requests")
+    out = EN.enrich(requests, _store(p), _backend(p, backend))
+    chosen = p.ws.write(out.select("concept_type", "name", "hit_id", "c", _chosen().alias("chosen_id"), "reply"), "rechosen_links")
     eq = t.concept_equivalents.select(F.col("curie").alias("chosen_id"), "canonical_id", "canonical_label")
     result = chosen.join(eq, "chosen_id", "left")
     if not audit:
@@ -794,7 +795,7 @@ def model_propose_ids(spark: SparkSession, data_dir: str, backend=None, model: s
     out = EN.enrich(req, _store(p), _backend(p, backend))
     ids = p.disease_nodes.select(F.col("id").alias("proposed_id"), F.lit(True).alias("known"))
     proposed = out.select("name", F.col("canonical_id").alias("linked_id"),
-                          F.trim("reply").alias("proposed_id")).join(ids, "proposed_id", "left")
+                          strip_ws("reply").alias("proposed_id")).join(ids, "proposed_id", "left")
     return proposed.select("name", "linked_id", "proposed_id",
                            (F.col("proposed_id") == F.col("linked_id")).alias("confirmed"),
                            F.coalesce("known", F.lit(False)).alias("in_ontology"))
