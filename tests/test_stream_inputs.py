@@ -8,7 +8,7 @@ from rxedges.plans import queries as Q
 from rxedges.session import PUBLISHED_DIR_CONF
 
 
-@pytest.mark.parametrize("job", ["label_arrivals_daily", "label_ingest_stream", "list_upkeep_stream"])
+@pytest.mark.parametrize("job", ["label_arrivals_daily", "label_ingest_stream", "list_upkeep_stream", "reply_stream_current"])
 def test_table_of_several_files(spark, small_dir, tmp_path, job):
     data = tmp_path / "tables"
     data.mkdir()
