@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import plain
+from rxedges.operators.enrich import ReplayBackend, subject_key
 from rxedges.plans import queries as Q
 from rxedges.session import PUBLISHED_DIR_CONF
 from rxedges.streaming import enrichment as SE
@@ -69,3 +70,19 @@ def test_played_back_log(spark, small_dir, tmp_path):
         first = next((k for k, reply in enumerate(log[key][:5], 1) if reply is not None), None)
         want[key] = (first, "answered", log[key][first - 1]) if first else (5, "given_up", None)
     assert got == want
+
+
+def test_log_is_numbered_once(spark):
+    # Made-up replies: the first to every odd subject fails.
+    log = spark.range(24).selectExpr(
+        "id AS reply_id", "'indication_list' AS task", "'FDA' AS source", "CAST(id % 12 AS string) AS subject", "CONCAT('reply ', id) AS reply",
+        "IF(id < 12 AND id % 2 = 1, 'timeout', 'ok') AS status", "timestamp_seconds(id) AS requested_at")
+    backend = ReplayBackend(log.unionByName(log))
+    asked = log.select("task", "source", "subject", F.when(F.col("reply_id") < 12, 1).otherwise(2).alias("attempt")).withColumn("request_key", subject_key())
+    for part in (asked.where("subject < 5"), asked.where("subject >= 5"), asked.where("subject = 99")):
+        replies = backend.reply(part)
+        keys = {r.request_key: int(r.subject) for r in part.collect()}
+        assert sorted((keys[r.request_key], r.reply, r.status) for r in replies.collect()) == sorted(
+            (k, f"reply {k + at}", "timeout" if k % 2 and not at else "ok") for k in keys.values() for at in (0, 12))
+        # A slice reads the numbered log; it doesn't order the whole log again.
+        assert "Window" not in replies._jdf.queryExecution().toString()
