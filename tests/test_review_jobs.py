@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import plain
 from rxedges.operators import evidence as EV
 from rxedges.operators import replies as R
+from rxedges.operators.families import comparable_texts
 from rxedges.plans import queries as Q
 from rxedges.plans import review
 from rxedges.plans.pipeline import Pipeline
@@ -129,6 +130,14 @@ def test_passage_families_match_brute_force(spark, small_dir, pipe):
     assert got == want and any(v[2] > 1 for v in want.values())
 
 
+def test_texts_that_only_share_a_rare_run_are_not_compared(spark):
+    # 20 texts of 30 runs each share one rare run; the last one is a near copy of the first.
+    texts = [(f"{k:02}", "indication", ["rare", *[f"{k} {n}" for n in range(29)]]) for k in range(20)]
+    texts.append(("20", "indication", ["rare", *[f"0 {n}" for n in range(28)], "other"]))
+    rows = spark.createDataFrame(texts, "id string, polarity string, runs array<string>")
+    assert [tuple(r) for r in comparable_texts(rows, 0.9, Workspace(spark)).collect()] == [("00", "20")]
+
+
 def test_release_diff_leads_from_the_old_list_to_the_new(spark, small_dir, pipe):
     new = pipe.indication_list.count() + pipe.contraindication_list.count()
     changes = review.release_diff(spark, small_dir, "1990-01-01 00:00:00+00:00").groupBy("change").count().collect()
