@@ -10,7 +10,7 @@ from rxedges.operators import linking as LK
 from rxedges.operators import offline as OF
 from rxedges.operators.completion import complete_names
 from rxedges.plans import review
-from rxedges.session import PUBLISHED_DIR_CONF
+from rxedges.session import PUBLISHED_DIR_CONF, Workspace
 
 SYNONYMS = "curie string, label string, synonym string, concept_type string"
 
@@ -33,6 +33,20 @@ def test_candidates_under_a_score_bound(spark, k):
     assert {n: sorted(v) for n, v in got.items()} == {n: v for n, v in want.items() if v}
 
 
+@pytest.mark.parametrize("subset_tokens", [1, 2, 3])
+def test_candidates_of_forms_longer_than_the_subsets(spark, monkeypatch, subset_tokens):
+    monkeypatch.setattr(LK, "SUBSET_TOKENS", subset_tokens)
+    test_candidates_under_a_score_bound(spark, 3)
+
+
+def test_concepts_that_share_a_common_word_are_not_all_compared(spark):
+    names = spark.createDataFrame([(1, 2, ["type"])], "nid long, size int, t array<string>")
+    rows = [(f"C:{i:04}", 2, [str(i), "type"]) for i in range(2000)] + [("C:9999", 1, ["type"])]
+    synonyms = spark.createDataFrame(rows, "curie string, size int, t array<string>")
+    got = LK._best_by_subset(names, synonyms, Workspace(spark), k=3).collect()
+    assert sorted(got) == [(1, "C:0000", 1 / 3), (1, "C:0001", 1 / 3), (1, "C:9999", 1 / 2)]
+
+
 def test_trie_takes_the_same_matches_as_a_scan(spark):
     rng = random.Random(3)
     texts = [(n, " ".join(rng.choices("abcd", k=n))) for n in [1, 2, 5, 40, 400]] + [(-1, None), (-2, "")]
