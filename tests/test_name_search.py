@@ -4,8 +4,10 @@ import collections
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import plain
+from rxedges.operators import enrich as EN
 from rxedges.operators import linking as LK
 from rxedges.operators import offline as OF
 from rxedges.operators.completion import complete_names
@@ -47,6 +49,14 @@ def test_concepts_that_share_a_common_word_are_not_all_compared(spark):
     assert sorted(got) == [(1, "C:0000", 1 / 3), (1, "C:0001", 1 / 3), (1, "C:9999", 1 / 2)]
 
 
+def test_choices_are_spread_over_tasks(spark):
+    text = "renal gout\n1: C:1 (gout) [0.500]\n2: C:2 (gout renal) [0.400]"
+    requests = spark.range(40).select(F.col("id").cast("string").alias("request_key"), F.lit("rerank").alias("task"), F.lit(text).alias("input_text"))
+    got = EN.OfflineBackend(None, by_label=True)._choices(requests.coalesce(1)).select("reply", F.spark_partition_id().alias("task")).collect()
+    assert len(got) == 40 and {r.reply for r in got} == {"C:2"}
+    assert len({r.task for r in got}) > 1
+
+
 def test_trie_takes_the_same_matches_as_a_scan(spark):
     rng = random.Random(3)
     texts = [(n, " ".join(rng.choices("abcd", k=n))) for n in [1, 2, 5, 40, 400]] + [(-1, None), (-2, "")]
