@@ -57,6 +57,12 @@ def test_choices_are_spread_over_tasks(spark):
     assert len({r.task for r in got}) > 1
 
 
+def test_link_reviews_leave_the_synonyms_alone(spark):
+    requests = spark.createDataFrame([("k", "link_verification", "gout\tgout")], "request_key string, task string, input_text string")
+    assert [tuple(r) for r in EN.OfflineBackend(None).reply(requests).collect()] == [("k", "TRUE", "ok")]
+    assert EN.OfflineBackend(None).reply(requests.where("task is null")).collect() == []
+
+
 def test_trie_takes_the_same_matches_as_a_scan(spark):
     rng = random.Random(3)
     texts = [(n, " ".join(rng.choices("abcd", k=n))) for n in [1, 2, 5, 40, 400]] + [(-1, None), (-2, "")]
