@@ -1,10 +1,9 @@
 """SentencePiece encoding and decoding of whole texts.
 
-Each distinct word is encoded once. Its substrings of bounded length are joined to
-the table of pieces, which gives the edges of a lattice over its characters; edges
-are grouped by word, and a fold over the character positions keeps the best path
-to each (Viterbi). Documents are then put together from their words' ids, in
-chunks of bounded size that each receive only the words they hold.
+Texts are encoded where they are read, without a shuffle: each slice of them
+encodes each of its distinct words once, by the best path through the lattice of
+pieces over the word's characters (Viterbi). Words go in order, so that one goes on
+from the paths to the beginning that it shares with the word before.
 
 Null and empty texts have no ids; repeated rows are encoded each for itself;
 further columns are left out. An empty table gives an empty one.
@@ -12,29 +11,26 @@ further columns are left out. An empty table gives an empty one.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxedges.session import Workspace, ship_code
+from rxedges.session import ship_code
 
 MARK = "▁"
-#: Words whose lattices one task builds, in memory.
-TASK_WORDS = 50_000
-#: Words from this length on go by their digest, which has just this length, and are cut in stretches of it.
-LONG = 64
-#: Ids of a path that are copied at every step; earlier ones lie in full blocks.
-BLOCK = 256
+#: Texts that a task holds with their words and ids at once.
+SLICE = 1000
 #: Letters, without digits of any kind.
 LETTER = r"[^\W\d_\xb2\xb3\xb9\xbc-\xbe]"
 OTHER = rf"(?:(?!{LETTER})[^{MARK}])"
@@ -66,9 +62,11 @@ class PieceTable:
     def word(self) -> re.Pattern:
         return ANY_WORD if any(MIXED.search(p.lstrip(MARK)) for p, _, _ in self.pieces) else PLAIN_WORD
 
-    @property
-    def longest(self) -> int:
-        return max(len(p) for p, _, _ in self.pieces)
+    @cached_property
+    def endings(self) -> dict[str, tuple[int, float]]:
+        """Id and score of every piece and, with a score that no path takes, of every ending of one that is no piece."""
+        found = {p[n:]: (self.unknown, -math.inf) for p, _, _ in self.pieces for n in range(1, len(p))}
+        return found | {p: (i, score) for p, i, score in self.pieces}
 
     @property
     def unknown_score(self) -> float:
@@ -102,93 +100,64 @@ def load_pieces(model_path: str, ranked: bool | None = None) -> PieceTable:
                       [model.id_to_piece(i) for i in size])
 
 
-def key_of(word: str) -> str:
-    """What a word goes by in joins: itself or, for long ones, its digest."""
-    return word if len(word) < LONG else hashlib.sha256(word.encode()).hexdigest()
-
+def encode_words(words: Iterable[str], table: PieceTable) -> Iterator[list[int]]:
+    """The ids of each word; quickest if the words are sorted.
 
-def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
-    """Rows (key, ids) for distinct ``words`` (key, word).
-
-    Of equally good paths the one with the longer last piece wins. A character
-    without a piece has the id -1 minus its code point.
+    Of equally good paths the one with the longer last piece wins.
     """
-    longest = table.longest
-    vocabulary = words.sparkSession.createDataFrame(
-        pd.DataFrame(table.pieces, columns=["part", "id", "score"]), "part string, id int, score double")
-    # A stretch has the characters up to its end and, before it, those that a piece may reach back to.
-    size = F.length("word")
-    stretches = (words.where(size > 0)
-                 .select("key", "word", F.explode(F.sequence(F.lit(0), size - 1, F.lit(LONG))).alias("base"))
-                 .select("key", "base", F.least(size, F.col("base") + LONG).alias("stop"), "word",
-                         F.greatest(F.col("base") - longest, F.lit(0)).alias("skipped"))
-                 .select("key", "base", "stop", "skipped", F.expr("substring(word, skipped + 1, stop - skipped)").alias("text")))
-    substrings = (stretches.select("key", "text", "skipped", F.explode(F.sequence(F.col("base") + 1, "stop")).alias("end"))
-                  .select("*", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))).alias("n"))
-                  .select("key", "end", "n", F.expr("substring(text, end - skipped - n + 1, n)").alias("part")))
-    # The vocabulary has a fixed size, whatever the corpus.
-    edges = (substrings.join(F.broadcast(vocabulary), "part", "left").where("id is not null or n = 1")
-             .select("key", F.struct("end", (F.col("end") - F.col("n")).alias("start"), F.coalesce("id", -1 - F.ascii("part")).alias("id"),
-                                     F.coalesce("score", F.lit(table.unknown_score)).alias("score")).alias("edge")))
-    lattice = edges.groupBy("key").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-
-    def step(paths, edge):
-        """``paths`` are the best ones to the last positions, latest first. Edges to a position come longest first."""
-        latest = F.get(paths, F.lit(0))
-        before = F.get(paths, latest["end"] - edge["start"])
-        score = before["score"] + edge["score"]
-        full, last = F.size(before["ids"]) >= BLOCK, F.array(edge["id"])
-        path = F.array(F.struct(
-            edge["end"].alias("end"), score.alias("score"),
-            F.when(full, F.concat(before["blocks"], F.array(before["ids"]))).otherwise(before["blocks"]).alias("blocks"),
-            F.when(full, last).otherwise(F.concat(before["ids"], last)).alias("ids")))
-        return (F.when(edge["end"] > latest["end"], F.concat(
-                    path, F.when(F.size(paths) > 4 * longest, F.slice(paths, 1, longest)).otherwise(paths)))
-                .when(score > latest["score"], F.concat(path, F.slice(paths, 2, longest)))
-                .otherwise(paths))
-
-    start = F.expr("array(struct(0 as end, 0D as score, cast(array() as array<array<int>>) as blocks, cast(array() as array<int>) as ids))")
-    return lattice.select("key", F.aggregate("edges", start, step, lambda paths: F.get(paths, F.lit(0))).alias("best")).select(
-        "key", F.concat(F.flatten("best.blocks"), "best.ids").alias("ids"))
-
-
-def encode(docs: DataFrame, table: PieceTable, chunk_mb: int = 16, ws: Workspace | None = None) -> DataFrame:
+    endings, unknown_score = table.endings, table.unknown_score
+    # For each position in the word: the score of the best path to it, and where its last piece starts, with its id.
+    scores, last, before = [0.0], [(0, None)], ""
+    for word in words:
+        shared = 0
+        for a, b in zip(before, word):
+            if a != b:
+                break
+            shared += 1
+        del scores[shared + 1:], last[shared + 1:]
+        for end in range(shared + 1, len(word) + 1):
+            start = end - 1
+            best, step = scores[start] + unknown_score, (start, None)
+            while start >= 0 and (piece := endings.get(word[start:end])):
+                score = scores[start] + piece[1]
+                if score >= best:
+                    best, step = score, (start, piece[0])
+                start -= 1
+            scores.append(best)
+            last.append(step)
+        before, ids, end = word, [], len(word)
+        while end:
+            end, piece_id = last[end]
+            ids.extend(table.fallback(ord(word[end]))[::-1] if piece_id is None else (piece_id,))
+        yield ids[::-1]
+
+
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE):
+            yield batch.slice(start, SLICE)
+
+
+def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
     """Rows (doc_id, ids) for every input row; null and empty texts have no ids."""
-    spark = docs.sparkSession
-    ship_code(spark)
-    ws = ws or Workspace(spark)
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + total // (chunk_mb * 1_000_000))).cast("int")
-    rows = docs.select(chunk.alias("chunk"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
-
-    def words(batches):
-        for pdf in batches:
-            for number, some in pdf.groupby("chunk"):
-                found = set()
-                for text in some["text"]:
-                    found.update(table.words_of(text))
-                yield pd.DataFrame({"chunk": number, "key": pd.Series([key_of(w) for w in found], dtype=object),
-                                    "word": pd.Series(list(found), dtype=object)})
-
-    held = ws.write(rows.select("chunk", "text").mapInPandas(words, "chunk int, key string, word string")
-                    .groupBy("chunk", "key").agg(F.first("word").alias("word")), "chunk_words")
-    # With few words in each task, their lattices are sorted and grouped in memory.
-    distinct = held.select("key", "word").repartition(1 + held.count() // TASK_WORDS, "key").dropDuplicates(["key"])
-    known = held.select("chunk", "key").join(ws.write(encode_words(distinct, table), "encoded_words"), "key")
-
-    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        place = {w: i for i, w in enumerate(words["key"].to_pylist())}
-        ids = pa.array([[k for i in own for k in ([i] if i >= 0 else table.fallback(-1 - i))]
-                        for own in words["ids"].to_pylist()], pa.list_(pa.int32()))
-        places = [np.array([place[w if len(w) < LONG else key_of(w)] for w in table.words_of(t)], np.int64)
-                  for t in texts["text"].to_pylist()]
-        sizes = pc.list_value_length(ids).to_numpy(zero_copy_only=False)
-        ends = np.cumsum([0, *(sizes[p].sum() for p in places)]).astype(np.int32)
-        joined = ids.take(pa.array(np.concatenate([np.empty(0, np.int64), *places]))).flatten()
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(ends, joined)})
-
-    return (rows.groupBy("chunk").cogroup(known.groupBy("chunk"))
-            .applyInArrow(assemble, "doc_id long, ids array<int>"))
+    ship_code(docs.sparkSession)
+
+    def work(batches):
+        for batch in slices(batches):
+            number = defaultdict(count().__next__)
+            texts = [np.fromiter(map(number.__getitem__, table.words_of(t.as_py())), np.int32) for t in batch["text"]]
+            words = sorted(number)
+            place = np.empty(len(words), np.int32)
+            place[[number[w] for w in words]] = np.arange(len(words))
+            ids = pa.array(encode_words(words, table), pa.list_(pa.int32()))
+            sizes = pc.list_value_length(ids).to_numpy(zero_copy_only=False)
+            texts = [place[t] for t in texts]
+            ends = np.cumsum([0, *(sizes[t].sum() for t in texts)]).astype(np.int32)
+            joined = ids.take(pa.array(np.concatenate([np.empty(0, np.int32), *texts]))).flatten()
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(ends, joined)], ["doc_id", "ids"])
+
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            .mapInArrow(work, "doc_id long, ids array<int>"))
 
 
 def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
@@ -200,7 +169,7 @@ def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
 
     def work(batches):
         pieces = pa.array(plain, pa.large_binary())
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch["ids"]
             parts = pieces.take(ids.flatten())
             # The bytes of all parts lie in one buffer, those of a document side by side.

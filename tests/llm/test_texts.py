@@ -201,6 +201,17 @@ def test_pieces_follow_the_best_path(spark, tmp_path):
         assert got == pytest.approx(want, abs=1e-3)
 
 
+def test_texts_are_encoded_where_they_are_read(spark):
+    table = pieces.load_pieces(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    # Made-up texts for more than one slice, with a long word, and every row twice.
+    texts = [None, "", "x" * 20_000, *(f"word{i} Other{i % 7}, same" for i in range(pieces.SLICE))]
+    rows = [*enumerate(texts)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = pieces.decode(pieces.encode(docs, table), table)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == sorted((i, t or "") for i, t in rows)
+
+
 def test_archives_round_trip(spark, tmp_path):
     # Made-up pages; one holds the marks of a record inside its payload.
     same, forged = "<p>" + "same " * 40, "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 5
